@@ -17,7 +17,7 @@ from armazem.functions import expressions as X
 from armazem.operators import quality, reconcile as R, star
 from armazem.operators.dedup import profile_duplicates as _profile
 from armazem.plans import olap
-from armazem.plans.warehouse import (DEFAULT_LOAD_TS, RDL_TABLES, TableStore, full_load, warehouse_for,
+from armazem.plans.warehouse import (DEFAULT_CHECK_TS, DEFAULT_LOAD_TS, RDL_TABLES, TableStore, full_load, warehouse_for,
                                      warehouse_root)
 from armazem.sources import ingest
 
@@ -145,9 +145,8 @@ def geocoding_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality log of one full load whose checks are stamped with AS_OF."""
-    return warehouse_for(spark, folder).store.read("data_quality_log").withColumn(
-        "check_timestamp", F.lit(AS_OF).cast("timestamp_ntz"))
+    """Quality log of the shared full load, whose checks are stamped at AS_OF."""
+    return warehouse_for(spark, folder).store.read("data_quality_log")
 
 
 def dq_log_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,3 +188,140 @@ def geography_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def etl_audit(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_for(spark, folder).store.read("mv_etl_audit").orderBy(F.col("start_timestamp").desc())
+
+
+# --------------------------------------------------------------- streaming
+def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    root = warehouse_root(spark, folder, f"stream-{name}-{dt.datetime.now():%H%M%S%f}")
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def _order_files(folder: str) -> str:
+    # A glob, so the stream also picks up further order files landing in the folder.
+    return f"{folder.rstrip('/')}/{ingest.schemas.SOURCES['orders'][0]}*.parquet"
+
+
+def stream_orders_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    from armazem.streaming import orders as S
+    table, ck = _stream_dirs(spark, folder, "reconcile")
+    S.start_reconcile(S.order_stream(spark, _order_files(folder)), table, ck)
+    return S.read_reconciled(spark, table).select("order_id", "order_status", "rdl_validation_errors",
+                                                  "rdl_is_valid", "rdl_delivery_delay_days",
+                                                  "rdl_approval_delay_hours")
+
+
+def stream_hourly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from armazem.streaming import orders as S
+    table, ck = _stream_dirs(spark, folder, "hourly")
+    S.start_snapshot(S.hourly_counts(S.order_stream(spark, _order_files(folder))), table, ck)
+    return spark.read.parquet(table).orderBy("window_start")
+
+
+def stream_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
+    from armazem.streaming import orders as S
+    table, ck = _stream_dirs(spark, folder, "rules")
+    S.start_snapshot(S.rule_counts(S.order_stream(spark, _order_files(folder))), table, ck)
+    return spark.read.parquet(table)
+
+
+# ------------------------------------------------------------- incremental
+INCREMENTAL_TEST_MARK = dt.datetime(2018, 6, 1, 0, 0, 0)
+
+
+def incremental_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw orders strictly later than the test mark by parsed purchase time."""
+    from armazem.operators.incremental import incremental_filter as keep_later
+    raw = ingest.read_source(spark, folder, "orders")
+    return keep_later(raw, X.parse_time_text(F.col("order_purchase_timestamp")), INCREMENTAL_TEST_MARK)
+
+
+def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark valid delivered orders processed in a new version of the reconciled orders table.
+
+    The new version is written to a store of its own that starts from the
+    shared load's table, so the shared warehouse keeps its pending rows.
+    """
+    from armazem.operators.incremental import mark_table
+    wh = warehouse_for(spark, folder)
+    store = TableStore(spark, warehouse_root(spark, folder, f"mark-{dt.datetime.now():%H%M%S%f}"))
+    store.paths["rdl_orders"] = wh.store.paths["rdl_orders"]
+    n = mark_table(store, "rdl_orders", F.col("rdl_is_valid") & (F.col("order_status") == "delivered"))
+    return spark.createDataFrame([("orders", n)], "table_name string, rows_marked bigint")
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from armazem.operators.constraints import constraint_audit as audit
+    wh = warehouse_for(spark, folder)
+    tables = {f"rdl_{t}": wh.rdl(t) for t in RDL_TABLES}
+    tables.update({t: wh.dw(t) for t in ["dim_geography", "dim_customer", "dim_product", "dim_seller", "dim_time",
+                                         "dim_payment", "fact_sales"]})
+    return audit(tables)
+
+
+# --------------------------------------------------------------- analytics
+def _analytics(build):
+    def query(spark: SparkSession, folder: str) -> DataFrame:
+        return build(warehouse_for(spark, folder))
+    query.__doc__ = build.__doc__
+    return query
+
+
+def _a():
+    from armazem.plans import analytics as A
+    return A
+
+
+seller_scorecard = _analytics(lambda wh: _a().seller_scorecard(wh.rdl("orders"), wh.rdl("order_items"),
+                                                                wh.rdl("reviews"), wh.rdl("sellers")))
+delivery_performance_by_state = _analytics(lambda wh: _a().delivery_performance_by_state(wh.rdl("orders"),
+                                                                                          wh.rdl("customers")))
+customer_repeat_purchases = _analytics(lambda wh: _a().customer_repeat_purchases(wh.rdl("orders"),
+                                                                                  wh.rdl("customers"),
+                                                                                  wh.rdl("order_items")))
+cohort_retention = _analytics(lambda wh: _a().cohort_retention(wh.rdl("orders"), wh.rdl("customers")))
+review_score_by_delay = _analytics(lambda wh: _a().review_score_by_delay(wh.rdl("reviews"), wh.rdl("orders")))
+payment_mix_by_month = _analytics(lambda wh: _a().payment_mix_by_month(wh.rdl("payments"), wh.rdl("orders")))
+category_review_quality = _analytics(lambda wh: _a().category_review_quality(wh.rdl("order_items"),
+                                                                              wh.rdl("reviews"), wh.rdl("products")))
+order_lifecycle_durations = _analytics(lambda wh: _a().order_lifecycle_durations(wh.rdl("orders")))
+approx_people_by_state = _analytics(lambda wh: _a().approx_people_by_state(wh.rdl("orders"), wh.rdl("customers")))
+approx_delivery_quantiles = _analytics(lambda wh: _a().approx_delivery_quantiles(wh.rdl("orders")))
+
+
+def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    from armazem.plans import analytics as A
+    return A.heavy_sellers(ingest.read_source(spark, folder, "order_items"))
+
+
+# -------------------------------------------------------------------- text
+def _held_out(review_id) -> "F.Column":
+    return review_id.endswith("e") | review_id.endswith("f")
+
+
+def review_sentiment_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn sentiment from review scores (held-out ids unseen) and fill the reviews' sentiment column."""
+    from armazem.operators import text as T
+    wh = warehouse_for(spark, folder)
+    reviews = wh.rdl("reviews")
+    store = TableStore(spark, warehouse_root(spark, folder, f"sentiment-{dt.datetime.now():%H%M%S%f}"))
+    model = T.train_sentiment(reviews.filter(~_held_out(F.col("review_id"))), f"{store.root}/model")
+    # Scores are stored first; the filled reviews table then joins plain columns.
+    store.write("review_sentiment", T.score_sentiment(model, reviews))
+    scores = store.read("review_sentiment")
+    filled = (reviews.drop("rdl_sentiment_score")
+              .join(scores.select("review_id", X.to_decimal(F.col("sentiment_score"), 3, 2)
+                                  .alias("rdl_sentiment_score")), "review_id", "left")
+              .select(*R.REVIEW_COLUMNS))
+    store.write("rdl_reviews", filled)
+    return scores
+
+
+def review_topic_category(spark: SparkSession, folder: str) -> DataFrame:
+    from armazem.operators import text as T
+    reviews = warehouse_for(spark, folder).rdl("reviews")
+    return reviews.select("review_id", T.review_topic(F.col("review_comment_message")).alias("rdl_review_category"))
+
+
+def category_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    from armazem.operators import text as T
+    return T.category_hierarchy(warehouse_for(spark, folder).rdl("products"))

@@ -23,6 +23,8 @@ from armazem.sources.ingest import SOURCE_ORDER
 from armazem.sources.storage import TableStore, scratch_root
 
 DEFAULT_LOAD_TS = dt.datetime(2020, 1, 1, 0, 0, 0)
+# Check time stamped on the quality log of a shared load.
+DEFAULT_CHECK_TS = dt.datetime(2020, 1, 1, 12, 0, 0)
 
 RDL_TABLES = ["orders", "customers", "products", "order_items", "payments", "reviews", "sellers", "geolocation"]
 DW_TABLES = ["dim_geography", "dim_customer", "dim_product", "dim_seller", "dim_time", "dim_payment", "fact_sales"]
@@ -179,7 +181,8 @@ def load_star(store: TableStore, log: StepLog | None = None) -> dict[str, tuple[
     dims = wh.dims()
     needed = {"orders", "order_items", "payments", "reviews"}
     if needed <= set(rdl) and len(dims) == 6:
-        put("fact_sales", star.fact_sales(rdl, dims))
+        # Sorted by date within each file, so date filters skip row groups.
+        put("fact_sales", star.fact_sales(rdl, dims).sortWithinPartitions("purchase_date"))
     return counts
 
 
@@ -251,7 +254,7 @@ def warehouse_for(spark: SparkSession, source_dir: str, fmt: str = "parquet",
     store = TableStore.open(spark, root)
     if store is None:
         store = TableStore(spark, root)
-        full_load(spark, ingest.read_sources(spark, source_dir, fmt), store, load_ts)
+        full_load(spark, ingest.read_sources(spark, source_dir, fmt), store, load_ts, check_ts=DEFAULT_CHECK_TS)
     wh = Warehouse(store, load_ts)
     _BUILT[root] = wh
     return wh
