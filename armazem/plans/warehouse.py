@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,20 +74,46 @@ class Warehouse:
         return {t: self.dw(t) for t in DW_TABLES if t != "fact_sales" and self.has(t)}
 
 
+def run_parallel(tasks: dict[str, "callable"], workers: int = 8) -> dict[str, object]:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure after all end.
+
+    Small tables leave most cores idle within one job; submitting independent
+    writes together keeps the cluster busy. Each step writes its own table.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    results, errors = {}, []
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {pool.submit(fn): name for name, fn in tasks.items()}
+        for fut in as_completed(futures):
+            try:
+                results[futures[fut]] = fut.result()
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results
+
+
 class StepLog:
     """Collects one process-log record per step; a failed step is recorded, then raised."""
 
     def __init__(self):
         self.records: list[tuple] = []
+        self._lock = threading.Lock()
+
+    def _add(self, record: tuple) -> None:
+        with self._lock:
+            self.records.append(record)
 
     def run(self, name: str, kind: str, fn):
         start = _now()
         try:
             processed, rejected = fn()
         except Exception as exc:
-            self.records.append((name, kind, start, _now(), "failed", 0, 0, str(exc)[:2000], None))
+            self._add((name, kind, start, _now(), "failed", 0, 0, str(exc)[:2000], None))
             raise
-        self.records.append((name, kind, start, _now(), "success", int(processed), int(rejected), None, None))
+        self._add((name, kind, start, _now(), "success", int(processed), int(rejected), None, None))
         return processed, rejected
 
 
@@ -123,78 +151,114 @@ def load_reconciled(store: TableStore, sources: dict[str, DataFrame], load_ts: d
     counts: dict[str, tuple[int, int]] = {}
 
     def step(table, build, validity="rdl_is_valid"):
-        counts[table] = log.run(table, "rdl_load", lambda: write(rdl_name(table), build(), validity))
+        def fn():
+            counts[table] = log.run(table, "rdl_load", lambda: write(rdl_name(table), build(), validity))
+            if table == "geolocation":
+                store.write(POINTS, R.reference_points(store.read(rdl_name("geolocation"))))
+        return fn
 
     def stored_or_empty(table, empty):
         return store.read(rdl_name(table)) if store.has(rdl_name(table)) else empty()
 
+    # Wave 1: tables that need no other reconciled table.
+    first = {}
     if "geolocation" in sources:
-        step("geolocation", lambda: R.reconcile_geolocation(sources["geolocation"], load_ts), validity=None)
-        store.write(POINTS, R.reference_points(store.read(rdl_name("geolocation"))))
-    points = store.read(POINTS) if store.has(POINTS) else None
-    if "customers" in sources and points is not None:
-        step("customers", lambda: R.reconcile_customers(sources["customers"], points, load_ts, source_system))
+        first["geolocation"] = step("geolocation", lambda: R.reconcile_geolocation(sources["geolocation"], load_ts),
+                                    validity=None)
     if "products" in sources and "translation" in sources:
-        step("products", lambda: R.reconcile_products(sources["products"], sources["translation"], load_ts,
-                                                      source_system))
+        first["products"] = step("products", lambda: R.reconcile_products(
+            sources["products"], sources["translation"], load_ts, source_system))
     if "orders" in sources:
-        step("orders", lambda: R.reconcile_orders(sources["orders"], load_ts, source_system))
+        first["orders"] = step("orders", lambda: R.reconcile_orders(sources["orders"], load_ts, source_system))
     if "order_items" in sources:
-        step("order_items", lambda: R.reconcile_order_items(sources["order_items"], load_ts, source_system))
+        first["order_items"] = step("order_items", lambda: R.reconcile_order_items(
+            sources["order_items"], load_ts, source_system))
     if "payments" in sources:
-        step("payments", lambda: R.reconcile_payments(sources["payments"], load_ts, source_system))
+        first["payments"] = step("payments", lambda: R.reconcile_payments(sources["payments"], load_ts,
+                                                                          source_system))
     if "reviews" in sources:
-        step("reviews", lambda: R.reconcile_reviews(sources["reviews"], load_ts, source_system))
+        first["reviews"] = step("reviews", lambda: R.reconcile_reviews(sources["reviews"], load_ts, source_system))
+    run_parallel(first)
+
+    # Wave 2: geocoded tables, and sellers' metrics over the stored lines and reviews.
+    points = store.read(POINTS) if store.has(POINTS) else None
+    second = {}
+    if "customers" in sources and points is not None:
+        second["customers"] = step("customers", lambda: R.reconcile_customers(
+            sources["customers"], points, load_ts, source_system))
     if "sellers" in sources:
         pts = points if points is not None else R.reference_points(
             R.reconcile_geolocation(_empty_like(spark, "geolocation"), load_ts))
         items = stored_or_empty("order_items",
                                 lambda: R.reconcile_order_items(_empty_like(spark, "order_items"), load_ts))
         revs = stored_or_empty("reviews", lambda: R.reconcile_reviews(_empty_like(spark, "reviews"), load_ts))
-        step("sellers", lambda: R.reconcile_sellers(sources["sellers"], pts, items, revs, load_ts, source_system))
+        second["sellers"] = step("sellers", lambda: R.reconcile_sellers(sources["sellers"], pts, items, revs,
+                                                                        load_ts, source_system))
+    run_parallel(second)
     return counts
 
 
-def load_star(store: TableStore, log: StepLog | None = None) -> dict[str, tuple[int, int]]:
-    """Build the six dimensions and the fact from the stored reconciled layer (full replace)."""
+def load_star(store: TableStore, log: StepLog | None = None, extra: dict | None = None) -> dict[str, tuple[int, int]]:
+    """Build the six dimensions and the fact from the stored reconciled layer (full replace).
+
+    `extra` steps (such as the quality log) run alongside the first wave.
+    """
     log = log or StepLog()
     wh = Warehouse(store)
     rdl = wh.rdl_tables()
     counts: dict[str, tuple[int, int]] = {}
 
-    def put(name, df):
-        counts[name] = log.run(name, "dw_load", lambda: write_counted(store, name, df, validity=None))
+    def put(name, build):
+        def fn():
+            counts[name] = log.run(name, "dw_load", lambda: write_counted(store, name, build(), validity=None))
+        return fn
 
+    first = {}
     if store.has(POINTS):
-        put("dim_geography", star.with_key(star.geography_rows(store.read(POINTS)), "dim_geography"))
-    geo = store.read("dim_geography") if store.has("dim_geography") else None
-    if "customers" in rdl and geo is not None:
-        put("dim_customer", star.with_key(star.customer_rows(rdl["customers"], geo), "dim_customer"))
+        first["dim_geography"] = put("dim_geography", lambda: star.with_key(
+            star.geography_rows(store.read(POINTS)), "dim_geography"))
     if "products" in rdl:
-        put("dim_product", star.with_key(star.product_rows(rdl["products"]), "dim_product"))
-    if "sellers" in rdl and geo is not None:
-        put("dim_seller", star.with_key(star.seller_rows(rdl["sellers"], geo), "dim_seller"))
+        first["dim_product"] = put("dim_product", lambda: star.with_key(star.product_rows(rdl["products"]),
+                                                                        "dim_product"))
     if "orders" in rdl:
-        put("dim_time", star.with_key(star.time_rows(rdl["orders"]), "dim_time"))
+        first["dim_time"] = put("dim_time", lambda: star.with_key(star.time_rows(rdl["orders"]), "dim_time"))
     if "payments" in rdl:
-        put("dim_payment", star.with_key(star.payment_rows(rdl["payments"]), "dim_payment"))
+        first["dim_payment"] = put("dim_payment", lambda: star.with_key(star.payment_rows(rdl["payments"]),
+                                                                        "dim_payment"))
+    first.update(extra or {})
+    run_parallel(first)
+
+    geo = store.read("dim_geography") if store.has("dim_geography") else None
+    second = {}
+    if "customers" in rdl and geo is not None:
+        second["dim_customer"] = put("dim_customer", lambda: star.with_key(
+            star.customer_rows(rdl["customers"], geo), "dim_customer"))
+    if "sellers" in rdl and geo is not None:
+        second["dim_seller"] = put("dim_seller", lambda: star.with_key(star.seller_rows(rdl["sellers"], geo),
+                                                                       "dim_seller"))
+    run_parallel(second)
+
     dims = wh.dims()
     needed = {"orders", "order_items", "payments", "reviews"}
     if needed <= set(rdl) and len(dims) == 6:
         # Sorted by date within each file, so date filters skip row groups.
-        put("fact_sales", star.fact_sales(rdl, dims).sortWithinPartitions("purchase_date"))
+        put("fact_sales", lambda: star.fact_sales(rdl, dims).sortWithinPartitions("purchase_date"))()
     return counts
 
 
 def refresh_views(store: TableStore) -> None:
     """Recompute the stored summary views in full."""
     wh = Warehouse(store)
+    tasks = {}
     if store.has("fact_sales"):
         fact = wh.dw("fact_sales")
-        store.write("mv_geographic_sales", star.mv_geographic_sales(fact, wh.dw("dim_customer"), wh.dw("dim_seller")))
-        store.write("mv_category_performance", star.mv_category_performance(fact, wh.dw("dim_product")))
+        tasks["geo"] = lambda: store.write("mv_geographic_sales", star.mv_geographic_sales(
+            fact, wh.dw("dim_customer"), wh.dw("dim_seller")))
+        tasks["cat"] = lambda: store.write("mv_category_performance", star.mv_category_performance(
+            fact, wh.dw("dim_product")))
     if store.has("etl_process_log"):
-        store.write("mv_etl_audit", quality.etl_audit(store.read("etl_process_log")))
+        tasks["audit"] = lambda: store.write("mv_etl_audit", quality.etl_audit(store.read("etl_process_log")))
+    run_parallel(tasks)
 
 
 def append_process_log(store: TableStore, log: StepLog) -> None:
@@ -209,12 +273,12 @@ def full_load(spark: SparkSession, sources: dict[str, DataFrame], store: TableSt
     log = StepLog()
     try:
         rdl_counts = load_reconciled(store, sources, load_ts, source_system, log)
-        dw_counts = load_star(store, log)
 
         def quality_step():
             rows = quality.quality_metrics_log(Warehouse(store).rdl_tables(), check_ts or load_ts)
             return write_counted_append(store, "data_quality_log", rows), 0
-        log.run("data_quality_log", "quality", quality_step)
+        dw_counts = load_star(store, log, extra={"quality": lambda: log.run("data_quality_log", "quality",
+                                                                           quality_step)})
     finally:
         append_process_log(store, log)
     refresh_views(store)
