@@ -2,9 +2,7 @@
 
 Parquet enforces no keys, so violations are counted after the fact:
 duplicated keys (rows beyond the first per key), NULL key parts, dangling
-foreign keys and text longer than its declared width. Each table's NULL and
-length checks share one aggregate; key checks are grouped aggregates and
-anti-joins.
+foreign keys and text longer than its declared width.
 """
 
 from __future__ import annotations
@@ -68,19 +66,23 @@ def _row(table: str, kind: str, name: str, value) -> list:
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations per declared constraint: one aggregate per table, plus one anti-join per foreign key.
+
+    Duplicated keys are counted as rows beyond the first per key value among
+    rows whose key parts are all present: count of such rows minus the
+    distinct key count, both in the table's single aggregate.
+    """
     parts: list[DataFrame] = []
     for table, df in tables.items():
         checks = []
-        for key in UNIQUE_KEYS.get(table, []):
+        for i, key in enumerate(UNIQUE_KEYS.get(table, [])):
             name = ",".join(key)
-            dup = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                   .agg(*_row(table, "unique" if key != UNIQUE_KEYS[table][0] else "primary_key", name,
-                              F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)))))
-            parts.append(dup)
-            null_any = F.lit(False)
+            complete = F.lit(True)
             for k in key:
-                null_any = null_any | F.col(k).isNull()
-            checks.append(F.struct(*_row(table, "not_null", name, F.count_if(null_any))))
+                complete = complete & F.col(k).isNotNull()
+            dups = F.count_if(complete) - F.count_distinct(*[F.col(k) for k in key])
+            checks.append(F.struct(*_row(table, "primary_key" if i == 0 else "unique", name, dups)))
+            checks.append(F.struct(*_row(table, "not_null", name, F.count_if(~complete))))
         for c in NOT_NULL.get(table, []):
             checks.append(F.struct(*_row(table, "not_null", c, F.count_if(F.col(c).isNull()))))
         for c, width in LENGTHS.get(table, {}).items():

@@ -173,6 +173,14 @@ FACT_COLUMNS = ["sales_key", "customer_key", "product_key", "time_key", "seller_
                 "is_cross_state_sale", "shipping_type", "freight_percentage", "net_revenue"]
 
 
+# The fact as reported: business keys and measures (the stored table adds the five dimension keys).
+FACT_OUTPUT_COLUMNS = ["sales_key", "order_id", "order_item_id", "payment_sequential", "review_id", "customer_id",
+                       "product_id", "seller_id", "purchase_date", "payment_type", "payment_installments", "price",
+                       "freight_value", "quantity", "payment_value", "review_score", "total_item_value",
+                       "customer_seller_distance_km", "is_cross_state_sale", "shipping_type", "freight_percentage",
+                       "net_revenue"]
+
+
 def fact_rows(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], pending_only: bool = False) -> DataFrame:
     """Reference grain: delivered valid lines x payments x reviews of the order.
 

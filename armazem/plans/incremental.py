@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions import constants as C
 from armazem.operators import incremental as I, star
-from armazem.operators.keys import max_key
+from armazem.operators.keys import add_row_key, max_key
 from armazem.plans.warehouse import (POINTS, RDL_TABLES, StepLog, TableStore, Warehouse, append_process_log,
-                                     load_reconciled, rdl_name, refresh_views)
+                                     load_reconciled, rdl_name, refresh_views, run_parallel)
 
 # Natural keys of the reconciled tables.
 RDL_KEYS = {
@@ -39,11 +39,11 @@ def _insert_writer(store: TableStore):
         table = name.removeprefix("rdl_")
         existing = store.read(name) if store.has(name) else None
         fresh = I.new_rows(df, existing, RDL_KEYS[table])
-        rows = fresh.count()
-        invalid = fresh.filter(~F.col(validity)).count() if validity and rows else 0
-        if rows or existing is None:
-            store.append(name, fresh)
-        return rows, invalid
+        obs = Observation(f"insert_{name}_{id(fresh)}")
+        invalid = F.count_if(~F.col(validity)) if validity else F.lit(0).cast("long")
+        store.append(name, fresh.observe(obs, F.count(F.lit(1)).alias("rows"), invalid.alias("invalid")))
+        m = obs.get
+        return int(m.get("rows", 0)), int(m.get("invalid", 0) or 0)
     return write
 
 
@@ -74,28 +74,31 @@ def load_pending_to_star(store: TableStore, log: StepLog | None = None) -> dict[
     counts: dict[str, int] = {}
 
     def put(table, rows):
-        counts[table] = log.run(table, "dw_append", lambda: (_append_dim(store, table, rows), 0))[0]
+        def fn():
+            counts[table] = log.run(table, "dw_append", lambda: (_append_dim(store, table, rows()), 0))[0]
+        return fn
 
     if store.has(POINTS):
-        put("dim_geography", star.geography_rows(store.read(POINTS)))
+        put("dim_geography", lambda: star.geography_rows(store.read(POINTS)))()
     geo = store.read("dim_geography")
+    wave = {}
     if "customers" in pending:
-        put("dim_customer", star.customer_rows(pending["customers"], geo))
+        wave["dim_customer"] = put("dim_customer", lambda: star.customer_rows(pending["customers"], geo))
     if "products" in pending:
-        put("dim_product", star.product_rows(pending["products"]))
+        wave["dim_product"] = put("dim_product", lambda: star.product_rows(pending["products"]))
     if "sellers" in pending:
-        put("dim_seller", star.seller_rows(pending["sellers"], geo))
+        wave["dim_seller"] = put("dim_seller", lambda: star.seller_rows(pending["sellers"], geo))
     if "orders" in pending:
-        put("dim_time", star.time_rows(pending["orders"]))
+        wave["dim_time"] = put("dim_time", lambda: star.time_rows(pending["orders"]))
     if "payments" in pending:
-        put("dim_payment", star.payment_rows(pending["payments"]))
+        wave["dim_payment"] = put("dim_payment", lambda: star.payment_rows(pending["payments"]))
+    run_parallel(wave)
 
     def fact_step():
         dims = wh.dims()
         existing = store.read("fact_sales") if store.has("fact_sales") else None
         rows = star.fact_rows(rdl, dims, pending_only=True).select(*star.FACT_COLUMNS[1:])
         fresh = I.new_rows(rows, existing, star.NATURAL_KEYS["fact_sales"])
-        from armazem.operators.keys import add_row_key
         keyed = add_row_key(fresh, "sales_key", max_key(existing, "sales_key"))
         if existing is None:
             store.write("fact_sales", keyed.sortWithinPartitions("purchase_date"))
@@ -104,9 +107,8 @@ def load_pending_to_star(store: TableStore, log: StepLog | None = None) -> dict[
         return store.read("fact_sales").count(), 0
     counts["fact_sales"] = log.run("fact_sales", "dw_append", fact_step)[0]
 
-    for t in STATUS_TABLES:
-        if store.has(rdl_name(t)):
-            log.run(t, "mark_processed", lambda t=t: (I.mark_table(store, rdl_name(t)), 0))
+    run_parallel({t: (lambda t=t: log.run(t, "mark_processed", lambda: (I.mark_table(store, rdl_name(t)), 0)))
+                  for t in STATUS_TABLES if store.has(rdl_name(t))})
     return counts
 
 

@@ -84,8 +84,7 @@ dim_product = _dw("dim_product", star.PRODUCT_COLUMNS)
 dim_seller = _dw("dim_seller", star.SELLER_COLUMNS)
 dim_time = _dw("dim_time", star.TIME_COLUMNS)
 dim_payment = _dw("dim_payment", star.PAYMENT_COLUMNS)
-fact_sales = _dw("fact_sales", [c for c in star.ITEM_FACT_COLUMNS if c != "payment_value"][:13]
-                 + ["payment_value"] + [c for c in star.ITEM_FACT_COLUMNS if c != "payment_value"][13:])
+fact_sales = _dw("fact_sales", star.FACT_OUTPUT_COLUMNS)
 mv_geographic_sales = _dw("mv_geographic_sales", ["customer_state", "seller_state", "total_sales", "avg_distance",
                                                   "cross_state_sales", "total_revenue", "avg_freight"])
 mv_category_performance = _dw("mv_category_performance", ["product_category_name", "product_category_name_english",
