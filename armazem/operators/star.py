@@ -124,30 +124,38 @@ def _delivered_orders(rdl_orders: DataFrame, pending_only: bool) -> DataFrame:
         "order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
 
 
-def _order_lines(rdl_orders, rdl_items, pending_only=False) -> DataFrame:
-    lines = rdl_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    return _delivered_orders(rdl_orders, pending_only).join(lines, "order_id", "inner")
-
-
-def _resolve_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Inner lookups of the five dimensions; rows without a match drop out."""
+def _keyed_orders(rdl_orders: DataFrame, dims: dict[str, DataFrame], pending_only: bool) -> DataFrame:
+    """Delivered valid orders with customer and date keys (one row per order)."""
     cust = dims["dim_customer"].select("customer_id", "customer_key", F.col("customer_state").alias("_cs"),
                                        F.col("customer_latitude").alias("_clat"),
                                        F.col("customer_longitude").alias("_clng"))
+    # Dates observed in orders form a small, bounded domain.
+    tim = F.broadcast(dims["dim_time"].select(F.col("full_date").alias("purchase_date"), "time_key"))
+    return _delivered_orders(rdl_orders, pending_only).join(cust, "customer_id").join(tim, "purchase_date")
+
+
+def _keyed_lines(rdl_items: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Order lines with product and seller keys (one row per line)."""
+    prod = dims["dim_product"].select("product_id", "product_key")
     sell = dims["dim_seller"].select("seller_id", "seller_key", F.col("seller_state").alias("_ss"),
                                      F.col("seller_latitude").alias("_slat"), F.col("seller_longitude").alias("_slng"))
-    prod = dims["dim_product"].select("product_id", "product_key")
-    # Dates observed in orders and (type, installments) pairs are small, bounded domains.
-    tim = F.broadcast(dims["dim_time"].select(F.col("full_date").alias("purchase_date"), "time_key"))
+    lines = rdl_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    return lines.join(prod, "product_id").join(sell, "seller_id")
+
+
+def _keyed_payments(payments: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Payments with their payment key; installments match NULL to NULL."""
+    # (type, installments) pairs form a small, bounded domain.
     pay = F.broadcast(dims["dim_payment"].select(F.col("payment_type").alias("_pt"),
                                                  F.col("payment_installments").alias("_pi"), "payment_key"))
-    out = (rows.join(cust, "customer_id", "inner")
-           .join(prod, "product_id", "inner")
-           .join(sell, "seller_id", "inner")
-           .join(tim, "purchase_date", "inner"))
-    out = out.join(pay, (out["payment_type"] == pay["_pt"])
-                   & out["payment_installments"].eqNullSafe(pay["_pi"]), "inner").drop("_pt", "_pi")
-    return out
+    return payments.join(pay, (payments["payment_type"] == pay["_pt"])
+                         & payments["payment_installments"].eqNullSafe(pay["_pi"])).drop("_pt", "_pi")
+
+
+def _keyed_order_lines(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], pending_only: bool) -> DataFrame:
+    """Keyed orders x keyed lines. Dimension lookups run on one row per order or per line,
+    before any payment or review fan-out, so the fanned-out rows are never reshuffled."""
+    return _keyed_orders(rdl["orders"], dims, pending_only).join(_keyed_lines(rdl["order_items"], dims), "order_id")
 
 
 def _measures(df: DataFrame) -> DataFrame:
@@ -184,16 +192,15 @@ FACT_OUTPUT_COLUMNS = ["sales_key", "order_id", "order_item_id", "payment_sequen
 def fact_rows(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], pending_only: bool = False) -> DataFrame:
     """Reference grain: delivered valid lines x payments x reviews of the order.
 
-    The three order_id joins share one hash partitioning on order_id; an
-    order without payments yields no rows, one without reviews one row with
-    a NULL review.
+    The order_id joins share one hash partitioning on order_id; an order
+    without payments yields no rows, one without reviews one row with a NULL
+    review.
     """
-    lines = _order_lines(rdl["orders"], rdl["order_items"], pending_only)
-    pays = rdl["payments"].select("order_id", "payment_sequential", "payment_type", "payment_installments",
-                                  "payment_value")
+    pays = _keyed_payments(rdl["payments"].select("order_id", "payment_sequential", "payment_type",
+                                                  "payment_installments", "payment_value"), dims)
     revs = rdl["reviews"].select("order_id", "review_id", "review_score")
-    rows = lines.join(pays, "order_id", "inner").join(revs, "order_id", "left")
-    return _measures(_resolve_keys(rows, dims))
+    rows = _keyed_order_lines(rdl, dims, pending_only).join(pays, "order_id").join(revs, "order_id", "left")
+    return _measures(rows)
 
 
 def fact_sales(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], start_after: int = 0) -> DataFrame:
@@ -212,7 +219,6 @@ def fact_sales_item_grain(rdl: dict[str, DataFrame], dims: dict[str, DataFrame])
     Payments and reviews are first reduced to one row per order (partial
     aggregates), so the line join never fans out.
     """
-    lines = _order_lines(rdl["orders"], rdl["order_items"])
     p = rdl["payments"]
     pays = p.groupBy("order_id").agg(
         F.min_by(F.struct("payment_sequential", "payment_type", "payment_installments"),
@@ -223,8 +229,9 @@ def fact_sales_item_grain(rdl: dict[str, DataFrame], dims: dict[str, DataFrame])
         F.max_by(F.struct("review_id", "review_score"),
                  F.struct("review_creation_date", "review_id")).alias("_last")
     ).select("order_id", "_last.*")
-    rows = lines.join(pays, "order_id", "inner").join(revs, "order_id", "left")
-    out = _measures(_resolve_keys(rows, dims)).select(*ITEM_FACT_COLUMNS[1:])
+    rows = (_keyed_order_lines(rdl, dims, pending_only=False).join(_keyed_payments(pays, dims), "order_id")
+            .join(revs, "order_id", "left"))
+    out = _measures(rows).select(*ITEM_FACT_COLUMNS[1:])
     return add_row_key(out, "sales_key")
 
 
