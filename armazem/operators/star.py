@@ -190,7 +190,7 @@ FACT_OUTPUT_COLUMNS = ["sales_key", "order_id", "order_item_id", "payment_sequen
 
 
 def fact_rows(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], pending_only: bool = False) -> DataFrame:
-    """Reference grain: delivered valid lines x payments x reviews of the order.
+    """Fan-out grain: delivered valid lines x payments x reviews of the order.
 
     The order_id joins share one hash partitioning on order_id; an order
     without payments yields no rows, one without reviews one row with a NULL

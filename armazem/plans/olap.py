@@ -1,4 +1,4 @@
-"""OLAP reports over the sales fact at the reference grain.
+"""OLAP reports over the sales fact at its order-fan-out grain.
 
 Counts are fact rows (a line counts once per payment and review of its
 order) and revenue is the sum of price without freight. Year-filtered

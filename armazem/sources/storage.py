@@ -31,6 +31,19 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def conform_to_schema(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
+    """Project `df` onto a target schema: drop columns the target lacks, cast the
+    ones it has, and fill missing ones with their default (NULL if none)."""
+    defaults = defaults or {}
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 class TableStore:
     """Named Parquet tables with versioned full writes and appends."""
 

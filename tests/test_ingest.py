@@ -28,3 +28,14 @@ def test_ingest_report_counts_bad_times(spark, data_root):
     rows = {r.source: r for r in ingest.ingest_report(ingest.read_sources(spark, f"{data_root}/odd")).collect()}
     assert len(rows) == 9 and rows["orders"].columns_read == 8 and rows["orders"].bad_time_values > 0
     assert rows["geolocation"].bad_time_values == 0
+
+
+def test_conform_to_schema(spark):
+    from pyspark.sql import types as T
+
+    from armazem.sources.storage import conform_to_schema
+    df = spark.createDataFrame([("a", "7", "x")], "id string, n string, extra string")
+    target = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.IntegerType()),
+                           T.StructField("status", T.StringType())])
+    out = conform_to_schema(df, target, {"status": "new"})
+    assert out.columns == ["id", "n", "status"] and out.collect()[0] == ("a", 7, "new")

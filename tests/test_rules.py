@@ -29,6 +29,7 @@ def test_time_text_parsing(spark):
 
 
 def test_order_rules_and_delays(spark):
+    # Made-up orders with deliberately broken fields.
     rows = [
         # No customer, approved before purchase.
         ("o1", None, "delivered", "2017-05-01 10:00:00", "2017-05-01 08:00:00", None,
@@ -100,6 +101,7 @@ def test_item_freight_share_and_fact_cap(spark):
 
 
 def test_reviews_keep_first_in_file_order(spark):
+    # Made-up reviews; the second message is deliberately padded, upper-cased and holds a line break and emoji.
     rows = [("r1", "o1", 5, None, None, dt.datetime(2017, 1, 1), dt.datetime(2017, 1, 1, 1, 30)),
             ("r1", "o2", 5, None, None, dt.datetime(2017, 1, 1), dt.datetime(2017, 1, 1, 1, 30)),
             ("r2", "o3", 1, None, "  RUIM \r\n😡", dt.datetime(2017, 1, 2), dt.datetime(2017, 1, 1, 23, 0))]

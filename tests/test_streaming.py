@@ -12,6 +12,7 @@ from armazem.streaming import orders as S
 
 
 def _rows():
+    """Made-up raw orders, some with a missing customer, early approval or junk time."""
     base = "2017-05-01 {h:02d}:{m:02d}:00"
     rows = []
     for i in range(30):

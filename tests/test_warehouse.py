@@ -27,7 +27,7 @@ def wh(spark):
     return Warehouse(store)
 
 
-def test_fact_reference_grain_fans_out(wh):
+def test_fact_fans_out_per_payment_and_review(wh):
     fact = wh.dw("fact_sales").collect()
     per_order = {}
     for r in fact:
