@@ -203,6 +203,26 @@ def fact_rows(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], pending_onl
     return _measures(rows)
 
 
+FACT_PARTITION = "purchase_month"
+
+
+def fact_layout(fact: DataFrame) -> DataFrame:
+    """Storage layout of the fact: range-partitioned by purchase date and written into
+    month directories (`purchase_month` = yyyymm), sorted by date within each file.
+
+    Each task then covers a contiguous date range, so it writes files for one or
+    two months only, and date-filtered reports prune whole directories and skip
+    row groups within them.
+    """
+    return (fact.withColumn(FACT_PARTITION, (F.year("purchase_date") * 100 + F.month("purchase_date")).cast("int"))
+            .repartitionByRange("purchase_date").sortWithinPartitions("purchase_date"))
+
+
+def month_filter(lo_year: int, lo_month: int, hi_year: int, hi_month: int):
+    """Predicate on the fact's month directories for an inclusive month range."""
+    return F.col(FACT_PARTITION).between(lo_year * 100 + lo_month, hi_year * 100 + hi_month)
+
+
 def fact_sales(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], start_after: int = 0) -> DataFrame:
     return add_row_key(fact_rows(rdl, dims).select(*FACT_COLUMNS[1:]), "sales_key", start_after)
 

@@ -96,14 +96,11 @@ def load_pending_to_star(store: TableStore, log: StepLog | None = None) -> dict[
 
     def fact_step():
         dims = wh.dims()
-        existing = store.read("fact_sales") if store.has("fact_sales") else None
+        existing = store.read("fact_sales").drop(star.FACT_PARTITION) if store.has("fact_sales") else None
         rows = star.fact_rows(rdl, dims, pending_only=True).select(*star.FACT_COLUMNS[1:])
         fresh = I.new_rows(rows, existing, star.NATURAL_KEYS["fact_sales"])
         keyed = add_row_key(fresh, "sales_key", max_key(existing, "sales_key"))
-        if existing is None:
-            store.write("fact_sales", keyed.sortWithinPartitions("purchase_date"))
-        else:
-            store.append("fact_sales", keyed.sortWithinPartitions("purchase_date"))
+        store.append("fact_sales", star.fact_layout(keyed), [star.FACT_PARTITION])
         return store.read("fact_sales").count(), 0
     counts["fact_sales"] = log.run("fact_sales", "dw_append", fact_step)[0]
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from armazem.functions import constants as C
 from armazem.functions import expressions as X
+from armazem.operators import star
 from armazem.plans.warehouse import Warehouse
 
 MAIN_STATES = ["SP", "RJ", "MG"]
@@ -34,8 +35,15 @@ def _mean_price(name: str) -> Column:
     return X.mean_of(F.col("price")).alias(name)
 
 
+def _months(lo_year: int, lo_month: int, hi_year: int, hi_month: int) -> Column:
+    """Date range on the fact: month directories are pruned, row groups skipped by date."""
+    last = (dt.date(hi_year + (hi_month == 12), hi_month % 12 + 1, 1) - dt.timedelta(days=1))
+    return star.month_filter(lo_year, lo_month, hi_year, hi_month) & F.col("purchase_date").between(
+        F.lit(dt.date(lo_year, lo_month, 1)), F.lit(last))
+
+
 def _year_range(year: int) -> Column:
-    return F.col("purchase_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+    return _months(year, 1, year, 12)
 
 
 def _with_time(fact: DataFrame, wh: Warehouse, *cols: str) -> DataFrame:
@@ -115,9 +123,7 @@ def top_categories_by_products(wh: Warehouse, k: int = 3) -> DataFrame:
 def dice_category_payment(wh: Warehouse, payment_types: list[str] = ("credit_card", "boleto"),
                           years: list[int] = (2017, 2018), k: int = 3) -> DataFrame:
     lo, hi = min(years), max(years)
-    fact = wh.dw("fact_sales").filter(F.col("payment_type").isin(list(payment_types))
-                                      & F.col("purchase_date").between(F.lit(dt.date(lo, 1, 1)),
-                                                                       F.lit(dt.date(hi, 12, 31))))
+    fact = wh.dw("fact_sales").filter(F.col("payment_type").isin(list(payment_types)) & _months(lo, 1, hi, 12))
     f = _with_category(fact, wh).join(F.broadcast(top_categories_by_products(wh, k)), "category", "left_semi")
     f = _with_time(f, wh, "year", "quarter").filter(F.col("year").isin(list(years)))
     return (f.groupBy("category", "payment_type", "quarter", "year")
@@ -130,8 +136,7 @@ MONTH_COLUMNS = ["jan", "feb", "mar", "apr", "may", "jun"]
 
 
 def pivot_category_month(wh: Warehouse, year: int = 2017, k: int = 10) -> DataFrame:
-    fact = wh.dw("fact_sales").filter(F.col("purchase_date").between(F.lit(dt.date(year, 1, 1)),
-                                                                     F.lit(dt.date(year, 6, 30))))
+    fact = wh.dw("fact_sales").filter(_months(year, 1, year, 6))
     f = _with_time(_with_category(fact, wh), wh, "year", "month_num").filter(
         (F.col("year") == year) & F.col("month_num").between(1, 6))
     months = [F.sum(F.when(F.col("month_num") == i + 1, F.col("price")).otherwise(F.lit(0)))

@@ -117,11 +117,12 @@ class StepLog:
         return processed, rejected
 
 
-def write_counted(store: TableStore, name: str, df: DataFrame, validity: str | None = "rdl_is_valid"):
+def write_counted(store: TableStore, name: str, df: DataFrame, validity: str | None = "rdl_is_valid",
+                  partition_by: list[str] | None = None):
     """Write a table and return (rows written, invalid rows), measured during the write."""
     obs = Observation(f"count_{name}_{id(df)}")
     invalid = F.count_if(~F.col(validity)) if validity else F.lit(0).cast("long")
-    store.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows"), invalid.alias("invalid")))
+    store.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows"), invalid.alias("invalid")), partition_by)
     m = obs.get
     return int(m.get("rows", 0)), int(m.get("invalid", 0) or 0)
 
@@ -208,9 +209,10 @@ def load_star(store: TableStore, log: StepLog | None = None, extra: dict | None
     rdl = wh.rdl_tables()
     counts: dict[str, tuple[int, int]] = {}
 
-    def put(name, build):
+    def put(name, build, partition_by=None):
         def fn():
-            counts[name] = log.run(name, "dw_load", lambda: write_counted(store, name, build(), validity=None))
+            counts[name] = log.run(name, "dw_load", lambda: write_counted(store, name, build(), validity=None,
+                                                                          partition_by=partition_by))
         return fn
 
     first = {}
@@ -241,8 +243,7 @@ def load_star(store: TableStore, log: StepLog | None = None, extra: dict | None
     dims = wh.dims()
     needed = {"orders", "order_items", "payments", "reviews"}
     if needed <= set(rdl) and len(dims) == 6:
-        # Sorted by date within each file, so date filters skip row groups.
-        put("fact_sales", lambda: star.fact_sales(rdl, dims).sortWithinPartitions("purchase_date"))()
+        put("fact_sales", lambda: star.fact_layout(star.fact_sales(rdl, dims)), [star.FACT_PARTITION])()
     return counts
 
 

@@ -63,11 +63,14 @@ class TableStore:
         self.paths[name] = path
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Append rows to the current version of `name` (creating it if absent)."""
         if name not in self.paths:
-            return self.write(name, df)
-        df.write.mode("append").parquet(self.paths[name])
+            return self.write(name, df, partition_by)
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.paths[name])
         return self.paths[name]
 
     # -- reads ----------------------------------------------------------
