@@ -32,14 +32,14 @@ def sentiment_label(score: Column) -> Column:
     return F.when(score >= POSITIVE_MIN, 1.0).when(score <= NEGATIVE_MAX, 0.0)
 
 
-def sentiment_pipeline(features: int = 1 << 18) -> Pipeline:
+def sentiment_pipeline(features: int = 1 << 16) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
     ])
 
 
