@@ -316,11 +316,20 @@ def review_sentiment_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_topic_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Assign each review a topic and write it into a new version of the reconciled reviews table."""
     from armazem.operators import text as T
     reviews = warehouse_for(spark, folder).rdl("reviews")
-    return reviews.select("review_id", T.review_topic(F.col("review_comment_message")).alias("rdl_review_category"))
+    store = TableStore(spark, warehouse_root(spark, folder, f"topics-{dt.datetime.now():%H%M%S%f}"))
+    store.write("rdl_reviews", reviews.withColumn("rdl_review_category",
+                                                 T.review_topic(F.col("review_comment_message"))))
+    return store.read("rdl_reviews").select("review_id", "rdl_review_category")
 
 
 def category_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill both category levels and write them into a new version of the reconciled products table."""
     from armazem.operators import text as T
-    return T.category_hierarchy(warehouse_for(spark, folder).rdl("products"))
+    products = warehouse_for(spark, folder).rdl("products")
+    store = TableStore(spark, warehouse_root(spark, folder, f"levels-{dt.datetime.now():%H%M%S%f}"))
+    levels = T.category_hierarchy(products)
+    store.write("rdl_products", products.join(levels, "product_id", "left"))
+    return store.read("rdl_products").select("product_id", "rdl_category_hierarchy_1", "rdl_category_hierarchy_2")

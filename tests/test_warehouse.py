@@ -92,3 +92,25 @@ def test_two_batches_equal_one_full_load(spark, wh):
     assert again["fact_sales"].rows_after_batch_1 == 10
     keys = inc.dw("dim_customer").select("customer_key").collect()
     assert len(keys) == len(set(keys))
+
+
+def test_rerun_replaces_tables(spark):
+    store = _store(spark, "rerun")
+    first = sorted(full_load(spark, mini_sources(spark), store).collect())
+    fact_once = sorted(Warehouse(store).dw("fact_sales").drop("sales_key").collect())
+    second = sorted(full_load(spark, mini_sources(spark), store).collect())
+    assert first == second
+    assert sorted(Warehouse(store).dw("fact_sales").drop("sales_key").collect()) == fact_once
+    log = store.read("etl_process_log")
+    assert log.filter(F.col("status") != "success").count() == 0
+    assert log.filter(F.col("end_timestamp") < F.col("start_timestamp")).count() == 0
+
+
+def test_topics_and_category_levels(spark, wh):
+    from armazem.operators import text as T
+    topics = {r.review_id: r.t for r in wh.rdl("reviews").select(
+        "review_id", T.review_topic(F.col("review_comment_message")).alias("t")).collect()}
+    assert topics == {"r1": "praise", "r2": "no_comment", "r4": "other"}
+    levels = {r.product_id: (r.rdl_category_hierarchy_1, r.rdl_category_hierarchy_2)
+              for r in T.category_hierarchy(wh.rdl("products")).collect()}
+    assert levels == {"p1": ("cat", "a_en"), "p2": ("cat", "b_en")}
