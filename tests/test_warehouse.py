@@ -114,3 +114,15 @@ def test_topics_and_category_levels(spark, wh):
     levels = {r.product_id: (r.rdl_category_hierarchy_1, r.rdl_category_hierarchy_2)
               for r in T.category_hierarchy(wh.rdl("products")).collect()}
     assert levels == {"p1": ("cat", "a_en"), "p2": ("cat", "b_en")}
+
+
+def test_mark_processed_sequence(spark, wh):
+    from armazem.operators.incremental import mark_table
+    store = _store(spark, "mark")
+    store.paths["rdl_orders"] = wh.store.paths["rdl_orders"]
+    delivered = F.col("rdl_is_valid") & (F.col("order_status") == "delivered")
+    assert mark_table(store, "rdl_orders", delivered) == 3
+    assert mark_table(store, "rdl_orders") == 1           # the remaining new order
+    assert mark_table(store, "rdl_orders") == 0
+    assert store.paths["rdl_orders"] != wh.store.paths["rdl_orders"]
+    assert wh.rdl("orders").filter(F.col("rdl_processing_status") == "new").count() == 4
