@@ -126,7 +126,7 @@ def _delivered_orders(rdl_orders: DataFrame, pending_only: bool) -> DataFrame:
 
 def _keyed_orders(rdl_orders: DataFrame, dims: dict[str, DataFrame], pending_only: bool) -> DataFrame:
     """Delivered valid orders with customer and date keys (one row per order)."""
-    cust = dims["dim_customer"].select("customer_id", "customer_key", F.col("customer_state").alias("_cs"),
+    cust = dims["dim_customer"].select("customer_id", "customer_key", "customer_state", "customer_city",
                                        F.col("customer_latitude").alias("_clat"),
                                        F.col("customer_longitude").alias("_clng"))
     # Dates observed in orders form a small, bounded domain.
@@ -136,8 +136,9 @@ def _keyed_orders(rdl_orders: DataFrame, dims: dict[str, DataFrame], pending_onl
 
 def _keyed_lines(rdl_items: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Order lines with product and seller keys (one row per line)."""
-    prod = dims["dim_product"].select("product_id", "product_key")
-    sell = dims["dim_seller"].select("seller_id", "seller_key", F.col("seller_state").alias("_ss"),
+    prod = dims["dim_product"].select("product_id", "product_key", "product_category_name",
+                                      "product_category_name_english")
+    sell = dims["dim_seller"].select("seller_id", "seller_key", "seller_state",
                                      F.col("seller_latitude").alias("_slat"), F.col("seller_longitude").alias("_slng"))
     lines = rdl_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     return lines.join(prod, "product_id").join(sell, "seller_id")
@@ -159,7 +160,7 @@ def _keyed_order_lines(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], pe
 
 
 def _measures(df: DataFrame) -> DataFrame:
-    cross = ~F.coalesce((F.col("_cs") == F.col("_ss")), F.lit(False))
+    cross = ~F.coalesce((F.col("customer_state") == F.col("seller_state")), F.lit(False))
     share = freight_share(F.col("price"), F.col("freight_value"))
     cap = F.lit(C.FREIGHT_PERCENTAGE_CAP).cast("decimal(8,2)")
     return df.withColumns({
@@ -178,7 +179,13 @@ FACT_COLUMNS = ["sales_key", "customer_key", "product_key", "time_key", "seller_
                 "order_id", "order_item_id", "payment_sequential", "review_id", "customer_id", "product_id",
                 "seller_id", "purchase_date", "payment_type", "payment_installments", "price", "freight_value",
                 "quantity", "payment_value", "review_score", "total_item_value", "customer_seller_distance_km",
-                "is_cross_state_sale", "shipping_type", "freight_percentage", "net_revenue"]
+                "is_cross_state_sale", "shipping_type", "freight_percentage", "net_revenue",
+                # Descriptive attributes of the customer, seller and product dimensions, stored with each
+                # sale so reports group by them without joining dimensions that grow with the data.
+                # Dimension rows are never updated in place, so the copies cannot drift.
+                "customer_state", "customer_city", "seller_state", "product_category_name",
+                "product_category_name_english"]
+REPORT_ATTRIBUTES = FACT_COLUMNS[-5:]
 
 
 # The fact as reported: business keys and measures (the stored table adds the five dimension keys).
@@ -269,10 +276,9 @@ def pending_sales(rdl: dict[str, DataFrame], dims: dict[str, DataFrame]) -> Data
 
 
 # ------------------------------------------------------- summary views
-def mv_geographic_sales(fact: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame) -> DataFrame:
-    f = (fact.join(dim_customer.select("customer_key", "customer_state"), "customer_key")
-         .join(dim_seller.select("seller_key", "seller_state"), "seller_key"))
-    return f.groupBy("customer_state", "seller_state").agg(
+def mv_geographic_sales(fact: DataFrame) -> DataFrame:
+    """Per (customer state, seller state) as stored in the dimensions (copied onto each sale)."""
+    return fact.groupBy("customer_state", "seller_state").agg(
         F.count(F.lit(1)).alias("total_sales"),
         X.mean_of(F.col("customer_seller_distance_km")).alias("avg_distance"),
         F.count_if(F.col("is_cross_state_sale")).alias("cross_state_sales"),
@@ -280,10 +286,8 @@ def mv_geographic_sales(fact: DataFrame, dim_customer: DataFrame, dim_seller: Da
         X.mean_of(F.col("freight_value")).alias("avg_freight"))
 
 
-def mv_category_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    f = fact.join(dim_product.select("product_key", "product_category_name", "product_category_name_english"),
-                  "product_key")
-    return f.groupBy("product_category_name", "product_category_name_english").agg(
+def mv_category_performance(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("product_category_name", "product_category_name_english").agg(
         F.count(F.lit(1)).alias("total_sales"),
         F.sum("price").cast("decimal(20,2)").alias("total_revenue"),
         X.mean_of(F.col("review_score")).alias("avg_rating"))

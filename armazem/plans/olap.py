@@ -4,8 +4,9 @@ Counts are fact rows (a line counts once per payment and review of its
 order) and revenue is the sum of price without freight. Year-filtered
 reports also filter the fact's own purchase date, so the predicate reaches
 the Parquet scan, where row groups (written sorted by date) are skipped.
-Dimension lookups on dates are broadcast (a bounded domain); customer,
-product and seller lookups are left to AQE's size-checked choice.
+Dates come from the broadcast date dimension (a bounded domain); customer,
+product and seller attributes are stored on each sale, so no report joins a
+dimension that grows with the data.
 """
 
 from __future__ import annotations
@@ -71,24 +72,15 @@ def rollup_year(wh: Warehouse) -> DataFrame:
             .orderBy("year"))
 
 
-def _with_customer(fact: DataFrame, wh: Warehouse, cond: Column | None = None, *cols: str) -> DataFrame:
-    c = wh.dw("dim_customer").select("customer_key", *cols)
-    if cond is not None:
-        c = c.filter(cond)
-    return fact.join(c, "customer_key")
-
-
 def drilldown_state(wh: Warehouse, states: list[str] = MAIN_STATES) -> DataFrame:
-    f = _with_customer(wh.dw("fact_sales").select("customer_key", "price"), wh,
-                       F.col("customer_state").isin(states), "customer_state")
+    f = wh.dw("fact_sales").filter(F.col("customer_state").isin(states))
     return (f.groupBy(F.col("customer_state").alias("state"))
             .agg(_n().alias("num_sales"), _revenue(), F.count_distinct("customer_key").alias("num_customers"))
             .orderBy(F.col("total_sales").desc(), F.col("state").asc()))
 
 
 def drilldown_city(wh: Warehouse, state: str = "SP", k: int = 10) -> DataFrame:
-    f = _with_customer(wh.dw("fact_sales").select("customer_key", "price"), wh,
-                       F.col("customer_state") == state, "customer_city")
+    f = wh.dw("fact_sales").filter(F.col("customer_state") == state)
     return (f.groupBy(F.col("customer_city").alias("city"))
             .agg(_n().alias("num_sales"), _revenue(), F.count_distinct("customer_key").alias("num_customers"))
             .orderBy(F.col("total_sales").desc(), F.col("city").asc_nulls_last()).limit(k)
@@ -96,10 +88,9 @@ def drilldown_city(wh: Warehouse, state: str = "SP", k: int = 10) -> DataFrame:
 
 
 def _with_category(fact: DataFrame, wh: Warehouse, non_null: bool = True) -> DataFrame:
-    p = wh.dw("dim_product").select("product_key", F.col("product_category_name_english").alias("category"))
-    if non_null:
-        p = p.filter(F.col("category").isNotNull())
-    return fact.join(p, "product_key")
+    """Sales with their English category (stored on each sale from the product dimension)."""
+    f = fact.withColumnRenamed("product_category_name_english", "category")
+    return f.filter(F.col("category").isNotNull()) if non_null else f
 
 
 def slice_season(wh: Warehouse, year: int = 2017, season: str = "Verão") -> DataFrame:
@@ -149,9 +140,7 @@ def pivot_category_month(wh: Warehouse, year: int = 2017, k: int = 10) -> DataFr
 
 def rank_sellers(wh: Warehouse, states: list[str] = MAIN_STATES, limit: int = 15,
                  per_state: int | None = None) -> DataFrame:
-    s = wh.dw("dim_seller").filter(F.col("seller_state").isin(states)).select("seller_key", "seller_id",
-                                                                              "seller_state")
-    per_seller = (wh.dw("fact_sales").select("seller_key", "price", "review_score").join(s, "seller_key")
+    per_seller = (wh.dw("fact_sales").filter(F.col("seller_state").isin(states))
                   .groupBy(F.col("seller_state").alias("state"), "seller_id")
                   .agg(_n().alias("num_sales"), _revenue(), X.mean_of(F.col("review_score")).alias("avg_rating")))
     # The window runs over one aggregated row per seller, partitioned by state.

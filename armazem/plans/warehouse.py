@@ -253,10 +253,8 @@ def refresh_views(store: TableStore) -> None:
     tasks = {}
     if store.has("fact_sales"):
         fact = wh.dw("fact_sales")
-        tasks["geo"] = lambda: store.write("mv_geographic_sales", star.mv_geographic_sales(
-            fact, wh.dw("dim_customer"), wh.dw("dim_seller")))
-        tasks["cat"] = lambda: store.write("mv_category_performance", star.mv_category_performance(
-            fact, wh.dw("dim_product")))
+        tasks["geo"] = lambda: store.write("mv_geographic_sales", star.mv_geographic_sales(fact))
+        tasks["cat"] = lambda: store.write("mv_category_performance", star.mv_category_performance(fact))
     if store.has("etl_process_log"):
         tasks["audit"] = lambda: store.write("mv_etl_audit", quality.etl_audit(store.read("etl_process_log")))
     run_parallel(tasks)
