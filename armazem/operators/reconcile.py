@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armazem.functions import constants as C
@@ -223,17 +223,16 @@ def reconcile_payments(payments: DataFrame, load_ts: dt.datetime,
                        source_system: str = C.DEFAULT_SOURCE_SYSTEM) -> DataFrame:
     """One row per (order, payment number) with order-level totals.
 
-    One hash shuffle on order_id serves both the deduplication (its key
-    contains order_id) and the per-order window; an order's payments are a
-    handful of rows, so window groups stay small.
+    Order totals are a grouped aggregate (partial per task, so an order with
+    very many payment rows is combined before the shuffle) joined back on
+    order_id; AQE's skew-join handling splits a hot order on the row side.
     """
-    deduped = payments.repartition("order_id").dropDuplicates(["order_id", "payment_sequential"])
-    w = Window.partitionBy("order_id")
-    out = _accept_all(deduped).withColumns({
-        "rdl_total_order_value": F.sum("payment_value").over(w).cast("decimal(12,2)"),
-        "rdl_payment_method_count": F.size(F.collect_set("payment_type").over(w)).cast("int"),
-        "rdl_is_multi_payment": F.count(F.lit(1)).over(w) > 1,
-    })
+    deduped = payments.dropDuplicates(["order_id", "payment_sequential"])
+    totals = deduped.groupBy("order_id").agg(
+        F.sum("payment_value").cast("decimal(12,2)").alias("rdl_total_order_value"),
+        F.count_distinct("payment_type").cast("int").alias("rdl_payment_method_count"),
+        (F.count(F.lit(1)) > 1).alias("rdl_is_multi_payment"))
+    out = _accept_all(deduped.join(totals, "order_id"))
     return stamp(out, load_ts, source_system).select(*PAYMENT_COLUMNS)
 
 

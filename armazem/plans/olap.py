@@ -143,11 +143,13 @@ def rank_sellers(wh: Warehouse, states: list[str] = MAIN_STATES, limit: int = 15
     per_seller = (wh.dw("fact_sales").filter(F.col("seller_state").isin(states))
                   .groupBy(F.col("seller_state").alias("state"), "seller_id")
                   .agg(_n().alias("num_sales"), _revenue(), X.mean_of(F.col("review_score")).alias("avg_rating")))
-    # The window runs over one aggregated row per seller, partitioned by state.
+    # A row ranked above `limit` has at least `limit` rows of its state before it, so it can never be
+    # among the first `limit` rows; the rank filter lets Spark keep only the top ranks per state in each
+    # task before the window's shuffle, so a state with most sellers never lands whole in one task.
+    keep = min(limit, per_state) if per_state is not None else limit
     ranked = per_seller.withColumn(
-        "rank_in_state", F.rank().over(Window.partitionBy("state").orderBy(F.col("total_sales").desc())))
-    if per_state is not None:
-        ranked = ranked.filter(F.col("rank_in_state") <= per_state)
+        "rank_in_state", F.rank().over(Window.partitionBy("state").orderBy(F.col("total_sales").desc()))
+    ).filter(F.col("rank_in_state") <= keep)
     return ranked.orderBy("state", "rank_in_state", "seller_id").limit(limit)
 
 
