@@ -283,7 +283,7 @@ def full_load(spark: SparkSession, sources: dict[str, DataFrame], store: TableSt
     refresh_views(store)
     store.commit()
     rows = [("rdl", t, *rdl_counts[t]) for t in RDL_TABLES if t in rdl_counts]
-    rows += [("dw", t, c[0], 0) for t, c in dw_counts.items()]
+    rows += [("dw", t, dw_counts[t][0], 0) for t in DW_TABLES if t in dw_counts]
     return spark.createDataFrame(rows, "layer string, table_name string, rows_written bigint, rows_invalid bigint")
 
 
