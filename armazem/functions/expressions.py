@@ -27,6 +27,11 @@ def parse_time_text(col: Column | str) -> Column:
                   F.regexp_replace(c, "T", " ").try_cast("timestamp_ntz"))
 
 
+def ntz(value) -> Column:
+    """A timestamp_ntz literal of a naive datetime, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def is_bad_time_text(col: Column | str) -> Column:
     """True for a non-null time text that does not parse under `parse_time_text`."""
     c = F.col(col) if isinstance(col, str) else col

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from armazem.functions import constants as C
+from armazem.functions.expressions import ntz
 
 
 def last_load_timestamp(df: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def incremental_filter(incoming: DataFrame, time_col: Column, mark: dt.datetime
     """Rows whose chosen time is strictly later than the mark; every row on a first load."""
     if mark is None:
         return incoming
-    return incoming.filter(time_col > F.lit(mark).cast("timestamp_ntz"))
+    return incoming.filter(time_col > ntz(mark))
 
 
 def mark_condition_default() -> Column:

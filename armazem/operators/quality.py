@@ -30,7 +30,7 @@ def _log_rows(df: DataFrame, checks: list[Column], check_ts: dt.datetime) -> Dat
     return (df.agg(F.array(*checks).alias("_checks")).select(F.inline("_checks"))
             .filter(F.col("total_records") > 0)
             .withColumn("quality_score", X.ratio_pct(F.col("valid_records"), F.col("total_records")))
-            .withColumn("check_timestamp", F.lit(check_ts).cast("timestamp_ntz"))
+            .withColumn("check_timestamp", X.ntz(check_ts))
             .select(*LOG_COLUMNS))
 
 
@@ -107,7 +107,7 @@ def quality_report(rdl: dict[str, DataFrame], report_ts: dt.datetime) -> DataFra
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out.withColumn("report_time", F.lit(report_ts).cast("timestamp_ntz"))
+    return out.withColumn("report_time", X.ntz(report_ts))
 
 
 def dq_summary(rdl: dict[str, DataFrame]) -> DataFrame:
@@ -130,7 +130,7 @@ def geocoding_status(rdl_customers: DataFrame, rdl_sellers: DataFrame) -> DataFr
 
 
 def _since_yesterday(log: DataFrame, as_of: dt.datetime) -> DataFrame:
-    start = F.date_sub(F.to_date(F.lit(as_of).cast("timestamp_ntz")), 1).cast("timestamp_ntz")
+    start = F.date_sub(F.to_date(X.ntz(as_of)), 1).cast("timestamp_ntz")
     return log.filter(F.col("check_timestamp") >= start)
 
 

@@ -25,7 +25,7 @@ def stamp(df: DataFrame, load_ts: dt.datetime, source_system: str | None = C.DEF
     cols = {}
     if status:
         cols["rdl_processing_status"] = F.lit(C.STATUS_NEW)
-    cols["rdl_load_timestamp"] = F.lit(load_ts).cast("timestamp_ntz")
+    cols["rdl_load_timestamp"] = X.ntz(load_ts)
     if source_system is not None:
         cols["rdl_source_system"] = F.lit(source_system)
     return df.withColumns(cols)
