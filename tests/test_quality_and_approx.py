@@ -95,3 +95,24 @@ def test_sentiment_held_out_auc(spark, data_root):
     auc = sum(((p > neg).sum() + 0.5 * (p == neg).sum()) for p in pos) / (len(pos) * len(neg))
     assert auc >= 0.85
     assert scores.filter((F.col("sentiment_score") < 0) | (F.col("sentiment_score") > 1)).count() == 0
+
+
+def test_constraint_audit_finds_planted_defects(spark):
+    from armazem.operators.constraints import constraint_audit
+    # Made-up rows: a repeated key, a NULL key, a three-letter state and a dangling geography link.
+    customers = spark.createDataFrame(
+        [(1, "c1", "x", "SP", "1001", None, None, 1), (2, "c1", "y", "SPX", "1001", None, None, 9),
+         (3, None, "z", "RJ", "2002", None, None, None)],
+        "customer_key long, customer_id string, customer_city string, customer_state string, "
+        "customer_zip_code_prefix string, customer_latitude decimal(10,8), customer_longitude decimal(11,8), "
+        "geography_key long")
+    geography = spark.createDataFrame([(1, "1001", "x", "SP", None, None, "Sudeste")],
+                                      "geography_key long, zip_code_prefix string, city string, state string, "
+                                      "latitude decimal(10,8), longitude decimal(11,8), region string")
+    got = {(r.table_name, r.constraint_type, r.constraint_name): r.violations
+           for r in constraint_audit({"dim_customer": customers, "dim_geography": geography}).collect()}
+    assert got[("dim_customer", "unique", "customer_id")] == 1
+    assert got[("dim_customer", "not_null", "customer_id")] == 1
+    assert got[("dim_customer", "primary_key", "customer_key")] == 0
+    assert got[("dim_customer", "length", "customer_state<=2")] == 1
+    assert got[("dim_customer", "foreign_key", "geography_key->dim_geography.geography_key")] == 1
