@@ -126,3 +126,28 @@ def test_mark_processed_sequence(spark, wh):
     assert mark_table(store, "rdl_orders") == 0
     assert store.paths["rdl_orders"] != wh.store.paths["rdl_orders"]
     assert wh.rdl("orders").filter(F.col("rdl_processing_status") == "new").count() == 4
+
+
+def test_results_do_not_depend_on_partition_count(spark, wh):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        store = _store(spark, "parts")
+        full_load(spark, mini_sources(spark), store)
+        other = Warehouse(store)
+        # Key values are unspecified (their numbering follows the bucket count); everything else must match.
+        keys = [*star.SURROGATE_KEYS.values(), "geography_key"]
+        for table in ["fact_sales", "dim_customer", "dim_time"]:
+            assert sorted(other.dw(table).drop(*keys).collect()) == sorted(wh.dw(table).drop(*keys).collect())
+        assert sorted(olap.basket_size(other).collect()) == sorted(olap.basket_size(wh).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_geography_links_resolve_to_the_same_zip(wh):
+    geo = wh.dw("dim_geography").select("geography_key", "zip_code_prefix")
+    for dim, zip_col in [("dim_customer", "customer_zip_code_prefix"), ("dim_seller", "seller_zip_code_prefix")]:
+        linked = wh.dw(dim).filter(F.col("geography_key").isNotNull())
+        joined = linked.join(geo, "geography_key")
+        assert joined.count() == linked.count()
+        assert joined.filter(F.col(zip_col) != F.col("zip_code_prefix")).count() == 0
