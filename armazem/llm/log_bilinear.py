@@ -247,7 +247,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     table = stored(token_counts(docs.where("training")), "counts")
     totals = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = table.orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()
+    # The most frequent words, as many whole ranges of counts as hold at most KNOWN of them.
+    ranges = table.groupBy(F.floor(F.log2("n") * 16).alias("range")).count().orderBy(F.desc("range")).collect()
+    held = np.cumsum([r["count"] for r in ranges])
+    least = ranges[int((held <= KNOWN).sum()) - 1]["range"] if len(held) and held[0] <= KNOWN else 1 << 20
+    rows = table.where(F.floor(F.log2("n") * 16) >= least).toPandas()
     known = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     counts = Counts(known[order], rows["n"].to_numpy(np.int64)[order], int(totals[0]), int(totals[1]))
