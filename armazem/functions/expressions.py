@@ -67,9 +67,14 @@ def to_decimal(col: Column, precision: int, scale: int) -> Column:
 
 
 def ratio_pct(num: Column, den: Column, precision: int = 5) -> Column:
-    """num / den x 100 rounded half up to 2 places, NULL for a zero or NULL base."""
-    value = F.try_divide(num.cast("decimal(38,0)") * F.lit(100), den.cast("decimal(38,0)"))
-    return to_decimal(value, precision, 2)
+    """num / den x 100 of two counts, rounded half up to 2 places; NULL for a zero or NULL base.
+
+    Whole numbers throughout, as a decimal quotient would be rounded once before.
+    """
+    base = F.nullif(den.cast("long"), F.lit(0).cast("long")) * 2
+    doubled = num.cast("long") * 20000 + den.cast("long")
+    hundredths = (doubled - doubled % base).cast("decimal(20,0)") / base.cast("decimal(20,0)")
+    return to_decimal(hundredths / 100, precision, 2)
 
 
 def mean_double(total: Column, count: Column) -> Column:

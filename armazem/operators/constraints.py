@@ -38,14 +38,20 @@ LENGTHS = {
     "rdl_orders": {"order_id": 50, "customer_id": 50, "order_status": 50, "rdl_source_system": 50,
                    "rdl_processing_status": 20},
     "rdl_customers": {"customer_id": 50, "customer_unique_id": 50, "customer_city": 100, "customer_state": 2,
-                      "rdl_geocoding_status": 20},
+                      "rdl_geocoding_status": 20,
+                    "rdl_source_system": 50},
     "rdl_products": {"product_id": 50, "product_category_name": 100, "rdl_category_english": 100,
-                     "rdl_weight_category": 20, "rdl_size_category": 20, "rdl_description_quality": 20},
-    "rdl_order_items": {"order_id": 50, "product_id": 50, "seller_id": 50},
-    "rdl_payments": {"order_id": 50, "payment_type": 50},
-    "rdl_reviews": {"review_id": 50, "order_id": 50, "review_comment_title": 100, "rdl_review_category": 50},
+                     "rdl_weight_category": 20, "rdl_size_category": 20, "rdl_description_quality": 20,
+                    "rdl_source_system": 50},
+    "rdl_order_items": {"order_id": 50, "product_id": 50, "seller_id": 50,
+                    "rdl_source_system": 50},
+    "rdl_payments": {"order_id": 50, "payment_type": 50,
+                    "rdl_source_system": 50},
+    "rdl_reviews": {"review_id": 50, "order_id": 50, "review_comment_title": 100, "rdl_review_category": 50,
+                    "rdl_source_system": 50},
     "rdl_sellers": {"seller_id": 50, "seller_city": 100, "seller_state": 2, "rdl_geocoding_status": 20,
-                    "rdl_active_status": 20},
+                    "rdl_active_status": 20,
+                    "rdl_source_system": 50},
     "rdl_geolocation": {"geolocation_city": 100, "geolocation_state": 2, "rdl_region": 50},
     "dim_geography": {"zip_code_prefix": 10, "city": 100, "state": 2, "region": 50},
     "dim_customer": {"customer_id": 50, "customer_city": 100, "customer_state": 2, "customer_zip_code_prefix": 10},

@@ -37,8 +37,8 @@ def add_surrogate_key(df: DataFrame, key_name: str, natural_key: list[str], star
 def add_row_key(df: DataFrame, key_name: str, start_after: int = 0) -> DataFrame:
     """Unique (not dense) keys without a shuffle, for fact rows that no table joins on.
 
-    Assigned once when the table is written; a retried task renumbers only its
-    own partition, so the stored keys stay unique.
+    To be called after the last shuffle before the write, so that a task that runs
+    again renumbers only the rows that it writes itself.
     """
     return df.select((F.lit(start_after) + 1 + F.monotonically_increasing_id()).alias(key_name), *df.columns)
 

@@ -117,7 +117,7 @@ def _geocode(df: DataFrame, zip_col: str, points: DataFrame) -> DataFrame:
                       F.col("geolocation_lat").alias("rdl_latitude"),
                       F.col("geolocation_lng").alias("rdl_longitude"),
                       F.lit(True).alias("_matched"))
-    return (df.join(F.broadcast(p), zip_col, "left")
+    return (df.join(p, zip_col, "left")
             .withColumns({"rdl_geocoding_status": F.when(F.col("_matched"), "matched").otherwise("not_found"),
                           "rdl_geocoding_confidence": F.when(F.col("_matched"), 1).otherwise(0)
                           .cast("decimal(3,2)")})
@@ -219,6 +219,15 @@ PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_in
                    "rdl_validation_errors", "rdl_processing_status", "rdl_load_timestamp", "rdl_source_system"]
 
 
+def with_order_totals(payments: DataFrame) -> DataFrame:
+    """Payments with the totals of their orders, in place of any that they have."""
+    totals = payments.groupBy("order_id").agg(
+        F.sum("payment_value").cast("decimal(20,2)").alias("rdl_total_order_value"),
+        F.count_distinct("payment_type").cast("int").alias("rdl_payment_method_count"),
+        (F.count(F.lit(1)) > 1).alias("rdl_is_multi_payment"))
+    return payments.drop(*totals.columns[1:]).join(totals, "order_id")
+
+
 def reconcile_payments(payments: DataFrame, load_ts: dt.datetime,
                        source_system: str = C.DEFAULT_SOURCE_SYSTEM) -> DataFrame:
     """One row per (order, payment number) with order-level totals.
@@ -228,11 +237,7 @@ def reconcile_payments(payments: DataFrame, load_ts: dt.datetime,
     order_id; AQE's skew-join handling splits a hot order on the row side.
     """
     deduped = payments.dropDuplicates(["order_id", "payment_sequential"])
-    totals = deduped.groupBy("order_id").agg(
-        F.sum("payment_value").cast("decimal(12,2)").alias("rdl_total_order_value"),
-        F.count_distinct("payment_type").cast("int").alias("rdl_payment_method_count"),
-        (F.count(F.lit(1)) > 1).alias("rdl_is_multi_payment"))
-    out = _accept_all(deduped.join(totals, "order_id"))
+    out = _accept_all(with_order_totals(deduped))
     return stamp(out, load_ts, source_system).select(*PAYMENT_COLUMNS)
 
 
@@ -288,14 +293,17 @@ def seller_metrics(items: DataFrame, rdl_reviews: DataFrame) -> DataFrame:
             .drop("_s", "_n"))
 
 
+def with_seller_totals(sellers: DataFrame, items: DataFrame, rdl_reviews: DataFrame) -> DataFrame:
+    """Sellers with their order count, revenue and mean rating, in place of any that they have."""
+    metrics = seller_metrics(items, rdl_reviews)
+    return (sellers.drop(*metrics.columns[1:]).join(metrics, "seller_id", "left")
+            .withColumns({"rdl_total_orders": F.coalesce(F.col("rdl_total_orders"), F.lit(0)).cast("int"),
+                          "rdl_total_revenue": F.coalesce(F.col("rdl_total_revenue"), F.lit(0)).cast("decimal(20,2)")}))
+
+
 def reconcile_sellers(sellers: DataFrame, points: DataFrame, items: DataFrame, rdl_reviews: DataFrame,
                       load_ts: dt.datetime, source_system: str = C.DEFAULT_SOURCE_SYSTEM) -> DataFrame:
     """Geocode sellers and attach their order, revenue and rating metrics."""
-    metrics = seller_metrics(items, rdl_reviews)
-    out = (_geocode(_accept_all(sellers), "seller_zip_code_prefix", points)
-           .join(metrics, "seller_id", "left")
-           .withColumns({"rdl_total_orders": F.coalesce(F.col("rdl_total_orders"), F.lit(0)).cast("int"),
-                         "rdl_total_revenue": F.coalesce(F.col("rdl_total_revenue"), F.lit(0))
-                         .cast("decimal(12,2)"),
-                         "rdl_active_status": F.lit("active")}))
+    out = (with_seller_totals(_geocode(_accept_all(sellers), "seller_zip_code_prefix", points), items, rdl_reviews)
+           .withColumn("rdl_active_status", F.lit("active")))
     return stamp(out, load_ts, source_system).select(*SELLER_COLUMNS)

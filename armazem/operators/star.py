@@ -2,9 +2,8 @@
 
 Dimensions carry a surrogate key plus their natural key; the fact resolves
 five surrogate keys and keeps the business keys. Lookups against tables
-with a proven size bound (dates, payment kinds, zip prefixes) are broadcast;
-customer, product and seller dimensions grow with the data, so their join
-strategy is left to AQE, which broadcasts by measured size or splits a hot
+with a proven size bound (dates) are broadcast; the join strategy of all other
+dimensions is left to AQE, which broadcasts by measured size or splits a hot
 key with its skew-join handling.
 """
 
@@ -55,10 +54,11 @@ def geography_rows(points: DataFrame) -> DataFrame:
                          F.col("rdl_region").alias("region"))
 
 
-def _geo_link(df: DataFrame, zip_text: str, dim_geography: DataFrame) -> DataFrame:
-    # One row per five-digit zip prefix: bounded at 100,000 rows, safe to broadcast.
+def _geo_link(df: DataFrame, zip_text: str, dim_geography: DataFrame | None) -> DataFrame:
+    if dim_geography is None:
+        return df.withColumn("geography_key", F.lit(None).cast("long"))
     g = dim_geography.select(F.col("zip_code_prefix").alias(zip_text), "geography_key")
-    return df.join(F.broadcast(g), zip_text, "left")
+    return df.join(g, zip_text, "left")
 
 
 def customer_rows(rdl_customers: DataFrame, dim_geography: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def customer_rows(rdl_customers: DataFrame, dim_geography: DataFrame) -> DataFra
     return _geo_link(c, "customer_zip_code_prefix", dim_geography).select(*CUSTOMER_COLUMNS[1:])
 
 
-def seller_rows(rdl_sellers: DataFrame, dim_geography: DataFrame) -> DataFrame:
+def seller_rows(rdl_sellers: DataFrame, dim_geography: DataFrame | None) -> DataFrame:
     s = rdl_sellers.filter(F.col("rdl_is_valid")).select(
         "seller_id", "seller_city", "seller_state",
         F.col("seller_zip_code_prefix").cast("string").alias("seller_zip_code_prefix"),
@@ -146,9 +146,8 @@ def _keyed_lines(rdl_items: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def _keyed_payments(payments: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Payments with their payment key; installments match NULL to NULL."""
-    # (type, installments) pairs form a small, bounded domain.
-    pay = F.broadcast(dims["dim_payment"].select(F.col("payment_type").alias("_pt"),
-                                                 F.col("payment_installments").alias("_pi"), "payment_key"))
+    pay = dims["dim_payment"].select(F.col("payment_type").alias("_pt"), F.col("payment_installments").alias("_pi"),
+                                     "payment_key")
     return payments.join(pay, (payments["payment_type"] == pay["_pt"])
                          & payments["payment_installments"].eqNullSafe(pay["_pi"])).drop("_pt", "_pi")
 
@@ -213,16 +212,18 @@ def fact_rows(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], pending_onl
 FACT_PARTITION = "purchase_month"
 
 
-def fact_layout(fact: DataFrame) -> DataFrame:
-    """Storage layout of the fact: range-partitioned by purchase date and written into
-    month directories (`purchase_month` = yyyymm), sorted by date within each file.
+def fact_layout(rows: DataFrame, start_after: int = 0) -> DataFrame:
+    """Keyed fact rows in storage layout: range-partitioned by purchase date and order and written
+    into month directories (`purchase_month` = yyyymm), sorted by date within each file.
 
-    Each task then covers a contiguous date range, so it writes files for one or
-    two months only, and date-filtered reports prune whole directories and skip
-    row groups within them.
+    Each task then covers a contiguous range, so it writes files for one or two months only, a busy
+    date is shared by several tasks, and date-filtered reports prune whole directories and skip row
+    groups within them. Keys are given after the last shuffle: a task that runs again before its
+    files are committed replaces its own keys only.
     """
-    return (fact.withColumn(FACT_PARTITION, (F.year("purchase_date") * 100 + F.month("purchase_date")).cast("int"))
-            .repartitionByRange("purchase_date").sortWithinPartitions("purchase_date"))
+    placed = (rows.withColumn(FACT_PARTITION, (F.year("purchase_date") * 100 + F.month("purchase_date")).cast("int"))
+              .repartitionByRange("purchase_date", "order_id").sortWithinPartitions("purchase_date"))
+    return add_row_key(placed, "sales_key", start_after)
 
 
 def month_filter(lo_year: int, lo_month: int, hi_year: int, hi_month: int):
@@ -231,7 +232,7 @@ def month_filter(lo_year: int, lo_month: int, hi_year: int, hi_month: int):
 
 
 def fact_sales(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], start_after: int = 0) -> DataFrame:
-    return add_row_key(fact_rows(rdl, dims).select(*FACT_COLUMNS[1:]), "sales_key", start_after)
+    return fact_layout(fact_rows(rdl, dims).select(*FACT_COLUMNS[1:]), start_after)
 
 
 ITEM_FACT_COLUMNS = ["sales_key", "order_id", "order_item_id", "payment_sequential", "review_id", "customer_id",

@@ -3,24 +3,27 @@
 Each batch of raw sources is reconciled and inserted into the reconciled
 layer (only keys not yet present), then its pending rows (status 'new') go
 to the star: dimension rows only for natural keys not yet present, numbered
-after the current maximum key, and fact rows of pending orders not yet in the
-fact. Finally those reconciled rows are marked processed. Every append
-anti-joins on natural keys first, so a restart after a stop between append
-and marking, or a batch run twice, appends nothing twice.
+after the current maximum key, and fact rows not yet in the fact of every order
+that the pending rows touch, be it by a line, a payment or a review that came
+late or by a customer, product or seller that was missing. Finally those
+reconciled rows are marked processed. Every append anti-joins on natural keys
+first, so a restart after a stop between append and marking, or a batch run
+twice, appends nothing twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions import constants as C
-from armazem.operators import incremental as I, star
-from armazem.operators.keys import add_row_key, max_key
+from armazem.operators import incremental as I, reconcile as R, star
+from armazem.operators.keys import max_key
 from armazem.plans.warehouse import (POINTS, RDL_TABLES, StepLog, TableStore, Warehouse, append_process_log,
-                                     load_reconciled, rdl_name, refresh_views, run_parallel)
+                                     load_reconciled, rdl_name, refresh_views, run_parallel, write_counted)
 
 # Natural keys of the reconciled tables.
 RDL_KEYS = {
@@ -49,40 +52,89 @@ def _insert_writer(store: TableStore):
 
 def reconcile_batch(store: TableStore, sources: dict[str, DataFrame], load_ts: dt.datetime,
                     source_system: str = C.DEFAULT_SOURCE_SYSTEM, log: StepLog | None = None):
-    """Insert a batch's reconciled rows whose keys are new; existing rows keep their status."""
-    return load_reconciled(store, sources, load_ts, source_system, log, write=_insert_writer(store))
+    """Insert a batch's reconciled rows whose keys are new; existing rows keep their status.
+
+    Totals of orders and sellers then cover the rows of all batches.
+    """
+    counts = load_reconciled(store, sources, load_ts, source_system, log, write=_insert_writer(store))
+    tables = Warehouse(store).rdl_tables()
+    refresh = {}
+    if "payments" in tables:
+        refresh["payments"] = lambda: R.with_order_totals(tables["payments"]).select(*R.PAYMENT_COLUMNS)
+    if {"sellers", "order_items", "reviews"} <= set(tables):
+        refresh["sellers"] = lambda: R.with_seller_totals(tables["sellers"], tables["order_items"],
+                                                          tables["reviews"]).select(*R.SELLER_COLUMNS)
+    run_parallel({t: (lambda t=t, rows=rows: store.write(rdl_name(t), rows())) for t, rows in refresh.items()})
+    return counts
+
+
+def touched_orders(rdl: dict[str, DataFrame]) -> DataFrame:
+    """Ids of the orders whose sales may change with the pending rows of any table."""
+    pending = {t: df.filter(F.col("rdl_processing_status") == C.STATUS_NEW) for t, df in rdl.items() if t in STATUS_TABLES}
+    found = [pending[t].select("order_id") for t in ("orders", "order_items", "payments", "reviews")]
+    found.append(rdl["orders"].join(pending["customers"].select("customer_id"), "customer_id", "left_semi").select("order_id"))
+    for table, key in (("products", "product_id"), ("sellers", "seller_id")):
+        found.append(rdl["order_items"].join(pending[table].select(key), key, "left_semi").select("order_id"))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def load_touched_sales(store: TableStore, rdl: dict[str, DataFrame], dims: dict[str, DataFrame]) -> int:
+    """Add the missing sales of touched orders to the fact and return their number.
+
+    Only the months of these orders are compared. A sale stored without a review gives way once its order has one;
+    then the fact is written anew, else rows are appended.
+    """
+    store.write("touched_orders", touched_orders(rdl))
+    touched = store.read("touched_orders")
+    own = {t: rdl[t].join(touched, "order_id", "left_semi") for t in ("orders", "order_items", "payments", "reviews")}
+    rows = star.fact_rows(own, dims).select(*star.FACT_COLUMNS[1:])
+    if not store.has("fact_sales"):
+        return write_counted(store, "fact_sales", star.fact_layout(rows), None, [star.FACT_PARTITION])[0]
+    fact = store.read("fact_sales")
+    day = F.to_date("order_purchase_timestamp")
+    months = [r[0] for r in own["orders"].select((F.year(day) * 100 + F.month(day)).alias("month")).distinct().collect() if r[0]]
+    near = fact.filter(F.col(star.FACT_PARTITION).isin(months))
+    fresh = star.fact_layout(I.new_rows(rows, near, star.NATURAL_KEYS["fact_sales"]), max_key(fact, "sales_key"))
+    reviewed = own["reviews"].select("order_id").distinct()
+    if near.filter("review_id is null").join(reviewed, "order_id", "left_semi").isEmpty():
+        obs = Observation(f"fact_{id(fresh)}")
+        store.append("fact_sales", fresh.observe(obs, F.count(F.lit(1)).alias("rows")), [star.FACT_PARTITION])
+        return int(obs.get.get("rows", 0))
+    store.write("fact_fresh", fresh)
+    fresh = store.read("fact_fresh")
+    old = fact.join(reviewed, (fact["order_id"] == reviewed["order_id"]) & fact["review_id"].isNull(), "left_anti")
+    store.write("fact_sales", old.unionByName(fresh).repartitionByRange("purchase_date", "order_id")
+                .sortWithinPartitions("purchase_date"), [star.FACT_PARTITION])
+    return fresh.count()
 
 
 def _append_dim(store: TableStore, table: str, rows: DataFrame) -> int:
     existing = store.read(table) if store.has(table) else None
     fresh = I.new_rows(rows, existing, star.NATURAL_KEYS[table])
     keyed = star.with_key(fresh, table, start_after=max_key(existing, star.SURROGATE_KEYS[table]))
-    if existing is None:
-        store.write(table, keyed)
-    else:
-        store.append(table, keyed)
-    return store.read(table).count()
+    obs = Observation(f"dim_{table}_{id(keyed)}")
+    store.append(table, keyed.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return int(obs.get.get("rows", 0))
 
 
 def load_pending_to_star(store: TableStore, log: StepLog | None = None) -> dict[str, int]:
-    """Append pending reconciled rows to the star and mark them processed."""
+    """Append pending reconciled rows to the star and mark them processed; returns the size of each star table."""
     log = log or StepLog()
     wh = Warehouse(store)
     rdl = wh.rdl_tables()
     new = F.col("rdl_processing_status") == C.STATUS_NEW
     pending = {t: df.filter(new) for t, df in rdl.items() if t in STATUS_TABLES}
-    counts: dict[str, int] = {}
 
     def put(table, rows):
         def fn():
-            counts[table] = log.run(table, "dw_append", lambda: (_append_dim(store, table, rows()), 0))[0]
+            log.run(table, "dw_append", lambda: (_append_dim(store, table, rows()), 0))
         return fn
 
     if store.has(POINTS):
         put("dim_geography", lambda: star.geography_rows(store.read(POINTS)))()
-    geo = store.read("dim_geography")
+    geo = store.read("dim_geography") if store.has("dim_geography") else None
     wave = {}
-    if "customers" in pending:
+    if "customers" in pending and geo is not None:
         wave["dim_customer"] = put("dim_customer", lambda: star.customer_rows(pending["customers"], geo))
     if "products" in pending:
         wave["dim_product"] = put("dim_product", lambda: star.product_rows(pending["products"]))
@@ -94,19 +146,13 @@ def load_pending_to_star(store: TableStore, log: StepLog | None = None) -> dict[
         wave["dim_payment"] = put("dim_payment", lambda: star.payment_rows(pending["payments"]))
     run_parallel(wave)
 
-    def fact_step():
-        dims = wh.dims()
-        existing = store.read("fact_sales").drop(star.FACT_PARTITION) if store.has("fact_sales") else None
-        rows = star.fact_rows(rdl, dims, pending_only=True).select(*star.FACT_COLUMNS[1:])
-        fresh = I.new_rows(rows, existing, star.NATURAL_KEYS["fact_sales"])
-        keyed = add_row_key(fresh, "sales_key", max_key(existing, "sales_key"))
-        store.append("fact_sales", star.fact_layout(keyed), [star.FACT_PARTITION])
-        return store.read("fact_sales").count(), 0
-    counts["fact_sales"] = log.run("fact_sales", "dw_append", fact_step)[0]
+    dims = wh.dims()
+    if set(STATUS_TABLES) <= set(rdl) and len(dims) == 6:
+        log.run("fact_sales", "dw_append", lambda: (load_touched_sales(store, rdl, dims), 0))
 
     run_parallel({t: (lambda t=t: log.run(t, "mark_processed", lambda: (I.mark_table(store, rdl_name(t)), 0)))
                   for t in STATUS_TABLES if store.has(rdl_name(t))})
-    return counts
+    return {t: store.read(t).count() for t in STAR_TABLES if store.has(t)}
 
 
 def incremental_load(spark: SparkSession, batches: list[tuple[dict[str, DataFrame], dt.datetime]],

@@ -36,9 +36,11 @@ def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- reconciled layer
-def _rdl(table: str, columns: list[str]):
+def _rdl(table: str, columns: list[str], money: str | None = None):
+    """money: a total that the stored table holds with more digits than its declared type; NULL where it doesn't fit."""
     def query(spark: SparkSession, folder: str) -> DataFrame:
-        return warehouse_for(spark, folder).rdl(table).select(*columns)
+        stored = warehouse_for(spark, folder).rdl(table)
+        return stored.select(*[F.col(c).try_cast("decimal(12,2)").alias(c) if c == money else c for c in columns])
     query.__name__ = f"rdl_{table}"
     query.__doc__ = f"The reconciled {table} table."
     return query
@@ -48,9 +50,9 @@ rdl_orders = _rdl("orders", R.ORDER_COLUMNS)
 rdl_customers = _rdl("customers", R.CUSTOMER_COLUMNS)
 rdl_products = _rdl("products", R.PRODUCT_COLUMNS)
 rdl_order_items = _rdl("order_items", R.ITEM_COLUMNS)
-rdl_payments = _rdl("payments", R.PAYMENT_COLUMNS)
+rdl_payments = _rdl("payments", R.PAYMENT_COLUMNS, "rdl_total_order_value")
 rdl_reviews = _rdl("reviews", R.REVIEW_COLUMNS)
-rdl_sellers = _rdl("sellers", R.SELLER_COLUMNS)
+rdl_sellers = _rdl("sellers", R.SELLER_COLUMNS, "rdl_total_revenue")
 rdl_geolocation = _rdl("geolocation", R.GEO_COLUMNS)
 
 
@@ -92,8 +94,8 @@ mv_category_performance = _dw("mv_category_performance", ["product_category_name
 
 
 def fact_sales_item_grain(spark: SparkSession, folder: str) -> DataFrame:
-    wh = warehouse_for(spark, folder)
-    return star.fact_sales_item_grain(wh.rdl_tables(), wh.dims())
+    """The stored fact at one row per order line."""
+    return warehouse_for(spark, folder).dw("fact_sales_items").select(*star.ITEM_FACT_COLUMNS)
 
 
 def pending_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,9 @@ DW_TABLES = ["dim_geography", "dim_customer", "dim_product", "dim_seller", "dim_
 # Internal table: each zip's reference point, shared by geocoding and the geography dimension.
 POINTS = "geolocation_points"
 
+# The last table that a whole load writes.
+AUDIT_VIEW = "mv_etl_audit"
+
 PROCESS_LOG_SCHEMA = ("process_name string, process_type string, start_timestamp timestamp_ntz, "
                       "end_timestamp timestamp_ntz, status string, records_processed bigint, "
                       "records_rejected bigint, error_message string, process_metadata string")
@@ -111,7 +114,7 @@ class StepLog:
         try:
             processed, rejected = fn()
         except Exception as exc:
-            self._add((name, kind, start, _now(), "failed", 0, 0, str(exc)[:2000], None))
+            self._add((name, kind, start, _now(), "failed", 0, 0, str(exc), None))
             raise
         self._add((name, kind, start, _now(), "success", int(processed), int(rejected), None, None))
         return processed, rejected
@@ -235,7 +238,7 @@ def load_star(store: TableStore, log: StepLog | None = None, extra: dict | None
     if "customers" in rdl and geo is not None:
         second["dim_customer"] = put("dim_customer", lambda: star.with_key(
             star.customer_rows(rdl["customers"], geo), "dim_customer"))
-    if "sellers" in rdl and geo is not None:
+    if "sellers" in rdl:
         second["dim_seller"] = put("dim_seller", lambda: star.with_key(star.seller_rows(rdl["sellers"], geo),
                                                                        "dim_seller"))
     run_parallel(second)
@@ -243,21 +246,24 @@ def load_star(store: TableStore, log: StepLog | None = None, extra: dict | None
     dims = wh.dims()
     needed = {"orders", "order_items", "payments", "reviews"}
     if needed <= set(rdl) and len(dims) == 6:
-        put("fact_sales", lambda: star.fact_layout(star.fact_sales(rdl, dims)), [star.FACT_PARTITION])()
+        put("fact_sales", lambda: star.fact_sales(rdl, dims), [star.FACT_PARTITION])()
+        put("fact_sales_items", lambda: star.fact_sales_item_grain(rdl, dims))()
     return counts
 
 
 def refresh_views(store: TableStore) -> None:
-    """Recompute the stored summary views in full."""
-    wh = Warehouse(store)
-    tasks = {}
-    if store.has("fact_sales"):
-        fact = wh.dw("fact_sales")
-        tasks["geo"] = lambda: store.write("mv_geographic_sales", star.mv_geographic_sales(fact))
-        tasks["cat"] = lambda: store.write("mv_category_performance", star.mv_category_performance(fact))
+    """Recompute the stored summary views in full, then the view of the process log with these steps in it."""
+    wh, log = Warehouse(store), StepLog()
+    try:
+        if store.has("fact_sales"):
+            fact = wh.dw("fact_sales")
+            views = {"mv_geographic_sales": star.mv_geographic_sales, "mv_category_performance": star.mv_category_performance}
+            run_parallel({name: (lambda name=name, view=view: log.run(
+                name, "view_refresh", lambda: write_counted(store, name, view(fact), validity=None))) for name, view in views.items()})
+    finally:
+        append_process_log(store, log)
     if store.has("etl_process_log"):
-        tasks["audit"] = lambda: store.write("mv_etl_audit", quality.etl_audit(store.read("etl_process_log")))
-    run_parallel(tasks)
+        store.write(AUDIT_VIEW, quality.etl_audit(store.read("etl_process_log")))
 
 
 def append_process_log(store: TableStore, log: StepLog) -> None:
@@ -280,6 +286,7 @@ def full_load(spark: SparkSession, sources: dict[str, DataFrame], store: TableSt
                                                                            quality_step)})
     finally:
         append_process_log(store, log)
+        store.commit()  # a failed load leaves its records, too
     refresh_views(store)
     store.commit()
     rows = [("rdl", t, *rdl_counts[t]) for t in RDL_TABLES if t in rdl_counts]
@@ -315,8 +322,8 @@ def warehouse_for(spark: SparkSession, source_dir: str, fmt: str = "parquet",
     if wh is not None:
         return wh
     store = TableStore.open(spark, root)
-    if store is None:
-        store = TableStore(spark, root)
+    if store is None or not store.has(AUDIT_VIEW):
+        store = store or TableStore(spark, root)
         full_load(spark, ingest.read_sources(spark, source_dir, fmt), store, load_ts, check_ts=DEFAULT_CHECK_TS)
     wh = Warehouse(store, load_ts)
     _BUILT[root] = wh

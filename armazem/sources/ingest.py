@@ -9,10 +9,9 @@ grows within a split, and block start orders the splits of one file.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from armazem.functions.expressions import is_bad_time_text
 from armazem.sources import schemas
@@ -56,21 +55,19 @@ def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
     return df
 
 
-def source_exists(folder: str, name: str, fmt: str = "parquet") -> bool:
-    path = source_path(folder, name, fmt)
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))
-
-
 def read_sources(spark: SparkSession, folder: str, fmt: str = "parquet",
                  names: list[str] | None = None, skip_missing: bool = True) -> dict[str, DataFrame]:
-    """Read every logical source present under `folder`; absent ones are skipped."""
+    """Read every logical source under `folder`.
+
+    Those whose path Spark does not find are skipped, whatever file system it is on; any other error is raised.
+    """
     out: dict[str, DataFrame] = {}
     for name in names or schemas.SOURCE_NAMES:
-        if skip_missing and not source_exists(folder, name, fmt):
-            continue
-        out[name] = read_source(spark, folder, name, fmt)
+        try:
+            out[name] = read_source(spark, folder, name, fmt)
+        except AnalysisException as exc:
+            if not skip_missing or exc.getCondition() != "PATH_NOT_FOUND":
+                raise
     return out
 
 

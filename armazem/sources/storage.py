@@ -9,11 +9,13 @@ the same store.
 
 from __future__ import annotations
 
+import json
 import time
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 _seq = count()
@@ -51,6 +53,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.paths: dict[str, str] = {}
+        # A partitioned table without rows has no file that tells its columns.
+        self.schemas: dict[str, StructType] = {}
 
     # -- writes ---------------------------------------------------------
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -60,7 +64,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.paths[name] = path
+        self.paths[name], self.schemas[name] = path, df.schema
         return path
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -80,15 +84,16 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         if name not in self.paths:
             raise KeyError(f"table {name!r} is not in the store at {self.root}")
-        return self.spark.read.parquet(self.paths[name])
+        reader = self.spark.read
+        return (reader.schema(self.schemas[name]) if name in self.schemas else reader).parquet(self.paths[name])
 
     def names(self) -> list[str]:
         return list(self.paths)
 
     # -- manifest -------------------------------------------------------
     def commit(self) -> None:
-        rows = [(n, p) for n, p in sorted(self.paths.items())]
-        df = self.spark.createDataFrame(rows, "table_name string, path string").withColumn("token", F.lit(_token()))
+        rows = [(n, p, self.read(n).schema.json()) for n, p in sorted(self.paths.items())]
+        df = self.spark.createDataFrame(rows, "table_name string, path string, columns string").withColumn("token", F.lit(_token()))
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
 
     @classmethod
@@ -102,5 +107,6 @@ class TableStore:
         latest = m.agg(F.max("token")).first()[0]
         if latest is None:
             return None
-        store.paths = {r.table_name: r.path for r in m.filter(F.col("token") == latest).collect()}
+        for r in m.filter(F.col("token") == latest).collect():
+            store.paths[r.table_name], store.schemas[r.table_name] = r.path, StructType.fromJson(json.loads(r.columns))
         return store

@@ -61,12 +61,18 @@ def test_basket_and_growth(wh):
     assert growth[1].growth_pct == Decimal("-75.00")
 
 
-def test_rank_ties_share_a_rank(spark):
-    from pyspark.sql import Window
-    df = spark.createDataFrame([("SP", "a", 100), ("SP", "b", 100), ("SP", "c", 50)], "s string, id string, v int")
-    ranks = [r.r for r in df.withColumn("r", F.rank().over(Window.partitionBy("s").orderBy(F.col("v").desc())))
-             .orderBy("r", "id").collect()]
-    assert ranks == [1, 1, 3]
+def test_tied_sellers_share_a_rank(spark):
+    sources = mini_sources(spark)
+    sellers = [(f"s{k}", 1001, "sao paulo", "SP") for k in range(1, 4)]
+    sources["sellers"] = spark.createDataFrame(sellers, sources["sellers"].schema)
+    # Lines of o3 (75.00 each, one payment) go to s2 and s3, so both sell for less than s1.
+    seller = F.when(F.col("order_id") == "o3", F.concat(F.lit("s"), F.col("order_item_id") + 1)).otherwise("s1")
+    sources["order_items"] = sources["order_items"].withColumn("seller_id", seller)
+    store = _store(spark, "ties")
+    full_load(spark, sources, store)
+    rows = [r.asDict() for r in olap.rank_sellers(Warehouse(store)).collect()]
+    ranks = [next(v for k, v in r.items() if "rank" in k) for r in rows]
+    assert ranks == [1, 2, 2]
 
 
 def test_two_batches_equal_one_full_load(spark, wh):
