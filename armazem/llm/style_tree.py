@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from armazem.llm.frames import stored
+
 #: Elements whose content is never text of the page.
 _SILENT = "script|style|noscript|template|iframe|svg|math|canvas|object|select|textarea|title|audio|video"
 _TOKEN = re.compile(
@@ -205,8 +207,9 @@ def extract_main_text(pages: DataFrame, importance: float = 0.2, least_pages: in
     markup always stay; menus, headers, footers, forms, adverts, notices and comments that say so in their tag, class, id
     or role always go. Null html gives an empty text; pages without a host are judged together.
     """
-    low = (style_tree(pages).where((F.col("pages") >= least_pages) & (F.greatest("presentation", "content") < importance))
-           .groupBy("host").agg(F.collect_set("node").alias("low")))
+    # Stored, so that its size is known: if it is small, the pages are not shuffled to their hosts.
+    low = stored(style_tree(pages).where((F.col("pages") >= least_pages) & (F.greatest("presentation", "content") < importance))
+                 .groupBy("host").agg(F.collect_set("node").alias("low")), "unimportant")
 
     def extract(batches):
         for batch in batches:
