@@ -243,7 +243,12 @@ def ngram_jaccard_join(docs: DataFrame, threshold: float = 0.8, tolerance: float
 def one_of_each_group(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """docs without near duplicates: of each group the document with the smallest doc_id stays.
 
-    Documents without words all stay; of rows that share a doc_id and a text, one stays; rows without a doc_id stay.
+    Documents without words all stay, as do rows without a doc_id. Of rows that share a doc_id and a text, one stays.
     """
-    dropped = ngram_jaccard_join(docs, threshold).where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    found = stored(ngram_jaccard_join(docs, threshold).select("doc_id", "class_id"), "classes")
+    kept = docs.join(found.where("class_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))

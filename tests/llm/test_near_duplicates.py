@@ -56,6 +56,13 @@ def test_join_of_empty_table_and_null_ids(spark):
     assert got == [(0, 0, 0), (0, 3, 1), (3, 3, 1)]
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "a b c d e f", "y"), (3, None, "z"), (3, None, "z"), (None, "a b c d e f", "x")]
+    got = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, count string"))
+    assert got.columns == ["doc_id", "text", "count"]
+    assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 1, 3]
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     fewest = fewest_matches(0.8, 1e-6)
     assert all(n <= 0.8 * 16 * (k + 1) for k, n in enumerate(fewest))
