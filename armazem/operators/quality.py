@@ -8,12 +8,14 @@ aggregate with `inline`, never recomputed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armazem.functions import constants as C
 from armazem.functions import expressions as X
+from armazem.sources.schemas import SOURCES
 
 LOG_COLUMNS = ["table_name", "check_type", "total_records", "valid_records", "invalid_records", "quality_score",
                "error_details", "check_timestamp"]
@@ -198,3 +200,24 @@ def etl_audit(process_log: DataFrame) -> DataFrame:
                                "error_message", "start_timestamp", "end_timestamp",
                                (micros / F.lit(1e6)).alias("duration_seconds"))
             .orderBy(F.col("start_timestamp").desc()))
+
+
+def column_completeness(tables: dict[str, DataFrame], columns: dict[str, list[str]] | None = None) -> DataFrame:
+    """How many rows of reconciled tables have a value (blank text counts) in the named columns, in percent.
+
+    By default all tables are checked, each in every column of its source. One aggregate for each table.
+    """
+    parts = []
+    for table, names in (columns or {t: SOURCES[t][1].names for t in tables}).items():
+        if table not in tables:
+            raise ValueError(f"there is no reconciled table {table!r}")
+        if absent := [c for c in names if c not in tables[table].columns]:
+            raise ValueError(f"{table} has no column {', '.join(map(repr, absent))}")
+        counts = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.count("*").alias("total_records"),
+                           F.count(F.col(c)).alias("complete_records")) for c in dict.fromkeys(names)]
+        if counts:
+            parts.append(tables[table].agg(F.array(*counts).alias("_c")).select(F.inline("_c")))
+    if not parts:
+        raise ValueError("no column is named")
+    return reduce(DataFrame.unionByName, parts).withColumn(
+        "completeness", F.try_divide(F.col("complete_records").cast("double"), F.col("total_records")) * 100)

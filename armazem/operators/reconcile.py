@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armazem.functions import constants as C
@@ -213,6 +213,22 @@ def reconcile_order_items(items: DataFrame, load_ts: dt.datetime,
     return stamp(out, load_ts, source_system).select(*ITEM_COLUMNS)
 
 
+def with_profit_estimate(items: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
+    """Lines with their profit estimate: the price less what the product cost its seller at the time of purchase.
+
+    Freight is passed on and no part of it. The line's shipping limit stands in for an unknown purchase time. Without a
+    cost that was valid then, the estimate is NULL.
+    """
+    dated = costs.dropDuplicates(["product_id", "valid_from"]).select(
+        F.col("product_id").alias("_product"), "unit_cost", "valid_from",
+        F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from")).alias("_until"))
+    bought = orders.select("order_id", F.col("order_purchase_timestamp").alias("_bought"))
+    sold = items.join(bought, "order_id", "left").withColumn("_at", F.coalesce("_bought", "shipping_limit_date"))
+    held = F.expr("product_id = _product and _at >= valid_from and (_until is null or _at < _until)")
+    return (sold.join(dated, held, "left")
+            .withColumn("rdl_item_profit_estimate", (F.col("price") - F.col("unit_cost")).try_cast("decimal(10,2)")).select(*ITEM_COLUMNS))
+
+
 # --------------------------------------------------------------- payments
 PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value",
                    "rdl_total_order_value", "rdl_payment_method_count", "rdl_is_multi_payment", "rdl_is_valid",

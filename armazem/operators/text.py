@@ -1,4 +1,4 @@
-"""Review-text features: a learned sentiment score and topic categories.
+"""Review-text features (a learned sentiment score and learned topics) and category levels.
 
 The sentiment model is a Spark ML pipeline (tokens and word pairs, hashed
 term frequencies, IDF, logistic regression) trained on reviews whose score
@@ -62,35 +62,37 @@ def score_sentiment(model, reviews: DataFrame) -> DataFrame:
     return scored.select("review_id", vector_to_array("probability")[1].alias("sentiment_score"))
 
 
-# Topic keywords (Portuguese stems) in priority order; the first match names the topic.
-TOPIC_KEYWORDS = [
-    ("delivery", ["atras", "demor", "prazo", "entreg", "chegou", "chegar", "aguard", "correio", "rastre"]),
-    ("product_defect", ["quebrad", "defeit", "faltou", "falta", "danific", "diferente", "errad"]),
-    ("price", ["preço", "preco", "caro", "barat", "custo"]),
-    ("seller_service", ["vendedor", "atendiment", "resposta", "devolv", "troca", "reembols"]),
-    ("product_quality", ["qualidade", "produto", "material", "embalad"]),
-    ("praise", ["bom", "ótimo", "otimo", "excelente", "perfeito", "recomendo", "adorei", "superou"]),
-]
-
-
-def review_topic(message: Column) -> Column:
-    """Topic of a review message: the first keyword group found, 'no_comment' or 'other'."""
-    text = normalized_text(message)
-    expr = F.when(message.isNull() | (F.trim(message) == ""), F.lit("no_comment"))
-    for topic, stems in TOPIC_KEYWORDS:
-        cond = None
-        for s in stems:
-            c = F.instr(text, s) > 0
-            cond = c if cond is None else (cond | c)
-        expr = expr.when(cond, F.lit(topic))
-    return expr.otherwise(F.lit("other"))
-
-
-def category_hierarchy(products: DataFrame) -> DataFrame:
-    """Two category levels: the leading word of the source category name (the group, e.g.
-    `moda` for `moda_bolsas`) and the English category itself."""
-    src = F.lower(F.trim(F.col("product_category_name")))
-    return products.select(
-        "product_id",
-        F.when(src.isNotNull(), F.split(src, "_", 2)[0]).alias("rdl_category_hierarchy_1"),
-        F.col("rdl_category_english").alias("rdl_category_hierarchy_2"))
+def train_topics(reviews: DataFrame, topics: DataFrame, model_path: str) -> tuple[PipelineModel, list[str]]:
+    """A model of review topics from the topics that readers gave to some reviews, and the topics it knows.
+
+    Saved and loaded back for the same reason as the sentiment model.
+    """
+    names = [r.topic for r in topics.select("topic").distinct().orderBy("topic").collect()]
+    number = F.array_position(F.array(*map(F.lit, names)), F.col("topic")) - 1
+    labelled = with_messages(reviews).join(topics, "review_id").withColumn("label", number.cast("double"))
+    sentiment_pipeline(1 << 13).fit(labelled).write().save(model_path)
+    return PipelineModel.load(model_path), names
+
+
+def review_topics(model: PipelineModel, names: list[str], reviews: DataFrame) -> DataFrame:
+    """review_id and rdl_review_category of every review with a message."""
+    topic = F.element_at(F.array(*map(F.lit, names)), F.col("prediction").cast("int") + 1)
+    return model.transform(with_messages(reviews)).select("review_id", topic.alias("rdl_review_category"))
+
+
+def category_hierarchy(products: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The two category levels of each product by a taxonomy of category names.
+
+    Names are compared in lower case without spaces around them; of names that are then equal, the one written exactly
+    so counts. The second level is the first where the taxonomy has none. Categories that it lacks have the English name
+    on both levels; products without a category have NULL.
+    """
+    def name():
+        return F.lower(F.trim("product_category_name"))
+
+    exact = F.struct(F.col("product_category_name") != name(), "product_category_name")
+    levels = taxonomy.groupBy(name().alias("_name")).agg(F.min_by(F.struct("main_category", "subcategory"), exact).alias("_level"))
+    own = F.col("rdl_category_english")
+    return products.select("product_id", "rdl_category_english", name().alias("_name")).join(levels, "_name", "left").select(
+        "product_id", F.coalesce("_level.main_category", own).alias("rdl_category_hierarchy_1"),
+        F.coalesce("_level.subcategory", "_level.main_category", own).alias("rdl_category_hierarchy_2"))

@@ -8,7 +8,7 @@ partitions are combined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armazem.functions import expressions as X
@@ -134,6 +134,68 @@ def order_lifecycle_durations(orders: DataFrame) -> DataFrame:
                  (span("order_delivered_customer_date") / 86400).alias("avg_delivery_days")))
 
 
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """What was paid for each order against what its lines and their freight cost.
+
+    An order found in any of the three tables has a row. The tables are stacked and summed once, so there is a
+    single shuffle, of partial sums.
+    """
+    nothing = F.lit(None).cast("decimal(11,2)")
+    cost = (F.col("price") + F.coalesce("freight_value", F.lit(0))).cast("decimal(11,2)")
+    rows = (orders.select("order_id", F.lit(True).alias("known"), nothing.alias("cost"), nothing.alias("paid"))
+            .unionAll(items.select("order_id", F.lit(False), cost, nothing))
+            .unionAll(payments.select("order_id", F.lit(False), nothing, F.col("payment_value").cast("decimal(11,2)"))))
+    items_value, paid_value = (F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)") for c in ("cost", "paid"))
+    difference = F.col("difference")
+    return (rows.groupBy("order_id").agg(F.max("known").alias("in_orders"), items_value.alias("items_value"),
+                                         paid_value.alias("paid_value"), F.count("cost").alias("_lines"), F.count("paid").alias("_payments"))
+            .withColumn("difference", (F.col("paid_value") - F.col("items_value")).cast("decimal(20,2)"))
+            .select("order_id", "in_orders", "items_value", "paid_value", "difference",
+                    F.when(F.col("_lines") == 0, "no items").when(F.col("_payments") == 0, "unpaid")
+                    .when(difference == 0, "balanced").when(difference > 0, "overpaid").otherwise("underpaid").alias("status")))
+
+
+def person_address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The periods in which each person bought from one zip prefix, in order; a return to an earlier one is a new period.
+
+    All steps work on one partitioning by person, whose orders are sorted but never held together.
+    """
+    bought = (orders.filter(F.col("rdl_is_valid") & F.col("order_purchase_timestamp").isNotNull())
+              .select("order_id", "customer_id", "order_purchase_timestamp")
+              .join(customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"),
+                    "customer_id"))
+    in_order = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    stayed = F.lag(F.struct("customer_zip_code_prefix")).over(in_order).eqNullSafe(F.struct("customer_zip_code_prefix"))
+    periods = (bought.withColumn("_moved", F.when(stayed, 0).otherwise(1))
+               .withColumn("period", F.sum("_moved").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+               .groupBy("customer_unique_id", "period")
+               .agg(F.min(F.struct("order_purchase_timestamp", "order_id", "customer_zip_code_prefix", "customer_city",
+                                   "customer_state")).alias("_first"), F.count("*").alias("orders")))
+    until = F.lead("_first.order_purchase_timestamp").over(Window.partitionBy("customer_unique_id").orderBy("period"))
+    return (periods.withColumn("valid_to", until)
+            .select("customer_unique_id", "period", "_first.customer_zip_code_prefix", "_first.customer_city", "_first.customer_state",
+                    F.col("_first.order_purchase_timestamp").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current"), "orders"))
+
+
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than by chance (lift).
+
+    Pairs are formed within orders only and counted before they are shuffled.
+    """
+    baskets = items.select("order_id", "product_id").distinct()
+    baskets_in_all = baskets.select("order_id").distinct().count()
+    held = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
+    a, b = (baskets.select("order_id", F.col("product_id").alias(c)) for c in ("product_a", "product_b"))
+    pairs = (a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(F.count("*").alias("orders_together")))
+    return (pairs.join(held.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+            .join(held.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together") * F.lit(float(baskets_in_all))
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
 # ------------------------------------------------------------- approximate
 def approx_people_by_state(orders: DataFrame, customers: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ distinct people per state: one small sketch per group, merged map-side."""

@@ -5,7 +5,8 @@ layer (only keys not yet present), then its pending rows (status 'new') go
 to the star: dimension rows only for natural keys not yet present, numbered
 after the current maximum key, and fact rows not yet in the fact of every order
 that the pending rows touch, be it by a line, a payment or a review that came
-late or by a customer, product or seller that was missing. Finally those
+late or by a customer, product or seller that was missing; sales that no longer
+hold give way. Finally those
 reconciled rows are marked processed. Every append anti-joins on natural keys
 first, so a restart after a stop between append and marking, or a batch run
 twice, appends nothing twice.
@@ -24,6 +25,7 @@ from armazem.operators import incremental as I, reconcile as R, star
 from armazem.operators.keys import max_key
 from armazem.plans.warehouse import (POINTS, RDL_TABLES, StepLog, TableStore, Warehouse, append_process_log,
                                      load_reconciled, rdl_name, refresh_views, run_parallel, write_counted)
+from armazem.sources.schemas import SOURCES
 
 # Natural keys of the reconciled tables.
 RDL_KEYS = {
@@ -33,13 +35,32 @@ RDL_KEYS = {
     "geolocation": ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"],
 }
 STATUS_TABLES = [t for t in RDL_TABLES if t != "geolocation"]
+CATEGORY_NAMES = "category_names"
 STAR_TABLES = ["dim_geography", "dim_customer", "dim_product", "dim_seller", "dim_time", "dim_payment",
                "fact_sales"]
 
 
-def _insert_writer(store: TableStore):
+def replace_changed(store: TableStore, table: str, rows: DataFrame) -> tuple[int, int]:
+    """Put the new and changed rows of a reconciled table in place of those with their keys, as pending.
+
+    A row has changed if any column of its source has. Returns how many there are, and how many are invalid.
+    """
+    name, keys, given = rdl_name(table), RDL_KEYS[table], F.struct(*SOURCES[table][1].names)
+    known = store.read(name)
+    was = known.select(*keys, given.alias("_was"))
+    changed = rows.join(was, keys, "left").where(~given.eqNullSafe(F.col("_was"))).select(*known.columns)
+    counts = write_counted(store, f"{name}_changed", changed)
+    if counts[0]:
+        changed = store.read(f"{name}_changed")
+        store.write(name, known.join(changed.select(*keys), keys, "left_anti").select(*known.columns).unionByName(changed))
+    return counts
+
+
+def _insert_writer(store: TableStore, update: tuple[str, ...] = ()):
     def write(name: str, df: DataFrame, validity: str | None):
         table = name.removeprefix("rdl_")
+        if table in update and store.has(name):
+            return replace_changed(store, table, df)
         existing = store.read(name) if store.has(name) else None
         fresh = I.new_rows(df, existing, RDL_KEYS[table])
         obs = Observation(f"insert_{name}_{id(fresh)}")
@@ -51,12 +72,19 @@ def _insert_writer(store: TableStore):
 
 
 def reconcile_batch(store: TableStore, sources: dict[str, DataFrame], load_ts: dt.datetime,
-                    source_system: str = C.DEFAULT_SOURCE_SYSTEM, log: StepLog | None = None):
+                    source_system: str = C.DEFAULT_SOURCE_SYSTEM, log: StepLog | None = None, update: tuple[str, ...] = ()):
     """Insert a batch's reconciled rows whose keys are new; existing rows keep their status.
 
-    Totals of orders and sellers then cover the rows of all batches.
+    In the tables named by `update`, rows that have changed replace the existing ones. Totals of orders and sellers
+    then cover the rows of all batches, and category names of earlier batches hold for later products.
     """
-    counts = load_reconciled(store, sources, load_ts, source_system, log, write=_insert_writer(store))
+    if "translation" in sources:
+        known = store.read(CATEGORY_NAMES) if store.has(CATEGORY_NAMES) else None
+        key = ["product_category_name"]
+        store.append(CATEGORY_NAMES, I.new_rows(sources["translation"].dropDuplicates(key), known, key))
+    if store.has(CATEGORY_NAMES):
+        sources = sources | {"translation": store.read(CATEGORY_NAMES)}
+    counts = load_reconciled(store, sources, load_ts, source_system, log, write=_insert_writer(store, update))
     tables = Warehouse(store).rdl_tables()
     refresh = {}
     if "payments" in tables:
@@ -81,8 +109,8 @@ def touched_orders(rdl: dict[str, DataFrame]) -> DataFrame:
 def load_touched_sales(store: TableStore, rdl: dict[str, DataFrame], dims: dict[str, DataFrame]) -> int:
     """Add the missing sales of touched orders to the fact and return their number.
 
-    Only the months of these orders are compared. A sale stored without a review gives way once its order has one;
-    then the fact is written anew, else rows are appended.
+    Only the months of these orders are compared. Stored sales of theirs that no longer hold give way, such as one
+    without a review once its order has one; then the fact is written anew, else rows are appended.
     """
     store.write("touched_orders", touched_orders(rdl))
     touched = store.read("touched_orders")
@@ -90,19 +118,22 @@ def load_touched_sales(store: TableStore, rdl: dict[str, DataFrame], dims: dict[
     rows = star.fact_rows(own, dims).select(*star.FACT_COLUMNS[1:])
     if not store.has("fact_sales"):
         return write_counted(store, "fact_sales", star.fact_layout(rows), None, [star.FACT_PARTITION])[0]
-    fact = store.read("fact_sales")
+    store.write("touched_sales", rows)
+    rows, fact = store.read("touched_sales"), store.read("fact_sales")
     day = F.to_date("order_purchase_timestamp")
     months = [r[0] for r in own["orders"].select((F.year(day) * 100 + F.month(day)).alias("month")).distinct().collect() if r[0]]
     near = fact.filter(F.col(star.FACT_PARTITION).isin(months))
     fresh = star.fact_layout(I.new_rows(rows, near, star.NATURAL_KEYS["fact_sales"]), max_key(fact, "sales_key"))
-    reviewed = own["reviews"].select("order_id").distinct()
-    if near.filter("review_id is null").join(reviewed, "order_id", "left_semi").isEmpty():
+    store.write("stale_sales", I.new_rows(near.join(touched, "order_id", "left_semi"), rows, star.NATURAL_KEYS["fact_sales"])
+                .select("sales_key"))
+    stale = store.read("stale_sales")
+    if stale.isEmpty():
         obs = Observation(f"fact_{id(fresh)}")
         store.append("fact_sales", fresh.observe(obs, F.count(F.lit(1)).alias("rows")), [star.FACT_PARTITION])
         return int(obs.get.get("rows", 0))
     store.write("fact_fresh", fresh)
     fresh = store.read("fact_fresh")
-    old = fact.join(reviewed, (fact["order_id"] == reviewed["order_id"]) & fact["review_id"].isNull(), "left_anti")
+    old = fact.join(stale, "sales_key", "left_anti").select(*fact.columns)
     store.write("fact_sales", old.unionByName(fresh).repartitionByRange("purchase_date", "order_id")
                 .sortWithinPartitions("purchase_date"), [star.FACT_PARTITION])
     return fresh.count()
@@ -155,18 +186,23 @@ def load_pending_to_star(store: TableStore, log: StepLog | None = None) -> dict[
     return {t: store.read(t).count() for t in STAR_TABLES if store.has(t)}
 
 
+def load_batch(store: TableStore, sources: dict[str, DataFrame], load_ts: dt.datetime,
+               source_system: str = C.DEFAULT_SOURCE_SYSTEM, update: tuple[str, ...] = ()) -> dict[str, int]:
+    """Bring one batch into the reconciled layer and the star; returns the size of each star table."""
+    log = StepLog()
+    try:
+        reconcile_batch(store, sources, load_ts, source_system, log, update)
+        sizes = load_pending_to_star(store, log)
+    finally:
+        append_process_log(store, log)
+    store.commit()
+    return sizes
+
+
 def incremental_load(spark: SparkSession, batches: list[tuple[dict[str, DataFrame], dt.datetime]],
                      store: TableStore, source_system: str = C.DEFAULT_SOURCE_SYSTEM) -> DataFrame:
     """Load batches in order; report star row counts after each batch."""
-    after: list[dict[str, int]] = []
-    for sources, load_ts in batches:
-        log = StepLog()
-        try:
-            reconcile_batch(store, sources, load_ts, source_system, log)
-            after.append(load_pending_to_star(store, log))
-        finally:
-            append_process_log(store, log)
-        store.commit()
+    after = [load_batch(store, sources, load_ts, source_system) for sources, load_ts in batches]
     refresh_views(store)
     store.commit()
     rows = [(t, *[a.get(t, 0) for a in after]) for t in STAR_TABLES]

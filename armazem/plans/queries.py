@@ -136,6 +136,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(warehouse_for(spark, folder).rdl_tables(), AS_OF)
 
 
+def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete every source column of the reconciled tables is."""
+    return quality.column_completeness(warehouse_for(spark, folder).rdl_tables())
+
+
 def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_summary(warehouse_for(spark, folder).rdl_tables())
 
@@ -289,6 +294,11 @@ approx_people_by_state = _analytics(lambda wh: _a().approx_people_by_state(wh.rd
 approx_delivery_quantiles = _analytics(lambda wh: _a().approx_delivery_quantiles(wh.rdl("orders")))
 
 
+payment_reconciliation = _analytics(lambda wh: _a().payment_reconciliation(wh.rdl("orders"), wh.rdl("order_items"), wh.rdl("payments")))
+person_address_history = _analytics(lambda wh: _a().person_address_history(wh.rdl("orders"), wh.rdl("customers")))
+products_bought_together = _analytics(lambda wh: _a().products_bought_together(wh.rdl("order_items")))
+
+
 def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
     from armazem.plans import analytics as A
     return A.heavy_sellers(ingest.read_source(spark, folder, "order_items"))
@@ -318,12 +328,15 @@ def review_sentiment_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_topic_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign each review a topic and write it into a new version of the reconciled reviews table."""
+    """Learn review topics from the reviews that readers sorted, and write every review's topic into a new version of
+    the reconciled reviews; a review without a message has none."""
     from armazem.operators import text as T
     reviews = warehouse_for(spark, folder).rdl("reviews")
     store = TableStore(spark, warehouse_root(spark, folder, f"topics-{dt.datetime.now():%H%M%S%f}"))
-    store.write("rdl_reviews", reviews.withColumn("rdl_review_category",
-                                                 T.review_topic(F.col("review_comment_message"))))
+    model, names = T.train_topics(reviews, ingest.read_source(spark, folder, "topics"), f"{store.root}/model")
+    store.write("review_topics", T.review_topics(model, names, reviews))
+    filled = reviews.drop("rdl_review_category").join(store.read("review_topics"), "review_id", "left")
+    store.write("rdl_reviews", filled.select(*R.REVIEW_COLUMNS))
     return store.read("rdl_reviews").select("review_id", "rdl_review_category")
 
 
@@ -332,6 +345,22 @@ def category_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     from armazem.operators import text as T
     products = warehouse_for(spark, folder).rdl("products")
     store = TableStore(spark, warehouse_root(spark, folder, f"levels-{dt.datetime.now():%H%M%S%f}"))
-    levels = T.category_hierarchy(products)
+    levels = T.category_hierarchy(products, ingest.read_source(spark, folder, "taxonomy"))
     store.write("rdl_products", products.join(levels, "product_id", "left"))
     return store.read("rdl_products").select("product_id", "rdl_category_hierarchy_1", "rdl_category_hierarchy_2")
+
+
+def item_profit_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill each line's profit estimate and write it into a new version of the reconciled lines."""
+    wh = warehouse_for(spark, folder)
+    store = TableStore(spark, warehouse_root(spark, folder, f"profit-{dt.datetime.now():%H%M%S%f}"))
+    store.write("rdl_order_items", R.with_profit_estimate(wh.rdl("order_items"), wh.rdl("orders"), ingest.read_source(spark, folder, "costs")))
+    return store.read("rdl_order_items").select("order_id", "order_item_id", "rdl_item_profit_estimate")
+
+
+def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk of a late delivery of every order, learnt from past ones (held-out ids unseen)."""
+    from armazem.operators import lateness
+    wh = warehouse_for(spark, folder)
+    features = lateness.purchase_features(wh.rdl("orders"), wh.rdl("order_items"), wh.rdl("customers"), wh.rdl("sellers"))
+    return lateness.late_delivery_risk(features, _held_out(F.col("order_id")))

@@ -20,7 +20,7 @@ SOURCE_ORDER = "_source_order"
 
 
 def source_path(folder: str, name: str, fmt: str = "parquet") -> str:
-    table, _ = schemas.SOURCES[name]
+    table, _ = (schemas.SOURCES | schemas.FURTHER_SOURCES)[name]
     return f"{folder.rstrip('/')}/{table}.{'parquet' if fmt == 'parquet' else 'csv'}"
 
 
@@ -37,7 +37,7 @@ def _order_column(fmt: str) -> Column:
 def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
                 with_order: bool | None = None) -> DataFrame:
     """Read one logical source with its declared schema."""
-    _, schema = schemas.SOURCES[name]
+    _, schema = (schemas.SOURCES | schemas.FURTHER_SOURCES)[name]
     path = source_path(folder, name, fmt)
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
@@ -55,6 +55,12 @@ def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
     return df
 
 
+def read_as_found(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One Parquet source with the columns and types that its files have, whatever is declared."""
+    df = spark.read.parquet(source_path(folder, name))
+    return df.withColumn(SOURCE_ORDER, _order_column("parquet")) if name in schemas.ORDERED_SOURCES else df
+
+
 def read_sources(spark: SparkSession, folder: str, fmt: str = "parquet",
                  names: list[str] | None = None, skip_missing: bool = True) -> dict[str, DataFrame]:
     """Read every logical source under `folder`.

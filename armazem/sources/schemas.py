@@ -69,5 +69,12 @@ SOURCES: dict[str, tuple[str, T.StructType]] = {
 }
 SOURCE_NAMES = list(SOURCES)
 
+# Sources that fill estimates and classes after a load; a load does not need them.
+FURTHER_SOURCES: dict[str, tuple[str, T.StructType]] = {
+    "costs": ("product_costs", _schema(("product_id", S), ("valid_from", TS), ("unit_cost", D2))),
+    "taxonomy": ("category_taxonomy", _schema(("product_category_name", S), ("main_category", S), ("subcategory", S))),
+    "topics": ("review_topics", _schema(("review_id", S), ("topic", S))),
+}
+
 # Sources whose rules depend on file order (first row wins).
 ORDERED_SOURCES = {"reviews", "geolocation"}

@@ -10,7 +10,9 @@ the same store.
 from __future__ import annotations
 
 import json
+import tempfile
 import time
+from functools import cache
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +28,21 @@ def _token() -> str:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; required for stored layers."""
+    """The folder named by `spark.checkpoint.dir`, which all executors share.
+
+    A local session without that setting uses one temporary folder of its own; on a cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
-    return root.rstrip("/")
+    return _local_scratch()
+
+
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="run-")
 
 
 def conform_to_schema(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:

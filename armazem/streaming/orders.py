@@ -1,16 +1,17 @@
 """Order stream: exactly-once reconciliation and running counters.
 
 Raw order files are read as they arrive (`readStream` with the declared
-schema). Each stream deduplicates on `order_id` with Spark's state store, so
-an order repeated in a later micro-batch is stored and counted once; there is
-no watermark, because no row may be dropped for lateness. For large streams
+schema). Progress lives in the checkpoint location, so a restart after a stop
+resumes from the last committed micro-batch.
+
+Each micro-batch is merged into the reconciled orders on `order_id`: orders
+that the table holds, from a batch load or an earlier micro-batch, are not
+added again, so a repeated order or a replayed micro-batch changes nothing.
+
+The counters deduplicate on `order_id` with Spark's state store instead. There
+is no watermark, because no row may be dropped for lateness; for large streams
 configure the RocksDB state store provider
 (`spark.sql.streaming.stateStore.providerClass`).
-
-Progress and state live in the checkpoint location, so a restart after a
-stop resumes from the last committed micro-batch. The reconciled table is
-written per micro-batch into a folder named by the batch id with overwrite,
-so a replayed batch rewrites the same rows instead of adding them again.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from armazem.functions import constants as C
-from armazem.operators.reconcile import ORDER_COLUMNS, stamp, validate_orders
+from armazem.operators.incremental import new_rows
+from armazem.operators.reconcile import ORDER_COLUMNS, reconcile_orders, stamp, validate_orders
 from armazem.sources import schemas
 
+DEFAULT_LOAD_TS = dt.datetime(2020, 1, 1)
 RULES = [C.MSG_MISSING.format(field="customer_id"), C.MSG_MISSING.format(field="order_purchase_timestamp"),
          C.MSG_DATE_SEQUENCE]
 
@@ -37,10 +41,10 @@ def order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def reconciled_stream(raw: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
+def reconciled_stream(raw: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Validated orders, one per order_id across the whole stream."""
     stamped = stamp(validate_orders(raw.dropDuplicates(["order_id"])),
-                    load_ts or dt.datetime(2020, 1, 1), C.DEFAULT_SOURCE_SYSTEM)
+                    load_ts, C.DEFAULT_SOURCE_SYSTEM)
     return stamped.select(*ORDER_COLUMNS)
 
 
@@ -51,18 +55,25 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def start_reconcile(raw: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
-                    wait: bool = True) -> StreamingQuery:
-    """Write reconciled orders micro-batch by micro-batch into `table_path`."""
+                    wait: bool = True, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> StreamingQuery:
+    """Merge the stream's orders into the reconciled orders table at `table_path`, which may hold orders already."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-
-    w = reconciled_stream(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+        rows = reconcile_orders(batch, load_ts)
+        try:
+            known = batch.sparkSession.read.schema(rows.schema).parquet(table_path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            known = None
+        new_rows(rows, known, ["order_id"]).write.mode("append").parquet(table_path)
+
+    w = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return _run(w.start(), wait)
 
 
 def read_reconciled(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("batch_id")
+    return spark.read.parquet(table_path)
 
 
 def hourly_counts(raw: DataFrame) -> DataFrame:

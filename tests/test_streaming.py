@@ -35,6 +35,10 @@ def test_reconcile_and_counters_survive_restart(spark):
         spark.createDataFrame(chunk, schemas.ORDERS).coalesce(1).write.parquet(f"{landing}/part{i}")
     files = f"{landing}/part*/*.parquet"
 
+    # The table already holds two orders from a batch load.
+    loaded = reconcile_orders(spark.createDataFrame(rows[1:3], schemas.ORDERS), dt.datetime(2019, 1, 1))
+    loaded.write.parquet(f"{root}/table")
+
     def run():
         S.start_reconcile(S.order_stream(spark, files, 1), f"{root}/table", f"{root}/ck1")
         S.start_snapshot(S.hourly_counts(S.order_stream(spark, files, 1)), f"{root}/hourly", f"{root}/ck2")
@@ -50,6 +54,7 @@ def test_reconcile_and_counters_survive_restart(spark):
             "rdl_approval_delay_hours"]
     got = S.read_reconciled(spark, f"{root}/table")
     assert got.count() == want.count() == 32
+    assert got.filter("rdl_load_timestamp < timestamp_ntz'2020-01-01'").count() == 2
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
     hourly = {r.window_start: (r.orders, r.valid_orders) for r in spark.read.parquet(f"{root}/hourly").collect()}

@@ -112,14 +112,16 @@ def test_rerun_replaces_tables(spark):
     assert log.filter(F.col("end_timestamp") < F.col("start_timestamp")).count() == 0
 
 
-def test_topics_and_category_levels(spark, wh):
+def test_topics_are_learnt(spark):
+    """The messages are made up."""
     from armazem.operators import text as T
-    topics = {r.review_id: r.t for r in wh.rdl("reviews").select(
-        "review_id", T.review_topic(F.col("review_comment_message")).alias("t")).collect()}
-    assert topics == {"r1": "praise", "r2": "no_comment", "r4": "other"}
-    levels = {r.product_id: (r.rdl_category_hierarchy_1, r.rdl_category_hierarchy_2)
-              for r in T.category_hierarchy(wh.rdl("products")).collect()}
-    assert levels == {"p1": ("cat", "a_en"), "p2": ("cat", "b_en")}
+    said = {"delivery": "chegou com atraso", "quality": "material de boa qualidade", "price": "preço muito caro"}
+    rows = [(f"{t}{k}", f"{m} {k}") for t, m in said.items() for k in range(20)] + [("blank", " "), ("none", None)]
+    reviews = spark.createDataFrame(rows, "review_id string, review_comment_message string")
+    topics = spark.createDataFrame([(f"{t}{k}", t) for t in said for k in range(10)], "review_id string, topic string")
+    model, names = T.train_topics(reviews, topics, f"{_store(spark, 'topics').root}/model")
+    got = {r.review_id: r.rdl_review_category for r in T.review_topics(model, names, reviews).collect()}
+    assert got == {f"{t}{k}": t for t in said for k in range(20)}
 
 
 def test_mark_processed_sequence(spark, wh):
