@@ -13,7 +13,6 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,26 +21,23 @@ from armazem.llm.frames import stored
 #: Distinct words whose token ids a worker remembers before it starts afresh.
 WORDS_KEPT = 800_000
 _END = b" "  # no word holds white space
-#: What the tokenizer encodes on its own: contractions, runs of letters, single digits, runs of other characters.
-_UNIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_BORDER = "\n"  # nor a line break
 
 
 class WordTokenizer:
     """Token ids of whole texts, each followed by one end id.
 
-    For byte-pair tokenizers that drop white space and mark the last token of each unit with "</w>": each distinct word
-    is encoded once, many at a time, and texts are put together from the ids of their words.
+    For tokenizers that drop white space: each distinct word is encoded once, many at a time with a special token as the
+    border between them, and texts are put together from the ids of their words.
     """
 
     def __init__(self, path: str, end_id: int = 0):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self.tokenizer.add_special_tokens([AddedToken(_BORDER, normalized=False, special=True)])
+        self.border = self.tokenizer.token_to_id(_BORDER)
         self.end_id = end_id
         self._forget()
 
@@ -53,13 +49,13 @@ class WordTokenizer:
     def _learn(self, new: list[bytes]) -> None:
         for first in range(0, len(new), 1 << 16):
             part = new[first : first + (1 << 16)]
-            units = np.fromiter((len(_UNIT.findall(w.decode())) for w in part), np.int64, len(part))
-            lines = [b" ".join(part[k : k + 256]).decode() for k in range(0, len(part), 256)]
+            lines = [_BORDER.join([*(w.decode() for w in part[k : k + 256]), ""]) for k in range(0, len(part), 256)]
             ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
-            ends = np.r_[0, np.flatnonzero(self.last[ids]) + 1][np.r_[0, np.cumsum(units)]]
+            ends = np.flatnonzero(ids == self.border)
+            starts = np.r_[0, ends[:-1] + 1]
             self.number.update(zip(part, range(len(self.number), len(self.number) + len(part)), strict=True))
-            self.starts.append(self.held + ends[:-1])
-            self.sizes.append(np.diff(ends))
+            self.starts.append(self.held + starts)
+            self.sizes.append(ends - starts)
             self.ids.append(ids)
             self.held += len(ids)
         self.ids, self.starts, self.sizes = ([np.concatenate(x)] for x in (self.ids, self.starts, self.sizes))
@@ -69,7 +65,7 @@ class WordTokenizer:
         cuts = []
         for t in texts:
             if t:
-                words += t.encode("utf-8", "replace").lower().split()
+                words += t.encode("utf-8", "replace").split()
             words.append(_END)
             cuts.append(len(words))
         if len(self.number) > WORDS_KEPT:

@@ -159,6 +159,17 @@ def test_packing_is_whole_and_tight(spark):
     assert packing.packed_sequences(docs.limit(0), path).count() == 0
 
 
+def test_words_get_the_ids_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    from tokenizers import Tokenizer
+
+    # Made up: accents as characters of their own, letters that grow in lower case or fall apart, and special tokens.
+    odd = ["cafe\u0301", "H\u0331a", "\u0130stanbul", "\u095c", "<|endoftext|>", "a<|endoftext|>b", "<|ENDOFTEXT|>", "x\u00a0y", "\u0301"]
+    texts = [f"{w} green river {w}s, don't\nGREEN\x1f {k}" for k, w in enumerate(odd)] + [" ".join(odd)]
+    expected = [[*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 0] for t in texts]
+    assert [ids.tolist() for ids in packing.WordTokenizer(path).encode(texts)] == expected
+
+
 def fewest(items: tuple[int, ...], capacity: int) -> int:
     """Fewest sequences by trying all places of each piece."""
     best = len(items)
