@@ -99,6 +99,18 @@ def test_passages_are_found_and_clean_documents_stay(spark):
     assert without_leaks(docs, items.limit(0)).count() == docs.count()
 
 
+def test_near_copies_of_repeated_items_are_found_in_any_number_of_passes(spark, monkeypatch):
+    item, template = prose(1, 54), prose(2, 20)
+    near = [*item[:27], "changed", *item[28:]]  # 45 of 55 distinct 5-grams in common
+    docs = spark.createDataFrame([(1, " ".join([*prose(3, 30), *near, *prose(4, 30)])), (2, " ".join(prose(5, 90)))], "doc_id long, text string")
+    rows = [(k, " ".join(item)) for k in range(10)] + [(20 + k, " ".join([*template, *prose(30 + k, 10)])) for k in range(5)]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    whole = sorted(benchmark_passages(docs, items).collect())
+    assert [(r.doc_id, r.item_id, r.first_word) for r in whole] == [(1, k, 30) for k in range(10)]
+    monkeypatch.setattr("armazem.llm.decontaminate.ITEMS_AT_ONCE", 4)
+    assert sorted(benchmark_passages(docs, items).collect()) == whole
+
+
 @pytest.mark.parametrize("text,n", [(None, 0), ("", 0), ("a b", 1), ("a b c d e f", 2)])
 def test_shingles(text, n):
     assert len(shingles(hash_words(words(text)))) == n
