@@ -9,6 +9,7 @@ surrogates of a corpus are checked for collisions before any text is changed.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -26,12 +27,14 @@ _TITLES = {
 _GENDER = {t.casefold(): g for g, titles in _TITLES.items() for t in titles.split()}
 _NUMBERS = re.compile(
     r"(?P<email>[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
-    r"|(?P<secret>(?i:\b(?:api|access|secret|private|auth)?[_-]?(?:token|key|secret|password|passwd))\b\W{1,16}(?=[\w/+-]*\d)[\w/+-]{16,})"
+    r"|(?P<secret>(?:(?i:token|secret|password|passwd|(?:(?<![a-z])|api|access|secret|private|auth)key)|(?<=[a-z])Key)\b\W{1,16}(?=[\w/+-]*\d)[\w/+-]{16,})"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
-    r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}([.-])\d{3}\5\d{4}(?![\w-]))"
+    r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}([ .-])\d{3}\5\d{4}(?![\w-]))"
+    r"|(?P<ssn>(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))")
 _NAMES = regex.compile(r"(?<!\w)(" + "|".join(" ".join(_TITLES.values()).split()) + r")(\.? )((?:\p{Lu}[\p{L}'’-]+)(?: \p{Lu}[\p{L}'’-]+){0,2})")
+_POSSESSIVE = re.compile(r"(?<=\w\w)['’]s?\Z")
 _HINT = re.compile(r"[\d@]")
 
 #: Syllables and gendered endings of made-up names in each script: (onsets, vowels, endings).
@@ -95,7 +98,7 @@ class Surrogates:
                 if set(value) <= set(hexadecimal):
                     return self._in_format(value, kind, (hexadecimal,))
             return self._in_format(value, kind, (digits, lower, lower.upper()))
-        if kind == "phone":
+        if kind in ("phone", "ssn"):
             return self._in_format(value, kind, (digits,))
         script = "cyrillic" if regex.search(r"\p{Cyrillic}", value) else "greek" if regex.search(r"\p{Greek}", value) else "latin"
         onsets, vowels, endings = _SCRIPTS[script]
@@ -115,8 +118,10 @@ def _like(new: str, old: str) -> str:
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, normal form) of the personal data in a text, in order.
 
-    Kinds: email, ip, phone, card (13 to 19 digits with a right check digit), secret (a long value that a word such as
-    token or key announces), and given and surname after a form of address, with the gender: given-f, surname-m.
+    Kinds: email, ip, phone, ssn (123-45-6789), card (13 to 19 digits with a right check digit), secret (at least 16
+    characters with a digit that a name ending in token, key, secret or password announces), and given and surname with the
+    gender: given-f, surname-m. Names are known by a form of address; then all their mentions in the text count that begin
+    with a capital. People whom the text never addresses so are not found.
     """
     found = []
     if not text:
@@ -134,17 +139,31 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
                 country = re.match(r"\+\d{1,3}(?=[ .(-])[ .-]?", value)
                 start += country.end() if country else 0
                 value = re.sub(r"\D", "", text[start:end])
-            elif kind == "card":
+            elif kind in ("card", "ssn"):
                 value = re.sub(r"\D", "", value)
-                if not passes_check_digit(value):
+                if kind == "card" and not passes_check_digit(value):
                     continue
             found.append((start, end, kind, value))
+    taken, names = sorted((s, e) for s, e, *_ in found), {}
+
+    def add(start: int, word: str, kind: str) -> None:
+        k = bisect(taken, (start, len(text) + 1))
+        if not (k and taken[k - 1][1] > start or k < len(taken) and taken[k][0] < start + len(word)):
+            found.append((start, start + len(word), kind, word.lower()))
+            taken.insert(k, (start, start + len(word)))
+
     for m in _NAMES.finditer(text):
         at, words, gender = m.start(3), m[3].split(" "), _GENDER[m[1].casefold()]
         for k, word in enumerate(words):
-            if not any(s < at + len(word) and at < e for s, e, *_ in found):
-                found.append((at, at + len(word), f"{'surname' if k == len(words) - 1 else 'given'}-{gender}", word.lower()))
+            name, kind = _POSSESSIVE.sub("", word), f"{'surname' if k == len(words) - 1 else 'given'}-{gender}"
+            add(at, name, kind)
+            names.setdefault(name.lower(), kind)
             at += len(word) + 1
+    if names:
+        mention = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
+        for m in re.finditer(rf"(?<!\w)(?:{mention})(?!\w)", text, re.I):
+            if m[0][0].isupper() and m[0].lower() in names:
+                add(m.start(), m[0], names[m[0].lower()])
     return sorted(found)
 
 
@@ -154,7 +173,7 @@ def replaced(text: str | None, surrogates: Surrogates) -> tuple[str | None, int]
     found = entities(text)
     for start, end, kind, value in found:
         old, new = text[start:end], surrogates.of(kind, value)
-        if kind in ("phone", "card"):
+        if kind in ("phone", "card", "ssn"):
             digits = iter(new)
             new = re.sub(r"\d", lambda _, d=digits: next(d), old)
         elif kind == "email":

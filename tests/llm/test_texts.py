@@ -36,6 +36,21 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     assert S.with_surrogates(docs.limit(0), "secret").count() == 0
 
 
+def test_every_mention_and_all_secrets_and_numbers_are_replaced():
+    text = ("Smith's friend Mr. John Smith called. Smith said JOHN's smith and Mr. Smith's dog, Smith-like, Smithson. "
+            "GITHUB_TOKEN=abcd0123456789abcdef client_secret=bbcd0123456789abcdef db_password: 'cbcd0123456789abcdef' "
+            "AWS_SECRET_ACCESS_KEY=dbcd0123456789abcdef clientKey=ebcd0123456789abcdef, monkey = fbcd0123456789abcdef; "
+            "123-45-6789 or 212 555 0123.")
+    new, n = S.replaced(text, S.Surrogates("k"))
+    name = new.split("'s")[0]
+    assert new.startswith(f"{name}'s friend Mr. ") and f". {name} said " in new and f"Mr. {name}'s dog, {name}-like, Smithson." in new
+    assert "'s smith and" in new and "John" not in new and "JOHN" not in new and "Smith " not in new
+    assert not any(f"{c}bcd0123456789abcdef" in new for c in "bcde") and "abcd0123456789abcdef" not in new
+    assert "monkey = fbcd0123456789abcdef" in new
+    assert "123-45-6789" not in new and "212 555 0123" not in new and n == 14
+    assert [e[2] for e in S.entities(new)] == [e[2] for e in S.entities(text)]
+
+
 def test_cipher_is_one_to_one():
     s = S.Surrogates("k")
     assert len({tuple(s.permuted([a, b, c], [10, 26, 3], "x")) for a in range(10) for b in range(26) for c in range(3)}) == 780
