@@ -171,26 +171,29 @@ def host(url: str | Column) -> Column:
 def style_tree(pages: DataFrame) -> DataFrame:
     """The merged trees of all hosts of pages (url, html).
 
-    Returns host, node (a hash of the chain of tags and classes), label (its last link), pages (elements merged into the
-    node), presentation and content: the entropy of what is found there, from 0 (always the same) to 1 (never the same).
+    Copies of a page on a host count as one page. Returns host, node (a hash of the chain of tags and classes), label (its
+    last link), pages (elements merged into the node), presentation and content: the entropy of what is found there, from 0 (always the same) to 1 (never the same).
     Tasks add up equal features before they are shuffled; no host's pages come together anywhere.
     """
 
     def count(batches):
         for batch in batches:
             found: Counter = Counter()
-            for h, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+            for h, html, copies in zip(*(batch[c].to_pylist() for c in ("host", "html", "copies")), strict=True):
                 for node, label, style, content in features(parse(html)):
-                    found[h, node, label, 0, style] += 1
-                    found[h, node, label, 1, content] += 1
+                    found[h, node, label, 0, style] += 1 / copies
+                    found[h, node, label, 1, content] += 1 / copies
             if found:
                 h, node, label, kind, value = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(h), _signed(node), pa.array(label), pa.array(kind, pa.int32()), _signed(value),
-                                                  pa.array(found.values(), pa.int64())], ["host", "node", "label", "kind", "value", "n"])
-
-    rows = pages.select(host("url").alias("host"), "html").mapInArrow(
-        count, "host string, node long, label string, kind int, value long, n long")
-    sums = rows.groupBy("host", "node", "label", "kind", "value").agg(F.sum("n").alias("n"))
+                                                  pa.array(found.values(), pa.float64())], ["host", "node", "label", "kind", "value", "n"])
+
+    hosted = pages.select(host("url").alias("host"), "html", F.md5("html").alias("digest"))
+    # Stored, so that its size is known: if it is small, the pages are not shuffled. Each copy counts as its share of a page.
+    copied = stored(hosted.where("digest is not null").groupBy("host", "digest").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    rows = (hosted.join(copied, ["host", "digest"], "left").select("host", "html", F.coalesce("copies", F.lit(1)).alias("copies"))
+            .mapInArrow(count, "host string, node long, label string, kind int, value long, n double"))
+    sums = rows.groupBy("host", "node", "label", "kind", "value").agg(F.round(F.sum("n")).cast("long").alias("n"))
     total = F.sum("n")
     entropy = F.when(total > 1, (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)).otherwise(1.0)
     kinds = sums.groupBy("host", "node", "label", "kind").agg(total.alias("pages"), entropy.alias("importance"))
@@ -203,7 +206,7 @@ def extract_main_text(pages: DataFrame, importance: float = 0.2, least_pages: in
     """The main text of every row of pages (page_id, url, html; other columns are ignored).
 
     Returns page_id, url, text and n_chars. A branch is removed if its content and presentation are less important than
-    `importance` on a host where it was seen at least `least_pages` times. `article` and `main` elements and their plain
+    `importance` on a host where it was seen at least `least_pages` times, copies of a page counted once. `article` and `main` elements and their plain
     markup always stay; menus, headers, footers, forms, adverts, notices and comments that say so in their tag, class, id
     or role always go. Null html gives an empty text; pages without a host are judged together.
     """

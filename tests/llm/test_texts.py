@@ -72,6 +72,18 @@ def test_main_text_drops_branches_that_never_vary(spark):
     assert [got[k].text for k in (21, 22, 23)] == ["", "", "open a b"] and got[3].n_chars == len(got[3].text)
 
 
+def test_copies_of_a_page_do_not_make_its_text_unimportant(spark):
+    page = "<div class='intro'>Same on all pages</div><div class='story'><p>%s</p></div>"
+    rows = [(k, "http://a.example.com/", page % "copied story") for k in range(12)]
+    rows += [(100 + k, "http://b.example.com/", page % "copied story") for k in range(300)]
+    rows += [(500 + k, "http://b.example.com/", page % f"story {k}") for k in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
+    got = {r.page_id: r.text for r in style_tree.extract_main_text(pages).collect()}
+    assert {got[k] for k in range(12)} == {"Same on all pages copied story"}
+    assert {got[100 + k] for k in range(300)} == {"copied story"} and all(got[500 + k] == f"story {k}" for k in range(9))
+    assert style_tree.style_tree(pages).where("host = 'b.example.com' and pages != 10").isEmpty()
+
+
 def spoken(rng, syllables, n):
     return " ".join("".join(rng.choice(syllables) for _ in range(3)) for _ in range(n))
 
