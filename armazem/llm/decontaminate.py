@@ -124,7 +124,7 @@ class ItemIndex:
         w = plain_words(text)
         best: dict[int, tuple[float, int]] = {}
         for k, known in self.grams.items():
-            if len(w) < k:
+            if len(w) < k or len(w) > k < SHINGLE:
                 continue
             grams = shingles(w, k)
             live = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams)
@@ -167,7 +167,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
     Returns doc_id, item_id, first_word (place of the best window among the document's words, from 0), n_words of the
     item and similarity, one row for each document row and item found. Null and empty texts on either side match
-    nothing; repeated rows are each reported; items with equal texts are all reported.
+    nothing; repeated rows are each reported; items with equal texts are all reported. An item of fewer than five words is
+    found only in documents that hold just these words, as it occurs by chance in others.
 
     The benchmark may have any size: each pass over the documents holds ITEMS_AT_ONCE items. 5-grams are weighted by how
     many items of the whole benchmark hold them.

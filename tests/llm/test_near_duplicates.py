@@ -99,6 +99,12 @@ def test_passages_are_found_and_clean_documents_stay(spark):
     assert without_leaks(docs, items.limit(0)).count() == docs.count()
 
 
+def test_short_items_are_found_only_as_whole_documents(spark):
+    docs = spark.createDataFrame([(1, "Yes, it is true"), (2, "Yes!"), (3, "not at all or"), (4, "so not at all")], "doc_id long, text string")
+    items = spark.createDataFrame([(11, "yes"), (12, "True"), (13, "Not at all, or")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_passages(docs, items).collect()) == [(2, 11), (3, 13)]
+
+
 def test_near_copies_of_repeated_items_are_found_in_any_number_of_passes(spark, monkeypatch):
     item, template = prose(1, 54), prose(2, 20)
     near = [*item[:27], "changed", *item[28:]]  # 45 of 55 distinct 5-grams in common
