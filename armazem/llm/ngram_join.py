@@ -12,6 +12,7 @@ import math
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -204,6 +205,11 @@ def ngram_jaccard_join(docs: DataFrame, threshold: float = 0.8, tolerance: float
     A pair at the threshold escapes all bands with a probability of about 5e-8, and the comparison with about the
     tolerance. Buckets and groups of any size are compared in full, in pairs of bounded blocks.
     """
+    return _grouped(docs, threshold, tolerance).select("doc_id", "class_id", "copy_of", "n_links")
+
+
+def _grouped(docs: DataFrame, threshold: float, tolerance: float = 1e-6) -> DataFrame:
+    """`ngram_jaccard_join` with the digest of each text's 5-grams and a number of its group; both are null without words."""
     fewest = fewest_matches(threshold, tolerance)
     features = stored(docs.select("doc_id", "text").mapInArrow(
         _features, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, size long, sig binary"), "features")
@@ -233,22 +239,34 @@ def ngram_jaccard_join(docs: DataFrame, threshold: float = 0.8, tolerance: float
              .withColumn("component", F.coalesce("component", "node")))
     leads = named.groupBy("component").agg(F.min("lead").alias("class_id"))
     named = named.join(leads, "component").select(
-        "digest", "class_id", F.col("lead").alias("copy_of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "digest", "component", "class_id", F.col("lead").alias("copy_of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return features.select("doc_id", "digest").join(named, "digest", "left").select(
         "doc_id", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("copy_of")).alias("copy_of"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "digest", "component")
+
+
+def _digests(texts: pd.Series) -> pd.Series:
+    """The digests that `_features` gives; null for texts without words."""
+    sets = [np.unique(shingles(hash_words(words(t)))) for t in texts]
+    return pd.Series([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], dtype=object)
 
 
 def one_of_each_group(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """docs without near duplicates: of each group the document with the smallest doc_id stays.
 
-    Documents without words all stay, as do rows without a doc_id. Of rows that share a doc_id and a text, one stays.
+    Documents without words all stay, as do rows without a doc_id. Of rows that share a doc_id and a text, one stays; rows
+    that share a doc_id but not the text are judged each by its own group.
     """
-    found = stored(ngram_jaccard_join(docs, threshold).select("doc_id", "class_id"), "classes")
+    found = stored(_grouped(docs, threshold).select("doc_id", "class_id", "digest", "component"), "classes")
     kept = docs.join(found.where("class_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
     repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    chosen = (found.where("doc_id = class_id and digest is not null").groupBy("component")
+              .agg(F.min("doc_id").alias("doc_id"), F.min("digest").alias("_digest")).select("doc_id", "_digest"))
+    rows = (docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+            .withColumn("_digest", F.pandas_udf(_digests, "binary")("text")))
+    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .unionByName(rows.where("_digest is null").select(docs.columns))
+            .unionByName(rows.join(chosen, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"]).select(docs.columns)))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -63,6 +64,13 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 1, 3]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    one, two, three = (" ".join(prose(k, 30)) for k in (1, 2, 3))
+    rows = [(1, one), (5, one), (5, two), (7, two), (5, three), (5, three.upper()), (8, ""), (8, None)]
+    got = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, (r.text or "").lower()) for r in got) == Counter([(1, one), (5, two), (5, three), (8, ""), (8, "")])
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     fewest = fewest_matches(0.8, 1e-6)
     assert all(n <= 0.8 * 16 * (k + 1) for k, n in enumerate(fewest))
