@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,12 @@ class WordTokenizer:
         return np.split(ids, ends[np.array(cuts[:-1], np.int64) - 1]) if len(cuts) > 1 else [ids]
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """One tokenizer for the life of a Python worker, so that its tasks learn each word once."""
+    return WordTokenizer(path, end_id)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """The documents' token ids, each document's closed by end_id, in pieces of at most `capacity` ids.
 
@@ -87,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     """
 
     def cut(batches):
-        tokenizer = WordTokenizer(tokenizer_path, end_id)
+        tokenizer = worker_tokenizer(tokenizer_path, end_id)
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 part = batch.slice(first, 512)

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.llm import (crf_quality, decontaminate, lang_mixture, log_bilinear, ngram_join, packing, style_tree, surrogates,
-                         topk_search, warc)
+from armazem.llm import (centroids, crf_quality, decontaminate, lang_mixture, log_bilinear, ngram_join, packing, style_tree, surrogates,
+                         token_files, topk_search, warc, whitening)
 from armazem.llm.frames import scratch
 
 #: Texts that score less are of bad quality.
@@ -79,9 +79,31 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.archived_pages(spark, path)
 
 
+def _word_tokenizer() -> str:
+    """A tokenizer file in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document's tokens lie in sequences of 2048; the tokenizer is in the folder TOKENIZER_DIR."""
-    return packing.packed_sequences(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where each document's tokens lie in sequences of 2048."""
+    return packing.packed_sequences(_table(spark, folder, "documents"), _word_tokenizer())
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along its eight greatest principal components, each of unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of sixteen centroids for every vector, after three rounds."""
+    return centroids.cluster(_table(spark, folder, "embeddings"))
+
+
+def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as read back from files of its token ids."""
+    path = scratch(spark, "tokens")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, _word_tokenizer())
+    return token_files.read_token_files(spark, path)
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> crf_quality.LineQuality:
