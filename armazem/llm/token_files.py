@@ -6,8 +6,8 @@ id of a level tells whether the id continues in the next one, and a directory of
 the bits set before every block gives its place there. Any id is read with a few
 look-ups, without decoding its neighbours.
 
-A file holds the ids of consecutive documents. Its folder is named for the number
-of ids in all files before it.
+A file holds the ids of consecutive documents. Its folders are named for its place
+and its number of ids, so that the listing alone tells which file holds which token.
 """
 
 from __future__ import annotations
@@ -17,11 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from armazem.llm.frames import stored
 from armazem.llm.packing import worker_tokenizer
 
 #: Ids after which a file is closed. Documents are never divided, so a file may hold one document more.
@@ -129,49 +127,71 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     Documents lie in ascending order of doc_id, null ids first, rows equal in it by a hash of their text; repeated rows
     are kept. A null or empty text has the end id alone. Without documents, the folder holds no file of ids.
+
+    Ranges of doc_id with about as many rows each are written side by side. An id that fills several ranges is spread
+    over them by the hash.
     """
+    spark = docs.sparkSession
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"), F.col("doc_id").cast("long").alias("doc_id"),
+                        F.xxhash64("text").alias("tie"), "text")
+    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = keyed.agg(F.percentile_approx("key", [k / ranges for k in range(1, ranges)], 20 * ranges)).first()[0]
+    cuts = np.array(cuts or [], np.int64)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = worker_tokenizer(tokenizer_path, end_id)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                rows = batch.slice(at, 512)
+                key, tie = rows["key"].to_numpy(), rows["tie"].to_numpy()
+                first, last = np.searchsorted(cuts, key, "left"), np.searchsorted(cuts, key, "right")
+                part = first + ((tie / 2.0**64 + 0.5) * (last - first + 1)).astype(np.int64).clip(0, last - first)
+                ids = [t.astype("<u2" if t.max() < 1 << 16 else "<u4") for t in tokenizer.encode(rows["text"].to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part), rows["key"], rows["doc_id"], rows["tie"], pa.array([t.itemsize for t in ids], pa.int32()),
+                     pa.array([t.tobytes() for t in ids], pa.binary())], ["part", "key", "doc_id", "tie", "width", "ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = worker_tokenizer(tokenizer_path, end_id), TaskContext.get().partitionId()
-        names, texts, held, turn = [], [], 0, 0
+        part, turn, held, names, texts = -1, 0, 0, [], []
 
         def close() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([turn], pa.int32()), pa.array([held], pa.int64()),
+            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([turn], pa.int32()), pa.array([held], pa.int64()),
                                                pa.array([encode_file(names, texts)], pa.binary())], ["part", "turn", "ids", "file"])
 
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                rows = batch.slice(first, 512)
-                for name, ids in zip(rows["doc_id"].to_pylist(), tokenizer.encode(rows["text"].to_pylist()), strict=True):
-                    names.append(name)
-                    texts.append(ids)
-                    held += len(ids)
-                    if held >= file_ids:
-                        yield close()
-                        names, texts, held, turn = [], [], 0, turn + 1
+            for own, name, width, ids in zip(*(batch[c].to_pylist() for c in ("part", "doc_id", "width", "ids")), strict=True):
+                if names and (own != part or held >= file_ids):
+                    yield close()
+                    turn, held, names, texts = turn + 1, 0, [], []
+                part, turn = own, turn if own == part else 0
+                names.append(name)
+                texts.append(np.frombuffer(ids, f"<u{width}"))
+                held += len(texts[-1])
         if names:
             yield close()
 
-    tie = F.xxhash64("text")
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-               .repartitionByRange("doc_id", tie).sortWithinPartitions("doc_id", tie))
-    files = stored(ordered.mapInArrow(encode, "part int, turn int, ids long, file binary"), "token-files")
-    # Tasks have a row each here, and each task's files are numbered on their own.
-    by_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = files.groupBy("part").agg(F.sum("ids").alias("n")).select("part", F.coalesce(F.sum("n").over(by_part), F.lit(0)).alias("before"))
-    by_turn = Window.partitionBy("part").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (files.select("part", "turn", "ids").withColumn("within", F.coalesce(F.sum("ids").over(by_turn), F.lit(0)))
-              .join(before, "part").select("part", "turn", (F.col("before") + F.col("within")).alias("start")))
-    (files.join(starts, ["part", "turn"]).select(F.col("file").cast("string").alias("value"), "start")
-     .write.partitionBy("start").text(path))
+    (keyed.mapInArrow(tokenize, "part long, key long, doc_id long, tie long, width int, ids binary")
+     .repartition("part").sortWithinPartitions("part", "key", "tie")
+     .mapInArrow(encode, "part long, turn int, ids long, file binary")
+     .select(F.col("file").cast("string").alias("value"), "part", "turn", "ids").write.partitionBy("part", "turn", "ids").text(path))
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    """(start, content) of every file."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path)
-    if "start" not in found.columns:  # no documents were written
-        found = found.where(F.lit(False)).withColumn("start", F.lit(0))
-    return found.select(F.col("start").cast("long").alias("start"), "content")
+    """(part, turn, ids, content) of every file."""
+    found = spark.read.format("binaryFile").load(path)
+    if "part" not in found.columns:  # no documents were written
+        found = found.where(F.lit(False)).withColumns(dict.fromkeys(("part", "turn", "ids"), F.lit(0)))
+    return found.select(*(F.col(c).cast("long").alias(c) for c in ("part", "turn", "ids")), "content")
+
+
+def file_starts(spark: SparkSession, path: str) -> DataFrame:
+    """(part, turn, start): the number of ids in all files before each one; reads no file."""
+    files = _files(spark, path).select("part", "turn", "ids").distinct()
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each range of documents
+    before = files.groupBy("part").agg(F.sum("ids").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.sum("ids").over(Window.partitionBy("part").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1))
+    return files.withColumn("within", F.coalesce(within, F.lit(0))).join(before, "part").select(
+        "part", "turn", (F.col("before") + F.col("within")).alias("start"))
 
 
 def read_token_files(spark: SparkSession, path: str, keep_ids: bool = False) -> DataFrame:
@@ -183,20 +203,23 @@ def read_token_files(spark: SparkSession, path: str, keep_ids: bool = False) ->
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                first, data = batch["start"][k].as_py(), batch["content"][k].as_buffer()
-                names, ends, codes = decode_file(data)
+                names, ends, codes = decode_file(batch["content"][k].as_buffer())
                 begins = np.r_[0, ends[:-1]]
                 for low in range(0, len(names), 1 << 12):
                     part = slice(low, low + (1 << 12))
                     ids = np.split(codes.between(int(begins[part][0]), int(ends[part][-1])), ends[part][:-1] - begins[part][0])
-                    arrays = [pa.array(names[part], pa.int64()), pa.array(first + begins[part]), pa.array(ends[part] - begins[part]),
+                    place = [pa.array(np.full(len(ids), batch[c][k].as_py())) for c in ("part", "turn")]
+                    arrays = [*place, pa.array(names[part], pa.int64()), pa.array(begins[part]), pa.array(ends[part] - begins[part]),
                               pa.array([zlib.crc32(i.astype("<u4")) for i in ids], pa.int64())]
-                    columns = ["doc_id", "start", "n_tokens", "ids_crc32"]
+                    columns = ["part", "turn", "doc_id", "within", "n_tokens", "ids_crc32"]
                     if keep_ids:
                         arrays, columns = [*arrays, pa.array(ids, pa.list_(pa.int64()))], [*columns, "ids"]
                     yield pa.RecordBatch.from_arrays(arrays, columns)
 
-    return _files(spark, path).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * keep_ids)
+    found = _files(spark, path).select("part", "turn", "content").mapInArrow(
+        decode, "part long, turn long, doc_id long, within long, n_tokens long, ids_crc32 long" + ", ids array<long>" * keep_ids)
+    return found.join(file_starts(spark, path), ["part", "turn"]).select(
+        "doc_id", (F.col("start") + F.col("within")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * keep_ids)
 
 
 def tokens_at(spark: SparkSession, path: str, positions: list[int]) -> DataFrame:
@@ -205,15 +228,17 @@ def tokens_at(spark: SparkSession, path: str, positions: list[int]) -> DataFrame
     Positions beyond the last token have no row, repeated ones have one.
     """
     wanted = np.unique(np.array(positions, np.int64))
-    starts = np.array(sorted(r.start for r in _files(spark, path).select("start").distinct().collect()), np.int64)
-    holders = np.unique(np.searchsorted(starts, wanted[wanted >= 0], "right") - 1)
-    held = starts[holders].tolist() if len(starts) else []
+    files = sorted((r.start, r.part, r.turn) for r in file_starts(spark, path).collect())  # a row for each file
+    holder = np.searchsorted([f[0] for f in files], wanted, "right") - 1
+    held = {files[k][1:]: (files[k][0], wanted[holder == k]) for k in np.unique(holder[holder >= 0]).tolist()}
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                first, codes = batch["start"][k].as_py(), decode_file(batch["content"][k].as_buffer())[2]
-                own = wanted[(wanted >= first) & (wanted < first + len(codes))]
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(codes.at(own - first))], ["position", "id"])
-
-    return _files(spark, path).where(F.col("start").isin(held)).mapInArrow(look_up, "position long, id long")
+            for part, turn, content in zip(*(batch[c] for c in ("part", "turn", "content")), strict=True):
+                if own := held.get((part.as_py(), turn.as_py())):
+                    codes = decode_file(content.as_buffer())[2]
+                    at = own[1][own[1] - own[0] < len(codes)]
+                    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(codes.at(at - own[0]))], ["position", "id"])
+
+    return (_files(spark, path).where(F.col("part").isin([p for p, _ in held])).select("part", "turn", "content")
+            .mapInArrow(look_up, "position long, id long"))
