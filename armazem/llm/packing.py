@@ -62,6 +62,12 @@ class WordTokenizer:
         self.ids, self.starts, self.sizes = ([np.concatenate(x)] for x in (self.ids, self.starts, self.sizes))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text."""
+        ids, ends = self.encode_together(texts)
+        return np.split(ids, ends[:-1])
+
+    def encode_together(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text ends in it; there must be a text."""
         words: list[bytes] = []
         cuts = []
         for t in texts:
@@ -77,7 +83,7 @@ class WordTokenizer:
         sizes = self.sizes[0][at]
         ends = np.cumsum(sizes)
         ids = self.ids[0][np.repeat(self.starts[0][at] - ends + sizes, sizes) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.array(cuts[:-1], np.int64) - 1]) if len(cuts) > 1 else [ids]
+        return ids, ends[np.array(cuts, np.int64) - 1]
 
 
 @lru_cache(maxsize=1)

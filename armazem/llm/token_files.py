@@ -146,10 +146,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 key, tie = rows["key"].to_numpy(), rows["tie"].to_numpy()
                 first, last = np.searchsorted(cuts, key, "left"), np.searchsorted(cuts, key, "right")
                 part = first + ((tie / 2.0**64 + 0.5) * (last - first + 1)).astype(np.int64).clip(0, last - first)
-                ids = [t.astype("<u2" if t.max() < 1 << 16 else "<u4") for t in tokenizer.encode(rows["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part), rows["key"], rows["doc_id"], rows["tie"], pa.array([t.itemsize for t in ids], pa.int32()),
-                     pa.array([t.tobytes() for t in ids], pa.binary())], ["part", "key", "doc_id", "tie", "width", "ids"])
+                ids, ends = tokenizer.encode_together(rows["text"].to_pylist())
+                ids = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
+                packed = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.r_[0, ends] * ids.itemsize), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([pa.array(part), rows["key"], rows["doc_id"], rows["tie"],
+                                                  pa.array(np.full(len(ends), ids.itemsize, np.int32)), packed.cast(pa.binary())],
+                                                 ["part", "key", "doc_id", "tie", "width", "ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, turn, held, names, texts = -1, 0, 0, [], []
