@@ -1,4 +1,9 @@
-"""Incremental-load primitives: load marks, filters, status marking, insert-if-absent."""
+"""Incremental-load primitives: load marks, filters, status marking, insert-if-absent.
+
+Which rows have reached the star is told by a small ledger with one line for each
+load of a reconciled table. Loading a batch adds to the ledger and writes no row of
+an earlier load; `reconciled` reads a table with the status that follows from it.
+"""
 
 from __future__ import annotations
 
@@ -31,6 +36,51 @@ def incremental_filter(incoming: DataFrame, time_col: Column, mark: dt.datetime
     return incoming.filter(time_col > ntz(mark))
 
 
+# One row for each reconciled table and load time: are the rows processed? NULL after a full load, whose rows are in the
+# star but keep the status 'new' until the next batch.
+LEDGER = "reconciled_loads"
+_ledgers: dict[str, dict[tuple[str, dt.datetime], bool | None]] = {}  # by path; a written version never changes
+
+
+def ledger(store) -> dict[tuple[str, dt.datetime], bool | None]:
+    """For each (reconciled table, load time), whether its rows are processed."""
+    if not store.has(LEDGER):
+        return {}
+    path = store.paths[LEDGER]
+    if path not in _ledgers:
+        _ledgers[path] = {(r.table_name, r.rdl_load_timestamp): r.processed for r in store.read(LEDGER).collect()}
+    return _ledgers[path]
+
+
+def note_loads(store, loads: dict[tuple[str, dt.datetime], bool | None]) -> None:
+    """Add loads to the ledger or change their state. Rows of one load time count as one load."""
+    if not loads:
+        return
+    rows = [(name, ts, done) for (name, ts), done in (ledger(store) | loads).items()]
+    store.write(LEDGER, store.spark.createDataFrame(rows, "table_name string, rdl_load_timestamp timestamp_ntz, processed boolean").coalesce(1))
+
+
+def _open_loads(store, name: str) -> Column:
+    """Whether a row belongs to a load that has not reached the star; a filter that skips the files of all others."""
+    waiting = [ntz(ts) for (table, ts), done in ledger(store).items() if table == name and not done]
+    return F.col("rdl_load_timestamp").isin(waiting) if waiting else F.lit(False)
+
+
+def reconciled(store, name: str) -> DataFrame:
+    """A stored reconciled table; rows of loads that have reached the star have the status 'processed'."""
+    df = store.read(name)
+    if "rdl_processing_status" not in df.columns or not any(done for (table, _), done in ledger(store).items() if table == name):
+        return df
+    status = F.when(_open_loads(store, name), F.col("rdl_processing_status")).otherwise(C.STATUS_PROCESSED)
+    return df.withColumn("rdl_processing_status", status)
+
+
+def pending_rows(store, name: str) -> DataFrame:
+    """The rows of a reconciled table that have not reached the star."""
+    rows = store.read(name).filter(mark_condition_default())
+    return rows.filter(_open_loads(store, name)) if any(table == name for table, _ in ledger(store)) else rows
+
+
 def mark_condition_default() -> Column:
     return F.col("rdl_processing_status") == C.STATUS_NEW
 
@@ -45,8 +95,11 @@ def mark_processed(df: DataFrame, condition: Column | None = None) -> tuple[Data
 
 
 def mark_table(store, name: str, condition: Column | None = None) -> int:
-    """Write the marked table as a new version (never over the path it reads); return rows changed."""
-    current = store.read(name)
+    """Write the table with the marked rows as a new version (never over the path it reads); return rows changed.
+
+    For any condition; a whole load is marked by the ledger.
+    """
+    current = reconciled(store, name)
     cond = F.coalesce(condition if condition is not None else mark_condition_default(), F.lit(False))
     changed = F.count_if(cond & (F.col("rdl_processing_status") != C.STATUS_PROCESSED))
     obs = Observation(f"mark_{name}_{id(current)}")

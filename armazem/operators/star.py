@@ -9,7 +9,7 @@ key with its skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armazem.functions import constants as C
@@ -39,6 +39,7 @@ NATURAL_KEYS = {
     "dim_time": ["full_date"],
     "dim_payment": ["payment_type", "payment_installments"],
     "fact_sales": ["order_id", "order_item_id", "payment_sequential", "review_id"],
+    "fact_sales_items": ["order_id", "order_item_id"],
 }
 SURROGATE_KEYS = {"dim_geography": "geography_key", "dim_customer": "customer_key", "dim_product": "product_key",
                   "dim_seller": "seller_key", "dim_time": "time_key", "dim_payment": "payment_key",
@@ -212,6 +213,11 @@ def fact_rows(rdl: dict[str, DataFrame], dims: dict[str, DataFrame], pending_onl
 FACT_PARTITION = "purchase_month"
 
 
+def month_of(date: Column | str) -> Column:
+    """A date's month directory, as yyyymm."""
+    return (F.year(date) * 100 + F.month(date)).cast("int")
+
+
 def fact_layout(rows: DataFrame, start_after: int = 0) -> DataFrame:
     """Keyed fact rows in storage layout: range-partitioned by purchase date and order and written
     into month directories (`purchase_month` = yyyymm), sorted by date within each file.
@@ -221,7 +227,7 @@ def fact_layout(rows: DataFrame, start_after: int = 0) -> DataFrame:
     groups within them. Keys are given after the last shuffle: a task that runs again before its
     files are committed replaces its own keys only.
     """
-    placed = (rows.withColumn(FACT_PARTITION, (F.year("purchase_date") * 100 + F.month("purchase_date")).cast("int"))
+    placed = (rows.withColumn(FACT_PARTITION, month_of("purchase_date"))
               .repartitionByRange("purchase_date", "order_id").sortWithinPartitions("purchase_date"))
     return add_row_key(placed, "sales_key", start_after)
 
@@ -241,8 +247,8 @@ ITEM_FACT_COLUMNS = ["sales_key", "order_id", "order_item_id", "payment_sequenti
                      "is_cross_state_sale", "shipping_type", "freight_percentage", "net_revenue", "payment_value"]
 
 
-def fact_sales_item_grain(rdl: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
-    """One row per order line: first payment's kind, summed payments, latest review.
+def item_rows(rdl: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """One row per order line, without key: first payment's kind, summed payments, latest review.
 
     Payments and reviews are first reduced to one row per order (partial
     aggregates), so the line join never fans out.
@@ -259,8 +265,12 @@ def fact_sales_item_grain(rdl: dict[str, DataFrame], dims: dict[str, DataFrame])
     ).select("order_id", "_last.*")
     rows = (_keyed_order_lines(rdl, dims, pending_only=False).join(_keyed_payments(pays, dims), "order_id")
             .join(revs, "order_id", "left"))
-    out = _measures(rows).select(*ITEM_FACT_COLUMNS[1:])
-    return add_row_key(out, "sales_key")
+    return _measures(rows).select(*ITEM_FACT_COLUMNS[1:])
+
+
+def fact_sales_item_grain(rdl: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """The fact with one row per order line, in the storage layout of the sales fact."""
+    return fact_layout(item_rows(rdl, dims))
 
 
 PENDING_COLUMNS = ["order_id", "order_item_id", "payment_sequential", "review_id", "customer_id", "product_id",

@@ -1,20 +1,22 @@
 """Incremental warehouse loads.
 
 Each batch of raw sources is reconciled and inserted into the reconciled
-layer (only keys not yet present), then its pending rows (status 'new') go
-to the star: dimension rows only for natural keys not yet present, numbered
-after the current maximum key, and fact rows not yet in the fact of every order
-that the pending rows touch, be it by a line, a payment or a review that came
-late or by a customer, product or seller that was missing; sales that no longer
-hold give way. Finally those
-reconciled rows are marked processed. Every append anti-joins on natural keys
-first, so a restart after a stop between append and marking, or a batch run
-twice, appends nothing twice.
+layer (only keys not yet present), then its pending rows go to the star:
+dimension rows only for natural keys not yet present, numbered after the current
+maximum key, and the sales of every order that the pending rows touch, be it by a
+line, a payment or a review that came late, by a customer, product or seller that
+was missing, or by a change of the order itself. Both sales facts are compared with
+what these orders should have: new sales are appended, and only the months that hold
+a sale that no longer holds are written anew. Finally a ledger notes that the load
+has reached the star.
+
+A restart after a stop at any point, or a batch run twice, adds nothing twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from armazem.functions import constants as C
 from armazem.operators import incremental as I, reconcile as R, star
 from armazem.operators.keys import max_key
-from armazem.plans.warehouse import (POINTS, RDL_TABLES, StepLog, TableStore, Warehouse, append_process_log,
-                                     load_reconciled, rdl_name, refresh_views, run_parallel, write_counted)
+from armazem.plans.warehouse import (POINTS, RDL_TABLES, StepLog, TableStore, Warehouse, append_process_log, load_reconciled,
+                                     log_quality, rdl_name, refresh_views, run_parallel, write_counted)
 from armazem.sources.schemas import SOURCES
 
 # Natural keys of the reconciled tables.
@@ -38,6 +40,15 @@ STATUS_TABLES = [t for t in RDL_TABLES if t != "geolocation"]
 CATEGORY_NAMES = "category_names"
 STAR_TABLES = ["dim_geography", "dim_customer", "dim_product", "dim_seller", "dim_time", "dim_payment",
                "fact_sales"]
+# How the rows of each sales fact follow from the reconciled tables and the dimensions.
+SALES: dict[str, Callable[[dict[str, DataFrame], dict[str, DataFrame]], DataFrame]] = {
+    "fact_sales": lambda rdl, dims: star.fact_rows(rdl, dims).select(*star.FACT_COLUMNS[1:]),
+    "fact_sales_items": star.item_rows,
+}
+# Months that orders have left since the last load of the star.
+MONTHS_LEFT = "months_left"
+# The greatest key that the sales of each fact may have.
+KEYS_GIVEN = "sales_keys_given"
 
 
 def replace_changed(store: TableStore, table: str, rows: DataFrame) -> tuple[int, int]:
@@ -52,6 +63,9 @@ def replace_changed(store: TableStore, table: str, rows: DataFrame) -> tuple[int
     counts = write_counted(store, f"{name}_changed", changed)
     if counts[0]:
         changed = store.read(f"{name}_changed")
+        if table == "orders":
+            day = F.to_date("order_purchase_timestamp")
+            store.append(MONTHS_LEFT, known.join(changed.select(*keys), keys, "left_semi").select(star.month_of(day).alias("month")).distinct())
         store.write(name, known.join(changed.select(*keys), keys, "left_anti").select(*known.columns).unionByName(changed))
     return counts
 
@@ -96,9 +110,8 @@ def reconcile_batch(store: TableStore, sources: dict[str, DataFrame], load_ts: d
     return counts
 
 
-def touched_orders(rdl: dict[str, DataFrame]) -> DataFrame:
+def touched_orders(rdl: dict[str, DataFrame], pending: dict[str, DataFrame]) -> DataFrame:
     """Ids of the orders whose sales may change with the pending rows of any table."""
-    pending = {t: df.filter(F.col("rdl_processing_status") == C.STATUS_NEW) for t, df in rdl.items() if t in STATUS_TABLES}
     found = [pending[t].select("order_id") for t in ("orders", "order_items", "payments", "reviews")]
     found.append(rdl["orders"].join(pending["customers"].select("customer_id"), "customer_id", "left_semi").select("order_id"))
     for table, key in (("products", "product_id"), ("sellers", "seller_id")):
@@ -106,37 +119,73 @@ def touched_orders(rdl: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, found).distinct()
 
 
-def load_touched_sales(store: TableStore, rdl: dict[str, DataFrame], dims: dict[str, DataFrame]) -> int:
-    """Add the missing sales of touched orders to the fact and return their number.
+def reserve_keys(store: TableStore, fact: str) -> int:
+    """The key after which new sales are numbered.
 
-    Only the months of these orders are compared. Stored sales of theirs that no longer hold give way, such as one
-    without a review once its order has one; then the fact is written anew, else rows are appended.
+    The keys that one write can give are set aside before it begins, so that neither the fact is read for its greatest
+    key nor a write that stops leaves keys to be given twice.
     """
-    store.write("touched_orders", touched_orders(rdl))
+    given = {r.table_name: r.last_key for r in store.read(KEYS_GIVEN).collect()} if store.has(KEYS_GIVEN) else {}
+    last = given[fact] if fact in given else max_key(store.read(fact), "sales_key")
+    tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    store.write(KEYS_GIVEN, store.spark.createDataFrame(list((given | {fact: last + (tasks << 33)}).items()), "table_name string, last_key long").coalesce(1))
+    return last
+
+
+def replace_months(store: TableStore, fact: str) -> None:
+    """Put the stored months in place of those of the fact. A later process that finds them still there does it again."""
+    months = store.read(f"{fact}_changes").select(F.col("_old")[star.FACT_PARTITION]).where("sales_key is not null").distinct()
+    store.replace_partitions(fact, store.read(f"{fact}_months"), star.FACT_PARTITION, [r[0] for r in months.collect()])
+    store.forget(f"{fact}_months")
+
+
+def update_sales(store: TableStore, fact: str, rows: DataFrame, touched: DataFrame, months: list[int]) -> int:
+    """Make `rows` the sales of the touched orders, which have stored ones in these months only; returns how many are new or changed.
+
+    Sales that stay keep their keys, changed ones too.
+    """
+    place = star.FACT_PARTITION
+    if not store.has(fact):
+        return write_counted(store, fact, star.fact_layout(rows), None, [place])[0]
+    new = F.struct(*rows.columns, place)
+    new = rows.withColumn(place, star.month_of("purchase_date")).select(new.alias("_new"))
+    sales = store.read(fact)
+    old = (sales.filter(F.col(place).isin(months)).join(touched, "order_id", "left_semi")
+           .select("sales_key", F.struct(*rows.columns, place).alias("_old")))
+    same = reduce(lambda a, b: a & b, [F.col("_new")[k].eqNullSafe(F.col("_old")[k]) for k in star.NATURAL_KEYS[fact]])
+    store.write(f"{fact}_changes", new.join(old, same, "full_outer").where(~F.col("_new").eqNullSafe(F.col("_old"))))
+    changes = store.read(f"{fact}_changes")
+    fresh = star.fact_layout(changes.where("_new is not null").select(F.col("sales_key").alias("_kept"), "_new.*"), reserve_keys(store, fact))
+    count = write_counted(store, f"{fact}_fresh", fresh.withColumn("sales_key", F.coalesce("_kept", "sales_key")).select(*sales.columns), None)[0]
+    fresh, stale = store.read(f"{fact}_fresh"), changes.where("sales_key is not null")
+    stale_months = [r[0] for r in stale.select(F.col("_old")[place]).distinct().collect()]
+    in_stale = F.col(place).isin(stale_months)
+    if stale_months:
+        kept = sales.filter(in_stale).join(stale.select("sales_key"), "sales_key", "left_anti").select(*sales.columns)
+        store.write(f"{fact}_months", kept.unionByName(fresh.filter(in_stale)).repartitionByRange("purchase_date", "order_id")
+                    .sortWithinPartitions("purchase_date"), [place])
+    store.commit()  # a process that takes over finds the keys given and the months to be replaced
+    if stale_months:
+        replace_months(store, fact)
+    if count:
+        store.append(fact, fresh.filter(~in_stale), [place])
+    return count
+
+
+def load_touched_sales(store: TableStore, rdl: dict[str, DataFrame], dims: dict[str, DataFrame], pending: dict[str, DataFrame],
+                       log: StepLog) -> None:
+    """Bring the sales of touched orders up to date in both facts."""
+    store.write("touched_orders", touched_orders(rdl, pending))
     touched = store.read("touched_orders")
     own = {t: rdl[t].join(touched, "order_id", "left_semi") for t in ("orders", "order_items", "payments", "reviews")}
-    rows = star.fact_rows(own, dims).select(*star.FACT_COLUMNS[1:])
-    if not store.has("fact_sales"):
-        return write_counted(store, "fact_sales", star.fact_layout(rows), None, [star.FACT_PARTITION])[0]
-    store.write("touched_sales", rows)
-    rows, fact = store.read("touched_sales"), store.read("fact_sales")
     day = F.to_date("order_purchase_timestamp")
-    months = [r[0] for r in own["orders"].select((F.year(day) * 100 + F.month(day)).alias("month")).distinct().collect() if r[0]]
-    near = fact.filter(F.col(star.FACT_PARTITION).isin(months))
-    fresh = star.fact_layout(I.new_rows(rows, near, star.NATURAL_KEYS["fact_sales"]), max_key(fact, "sales_key"))
-    store.write("stale_sales", I.new_rows(near.join(touched, "order_id", "left_semi"), rows, star.NATURAL_KEYS["fact_sales"])
-                .select("sales_key"))
-    stale = store.read("stale_sales")
-    if stale.isEmpty():
-        obs = Observation(f"fact_{id(fresh)}")
-        store.append("fact_sales", fresh.observe(obs, F.count(F.lit(1)).alias("rows")), [star.FACT_PARTITION])
-        return int(obs.get.get("rows", 0))
-    store.write("fact_fresh", fresh)
-    fresh = store.read("fact_fresh")
-    old = fact.join(stale, "sales_key", "left_anti").select(*fact.columns)
-    store.write("fact_sales", old.unionByName(fresh).repartitionByRange("purchase_date", "order_id")
-                .sortWithinPartitions("purchase_date"), [star.FACT_PARTITION])
-    return fresh.count()
+    months = own["orders"].select(star.month_of(day).alias("month"))
+    if store.has(MONTHS_LEFT):
+        months = months.unionByName(store.read(MONTHS_LEFT))
+    months = [r[0] for r in months.distinct().collect() if r[0]]
+    for fact, rows in SALES.items():
+        log.run(fact, "dw_append", lambda fact=fact, rows=rows: (update_sales(store, fact, rows(own, dims), touched, months), 0))
+    store.forget(MONTHS_LEFT)
 
 
 def _append_dim(store: TableStore, table: str, rows: DataFrame) -> int:
@@ -149,12 +198,14 @@ def _append_dim(store: TableStore, table: str, rows: DataFrame) -> int:
 
 
 def load_pending_to_star(store: TableStore, log: StepLog | None = None) -> dict[str, int]:
-    """Append pending reconciled rows to the star and mark them processed; returns the size of each star table."""
+    """Append pending reconciled rows to the star and note them as processed; returns the size of each star table."""
     log = log or StepLog()
     wh = Warehouse(store)
     rdl = wh.rdl_tables()
-    new = F.col("rdl_processing_status") == C.STATUS_NEW
-    pending = {t: df.filter(new) for t, df in rdl.items() if t in STATUS_TABLES}
+    pending = {t: I.pending_rows(store, rdl_name(t)) for t in rdl if t in STATUS_TABLES}
+    for fact in SALES:
+        if store.has(f"{fact}_months"):  # an earlier load stopped while it replaced them
+            replace_months(store, fact)
 
     def put(table, rows):
         def fn():
@@ -179,23 +230,29 @@ def load_pending_to_star(store: TableStore, log: StepLog | None = None) -> dict[
 
     dims = wh.dims()
     if set(STATUS_TABLES) <= set(rdl) and len(dims) == 6:
-        log.run("fact_sales", "dw_append", lambda: (load_touched_sales(store, rdl, dims), 0))
+        load_touched_sales(store, rdl, dims, pending, log)
 
-    run_parallel({t: (lambda t=t: log.run(t, "mark_processed", lambda: (I.mark_table(store, rdl_name(t)), 0)))
-                  for t in STATUS_TABLES if store.has(rdl_name(t))})
+    run_parallel({t: (lambda t=t: log.run(t, "mark_processed", lambda: (pending[t].count(), 0))) for t in pending})
+    I.note_loads(store, dict.fromkeys(I.ledger(store), True))
     return {t: store.read(t).count() for t in STAR_TABLES if store.has(t)}
 
 
 def load_batch(store: TableStore, sources: dict[str, DataFrame], load_ts: dt.datetime,
                source_system: str = C.DEFAULT_SOURCE_SYSTEM, update: tuple[str, ...] = ()) -> dict[str, int]:
-    """Bring one batch into the reconciled layer and the star; returns the size of each star table."""
+    """Bring one batch into the reconciled layer and the star, and log the quality of the tables as they are then.
+
+    Returns the size of each star table. A load that fails leaves its records in the process log, too.
+    """
     log = StepLog()
+    # What a full load brought to the star need not be compared again.
+    I.note_loads(store, {load: True for load, done in I.ledger(store).items() if done is None})
     try:
         reconcile_batch(store, sources, load_ts, source_system, log, update)
         sizes = load_pending_to_star(store, log)
+        log_quality(store, log, load_ts)
     finally:
         append_process_log(store, log)
-    store.commit()
+        store.commit()
     return sizes
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions import constants as C
-from armazem.operators import quality, reconcile as R, star
+from armazem.operators import incremental, quality, reconcile as R, star
 from armazem.sources import ingest
 from armazem.sources.ingest import SOURCE_ORDER
 from armazem.sources.storage import TableStore, scratch_root
@@ -65,7 +65,7 @@ class Warehouse:
         return self.store.has(name)
 
     def rdl(self, table: str) -> DataFrame:
-        return self.store.read(rdl_name(table))
+        return incremental.reconciled(self.store, rdl_name(table))
 
     def rdl_tables(self) -> dict[str, DataFrame]:
         return {t: self.rdl(t) for t in RDL_TABLES if self.has(rdl_name(t))}
@@ -153,6 +153,8 @@ def load_reconciled(store: TableStore, sources: dict[str, DataFrame], load_ts: d
     log = log or StepLog()
     write = write or (lambda name, df, validity: write_counted(store, name, df, validity))
     counts: dict[str, tuple[int, int]] = {}
+    # Before any row is written, so that rows of a load that stops are not taken for processed ones.
+    incremental.note_loads(store, {(rdl_name(t), load_ts): False for t in sources if t in RDL_TABLES})
 
     def step(table, build, validity="rdl_is_valid"):
         def fn():
@@ -247,7 +249,7 @@ def load_star(store: TableStore, log: StepLog | None = None, extra: dict | None
     needed = {"orders", "order_items", "payments", "reviews"}
     if needed <= set(rdl) and len(dims) == 6:
         put("fact_sales", lambda: star.fact_sales(rdl, dims), [star.FACT_PARTITION])()
-        put("fact_sales_items", lambda: star.fact_sales_item_grain(rdl, dims))()
+        put("fact_sales_items", lambda: star.fact_sales_item_grain(rdl, dims), [star.FACT_PARTITION])()
     return counts
 
 
@@ -279,11 +281,9 @@ def full_load(spark: SparkSession, sources: dict[str, DataFrame], store: TableSt
     try:
         rdl_counts = load_reconciled(store, sources, load_ts, source_system, log)
 
-        def quality_step():
-            rows = quality.quality_metrics_log(Warehouse(store).rdl_tables(), check_ts or load_ts)
-            return write_counted_append(store, "data_quality_log", rows), 0
-        dw_counts = load_star(store, log, extra={"quality": lambda: log.run("data_quality_log", "quality",
-                                                                           quality_step)})
+        dw_counts = load_star(store, log, extra={"quality": lambda: log_quality(store, log, check_ts or load_ts)})
+        # These rows are in the star; their status says so from the next batch on.
+        incremental.note_loads(store, dict.fromkeys(incremental.ledger(store)))
     finally:
         append_process_log(store, log)
         store.commit()  # a failed load leaves its records, too
@@ -294,6 +294,12 @@ def full_load(spark: SparkSession, sources: dict[str, DataFrame], store: TableSt
     return spark.createDataFrame(rows, "layer string, table_name string, rows_written bigint, rows_invalid bigint")
 
 
+def log_quality(store: TableStore, log: StepLog, check_ts: dt.datetime) -> None:
+    """Add the checks of the reconciled tables as they are now to the quality log; earlier rows stay."""
+    log.run("data_quality_log", "quality", lambda: (write_counted_append(
+        store, "data_quality_log", quality.quality_metrics_log(Warehouse(store).rdl_tables(), check_ts)), 0))
+
+
 def write_counted_append(store: TableStore, name: str, df: DataFrame) -> int:
     obs = Observation(f"append_{name}_{id(df)}")
     store.append(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))

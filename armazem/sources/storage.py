@@ -89,6 +89,16 @@ class TableStore:
         writer.parquet(self.paths[name])
         return self.paths[name]
 
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: list) -> None:
+        """Put `rows` in place of the partitions of `name` in which `column` has one of the values.
+
+        The rows must have been stored before, as the plan may not read what it overwrites. A partition without any
+        row is emptied. Running it again gives the same result.
+        """
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.paths[name])
+        for value in set(values) - {r[0] for r in rows.select(column).distinct().collect()}:
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{self.paths[name]}/{column}={value}")
+
     # -- reads ----------------------------------------------------------
     def has(self, name: str) -> bool:
         return name in self.paths
@@ -99,6 +109,11 @@ class TableStore:
         reader = self.spark.read
         return (reader.schema(self.schemas[name]) if name in self.schemas else reader).parquet(self.paths[name])
 
+    def forget(self, name: str) -> None:
+        """Leave a table out of the store; its files stay."""
+        self.paths.pop(name, None)
+        self.schemas.pop(name, None)
+
     def names(self) -> list[str]:
         return list(self.paths)
 

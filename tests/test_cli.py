@@ -3,7 +3,7 @@
 import tempfile
 
 from armazem.__main__ import main
-from armazem.plans.warehouse import TableStore
+from armazem.plans.warehouse import TableStore, Warehouse
 from armazem.sources.storage import scratch_root
 
 
@@ -17,4 +17,4 @@ def test_load_then_append_same_sources(spark, data_root):
     store = TableStore.open(spark, wh)
     after = {t: store.read(t).count() for t in before}
     assert before == after
-    assert store.read("rdl_orders").filter("rdl_processing_status = 'new'").count() == 0
+    assert Warehouse(store).rdl("orders").filter("rdl_processing_status = 'new'").count() == 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from armazem.functions.expressions import ratio_pct
 from armazem.operators import star
+from armazem.operators.incremental import LEDGER
 from armazem.plans.incremental import load_pending_to_star, reconcile_batch
 from armazem.plans.warehouse import StepLog, TableStore, full_load
 from armazem.sources.ingest import read_sources
@@ -52,8 +53,8 @@ def test_late_rows_end_as_a_full_load(spark, whole, late):
     before = dict(store.paths)
     load_pending_to_star(store)
     assert content(store) == whole
-    # Stopped between the append and the marking: the reconciled tables still say that the rows are new.
-    store.paths.update({n: p for n, p in before.items() if n.startswith("rdl_")})
+    # Stopped between the append and the marking: the ledger still says that the rows are new.
+    store.paths[LEDGER] = before[LEDGER]
     load_pending_to_star(store)
     assert content(store) == whole
     keys = store.read("fact_sales")
