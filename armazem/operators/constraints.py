@@ -7,6 +7,8 @@ foreign keys and text longer than its declared width.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +73,31 @@ def _row(table: str, kind: str, name: str, value) -> list:
             F.lit(name).alias("constraint_name"), value.cast("long").alias("violations")]
 
 
+def dangling_keys(tables: dict[str, DataFrame]) -> list[tuple[str, str, str, str]]:
+    """The foreign keys that have a value without a row in the table they refer to.
+
+    Surrogate keys are dense, so the values of every key fit into bitmaps of 32,768 each. One scan of a table fills those
+    of all its keys, and only bitmaps are shuffled. A key dangles if the referenced table's bitmaps lack a bit.
+    """
+    present = [k for k in FOREIGN_KEYS if k[0] in tables and k[2] in tables]
+    if not present:
+        return []
+
+    def bits(df: DataFrame, known: bool) -> DataFrame:
+        return (df.where("key is not null").groupBy("fk", F.bitmap_bucket_number("key").alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("key")).alias("bits")).withColumn("known", F.lit(known)))
+
+    maps = [bits(tables[ref].select(F.lit(i).alias("fk"), F.col(column).alias("key")), True) for i, (_, _, ref, column) in enumerate(present)]
+    for table in dict.fromkeys(k[0] for k in present):
+        keys = [F.struct(F.lit(i).alias("fk"), F.col(k[1]).cast("long").alias("key")) for i, k in enumerate(present) if k[0] == table]
+        maps.append(bits(tables[table].select(F.inline(F.array(*keys))), False))
+    both = reduce(DataFrame.unionByName, maps).groupBy("fk", "bucket").agg(
+        F.bitmap_count(F.bitmap_or_agg("bits")).alias("all"), F.sum(F.when(F.col("known"), F.bitmap_count("bits")).otherwise(0)).alias("known"))
+    return [present[r.fk] for r in both.where(F.col("all") > F.col("known")).select("fk").distinct().collect()]
+
+
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations per declared constraint: one aggregate per table, plus one anti-join per foreign key.
+    """Violations per declared constraint: one aggregate per table, and an anti-join for each foreign key that dangles.
 
     Duplicated keys are counted as rows beyond the first per key value among
     rows whose key parts are all present: count of such rows minus the
@@ -95,11 +120,16 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
             checks.append(F.struct(*_row(table, "length", f"{c}<={width}", F.count_if(F.char_length(c) > width))))
         if checks:
             parts.append(df.agg(F.array(*checks).alias("_c")).select(F.inline("_c")))
+    broken = dangling_keys(tables)
     for table, col, ref, ref_col in FOREIGN_KEYS:
         if table in tables and ref in tables:
+            name = f"{col}->{ref}.{ref_col}"
+            if (table, col, ref, ref_col) not in broken:
+                parts.append(tables[table].sparkSession.range(1).select(*_row(table, "foreign_key", name, F.lit(0))))
+                continue
             src, dst = tables[table], tables[ref].select(F.col(ref_col).alias(col))
             dangling = src.filter(F.col(col).isNotNull()).join(dst, col, "left_anti")
-            parts.append(dangling.agg(*_row(table, "foreign_key", f"{col}->{ref}.{ref_col}", F.count(F.lit(1)))))
+            parts.append(dangling.agg(*_row(table, "foreign_key", name, F.count(F.lit(1)))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,6 +8,7 @@ an earlier load; `reconciled` reads a table with the status that follows from it
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -60,10 +61,15 @@ def note_loads(store, loads: dict[tuple[str, dt.datetime], bool | None]) -> None
     store.write(LEDGER, store.spark.createDataFrame(rows, "table_name string, rdl_load_timestamp timestamp_ntz, processed boolean").coalesce(1))
 
 
+def loaded_at(times: Iterable[dt.datetime]) -> Column:
+    """Whether a row came with one of these loads; a filter that skips the files of all others."""
+    times = [ntz(ts) for ts in times]
+    return F.col("rdl_load_timestamp").isin(times) if times else F.lit(False)
+
+
 def _open_loads(store, name: str) -> Column:
-    """Whether a row belongs to a load that has not reached the star; a filter that skips the files of all others."""
-    waiting = [ntz(ts) for (table, ts), done in ledger(store).items() if table == name and not done]
-    return F.col("rdl_load_timestamp").isin(waiting) if waiting else F.lit(False)
+    """Whether a row belongs to a load that has not reached the star."""
+    return loaded_at(ts for (table, ts), done in ledger(store).items() if table == name and not done)
 
 
 def reconciled(store, name: str) -> DataFrame:

@@ -235,12 +235,16 @@ PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_in
                    "rdl_validation_errors", "rdl_processing_status", "rdl_load_timestamp", "rdl_source_system"]
 
 
-def with_order_totals(payments: DataFrame) -> DataFrame:
-    """Payments with the totals of their orders, in place of any that they have."""
-    totals = payments.groupBy("order_id").agg(
+def order_totals(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("order_id").agg(
         F.sum("payment_value").cast("decimal(20,2)").alias("rdl_total_order_value"),
         F.count_distinct("payment_type").cast("int").alias("rdl_payment_method_count"),
         (F.count(F.lit(1)) > 1).alias("rdl_is_multi_payment"))
+
+
+def with_order_totals(payments: DataFrame) -> DataFrame:
+    """Payments with the totals of their orders, in place of any that they have."""
+    totals = order_totals(payments)
     return payments.drop(*totals.columns[1:]).join(totals, "order_id")
 
 
@@ -287,31 +291,25 @@ SELLER_COLUMNS = ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_
                   "rdl_validation_errors", "rdl_processing_status", "rdl_load_timestamp", "rdl_source_system"]
 
 
-def seller_metrics(items: DataFrame, rdl_reviews: DataFrame) -> DataFrame:
-    """Per seller: distinct orders, revenue, and mean rating of reviews of those orders.
+def seller_sums(items: DataFrame, rdl_reviews: DataFrame) -> DataFrame:
+    """Per seller: distinct orders, revenue, and the sum and number of the review scores of those orders.
 
-    Each side is aggregated before joining: lines are reduced to (seller,
-    order) pairs with partial aggregation, so a seller holding a large share of
-    the lines is combined map-side.
+    The figures of disjoint sets of orders add up. Each side is aggregated before joining: lines are reduced to
+    (seller, order) pairs with partial aggregation, so a seller holding a large share of the lines is combined map-side.
     """
-    pairs = items.groupBy("seller_id", "order_id").agg(F.sum("price").alias("_revenue"))
-    orders = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("rdl_total_orders"),
-                                            F.sum("_revenue").alias("rdl_total_revenue"))
+    pairs = items.groupBy("seller_id", "order_id").agg(F.sum("price").alias("revenue"))
     # A reconciled review belongs to one order, and (seller, order) pairs are distinct,
     # so each review is counted once per seller.
-    rated = (pairs.select("seller_id", "order_id")
-             .join(rdl_reviews.select("order_id", "review_score"), "order_id", "inner")
-             .groupBy("seller_id")
-             .agg(F.sum("review_score").alias("_s"), F.count("review_score").alias("_n")))
-    return (orders.join(rated, "seller_id", "left")
-            .withColumn("rdl_avg_rating",
-                        X.to_decimal(F.try_divide(F.col("_s").cast("decimal(20,0)"), F.col("_n")), 3, 2))
-            .drop("_s", "_n"))
+    scores = rdl_reviews.groupBy("order_id").agg(F.sum("review_score").alias("score_sum"), F.count("review_score").alias("scores"))
+    return pairs.join(scores, "order_id", "left").groupBy("seller_id").agg(
+        F.count("*").alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.coalesce(F.sum("score_sum"), F.lit(0)).cast("long").alias("score_sum"), F.coalesce(F.sum("scores"), F.lit(0)).cast("long").alias("scores"))
 
 
-def with_seller_totals(sellers: DataFrame, items: DataFrame, rdl_reviews: DataFrame) -> DataFrame:
+def with_seller_totals(sellers: DataFrame, sums: DataFrame) -> DataFrame:
     """Sellers with their order count, revenue and mean rating, in place of any that they have."""
-    metrics = seller_metrics(items, rdl_reviews)
+    metrics = sums.select("seller_id", F.col("orders").alias("rdl_total_orders"), F.col("revenue").alias("rdl_total_revenue"),
+                          X.to_decimal(F.try_divide(F.col("score_sum").cast("decimal(20,0)"), F.col("scores")), 3, 2).alias("rdl_avg_rating"))
     return (sellers.drop(*metrics.columns[1:]).join(metrics, "seller_id", "left")
             .withColumns({"rdl_total_orders": F.coalesce(F.col("rdl_total_orders"), F.lit(0)).cast("int"),
                           "rdl_total_revenue": F.coalesce(F.col("rdl_total_revenue"), F.lit(0)).cast("decimal(20,2)")}))
@@ -320,6 +318,6 @@ def with_seller_totals(sellers: DataFrame, items: DataFrame, rdl_reviews: DataFr
 def reconcile_sellers(sellers: DataFrame, points: DataFrame, items: DataFrame, rdl_reviews: DataFrame,
                       load_ts: dt.datetime, source_system: str = C.DEFAULT_SOURCE_SYSTEM) -> DataFrame:
     """Geocode sellers and attach their order, revenue and rating metrics."""
-    out = (with_seller_totals(_geocode(_accept_all(sellers), "seller_zip_code_prefix", points), items, rdl_reviews)
+    out = (with_seller_totals(_geocode(_accept_all(sellers), "seller_zip_code_prefix", points), seller_sums(items, rdl_reviews))
            .withColumn("rdl_active_status", F.lit("active")))
     return stamp(out, load_ts, source_system).select(*SELLER_COLUMNS)

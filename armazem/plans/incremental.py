@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from armazem.functions import constants as C
 from armazem.operators import incremental as I, reconcile as R, star
 from armazem.operators.keys import max_key
-from armazem.plans.warehouse import (POINTS, RDL_TABLES, StepLog, TableStore, Warehouse, append_process_log, load_reconciled,
-                                     log_quality, rdl_name, refresh_views, run_parallel, write_counted)
+from armazem.plans.warehouse import (KEYS_GIVEN, MONTHS_LEFT, PARTITIONS, POINTS, RDL_TABLES, SELLER_SUMS, StepLog, TableStore,
+                                     Warehouse, append_process_log, load_reconciled, log_quality, placed, rdl_name, refresh_views,
+                                     run_parallel, write_counted)
 from armazem.sources.schemas import SOURCES
 
 # Natural keys of the reconciled tables.
@@ -45,10 +46,6 @@ SALES: dict[str, Callable[[dict[str, DataFrame], dict[str, DataFrame]], DataFram
     "fact_sales": lambda rdl, dims: star.fact_rows(rdl, dims).select(*star.FACT_COLUMNS[1:]),
     "fact_sales_items": star.item_rows,
 }
-# Months that orders have left since the last load of the star.
-MONTHS_LEFT = "months_left"
-# The greatest key that the sales of each fact may have.
-KEYS_GIVEN = "sales_keys_given"
 
 
 def replace_changed(store: TableStore, table: str, rows: DataFrame) -> tuple[int, int]:
@@ -59,14 +56,14 @@ def replace_changed(store: TableStore, table: str, rows: DataFrame) -> tuple[int
     name, keys, given = rdl_name(table), RDL_KEYS[table], F.struct(*SOURCES[table][1].names)
     known = store.read(name)
     was = known.select(*keys, given.alias("_was"))
-    changed = rows.join(was, keys, "left").where(~given.eqNullSafe(F.col("_was"))).select(*known.columns)
+    changed = placed(name, rows).join(was, keys, "left").where(~given.eqNullSafe(F.col("_was"))).select(*known.columns)
     counts = write_counted(store, f"{name}_changed", changed)
     if counts[0]:
         changed = store.read(f"{name}_changed")
         if table == "orders":
             day = F.to_date("order_purchase_timestamp")
             store.append(MONTHS_LEFT, known.join(changed.select(*keys), keys, "left_semi").select(star.month_of(day).alias("month")).distinct())
-        store.write(name, known.join(changed.select(*keys), keys, "left_anti").select(*known.columns).unionByName(changed))
+        store.write(name, known.join(changed.select(*keys), keys, "left_anti").select(*known.columns).unionByName(changed), PARTITIONS.get(name))
     return counts
 
 
@@ -76,15 +73,57 @@ def _insert_writer(store: TableStore, update: tuple[str, ...] = ()):
         if table in update and store.has(name):
             return replace_changed(store, table, df)
         existing = store.read(name) if store.has(name) else None
-        fresh = I.new_rows(df, existing, RDL_KEYS[table])
+        fresh = I.new_rows(placed(name, df), existing, RDL_KEYS[table])
         obs = Observation(f"insert_{name}_{id(fresh)}")
         invalid = F.count_if(~F.col(validity)) if validity else F.lit(0).cast("long")
-        store.append(name, fresh.observe(obs, F.count(F.lit(1)).alias("rows"), invalid.alias("invalid")))
+        store.append(name, fresh.observe(obs, F.count(F.lit(1)).alias("rows"), invalid.alias("invalid")), PARTITIONS.get(name))
         m = obs.get
         return int(m.get("rows", 0)), int(m.get("invalid", 0) or 0)
     return write
 
 
+def refresh_order_totals(store: TableStore, load_ts: dt.datetime) -> None:
+    """Bring the totals on all payments of this load's orders up to date; only loads that hold an outdated one are rewritten."""
+    payments, column = store.read("rdl_payments"), PARTITIONS["rdl_payments"][0]
+    own = payments.join(payments.filter(F.col(column) == int(f"{load_ts:%Y%m%d%H%M%S}")).select("order_id").distinct(), "order_id", "left_semi")
+    totals = R.order_totals(own)
+    names = totals.columns[1:]
+    right = totals.select("order_id", F.struct(*names).alias("_totals"))
+    store.write("payments_outdated", own.join(right, "order_id").where(F.struct(*names) != F.col("_totals")).select("order_id", column, "_totals").distinct())
+    outdated = store.read("payments_outdated")
+    loads = [r[0] for r in outdated.select(column).distinct().collect()]
+    if loads:
+        new = {c: F.when(F.col("_totals").isNotNull(), F.col("_totals")[c]).otherwise(F.col(c)) for c in names}
+        rows = payments.filter(F.col(column).isin(loads)).join(outdated, ["order_id", column], "left").withColumns(new)
+        store.replace_partitions("rdl_payments", rows.select(*payments.columns), column, loads)
+
+
+def refresh_seller_totals(store: TableStore, whole: bool) -> None:
+    """Add the lines and reviews of new loads to the sellers' sums, and write their totals into the reconciled sellers.
+
+    Of earlier loads, only the lines and reviews of orders that have new ones are added up again. With `whole`, or if a
+    load time comes a second time, the sums are made anew from all rows.
+    """
+    tables = {t: store.read(rdl_name(t)) for t in ("order_items", "reviews") if store.has(rdl_name(t))}
+    if "reviews" not in tables:
+        tables["reviews"] = store.spark.createDataFrame([], "order_id string, review_score int, rdl_load_timestamp timestamp_ntz")
+    loads = {ts for (name, ts), done in I.ledger(store).items() if name in map(rdl_name, tables)}
+    added = {ts for (name, ts), done in I.ledger(store).items() if name == SELLER_SUMS and done}
+    if whole or not store.has(SELLER_SUMS):
+        sums = R.seller_sums(tables["order_items"], tables["reviews"])
+    else:
+        new = I.loaded_at(loads - added)
+        orders = tables["order_items"].filter(new).select("order_id").unionByName(tables["reviews"].filter(new).select("order_id")).distinct()
+        own = [df.join(orders, "order_id", "left_semi") for df in (tables["order_items"], tables["reviews"])]
+        before = R.seller_sums(*[df.filter(~new) for df in own])
+        figures = before.columns[1:]
+        sums = (store.read(SELLER_SUMS).unionByName(R.seller_sums(*own)).unionByName(before.select("seller_id", *[(-F.col(c)).alias(c) for c in figures]))
+                .groupBy("seller_id").agg(*[F.sum(c).cast(before.schema[c].dataType).alias(c) for c in figures]))
+    store.write(SELLER_SUMS, sums)
+    I.note_loads(store, {(SELLER_SUMS, ts): True for ts in loads})
+    store.write("rdl_sellers", R.with_seller_totals(store.read("rdl_sellers"), store.read(SELLER_SUMS)).select(*R.SELLER_COLUMNS))
+
+
 def reconcile_batch(store: TableStore, sources: dict[str, DataFrame], load_ts: dt.datetime,
                     source_system: str = C.DEFAULT_SOURCE_SYSTEM, log: StepLog | None = None, update: tuple[str, ...] = ()):
     """Insert a batch's reconciled rows whose keys are new; existing rows keep their status.
@@ -98,15 +137,13 @@ def reconcile_batch(store: TableStore, sources: dict[str, DataFrame], load_ts: d
         store.append(CATEGORY_NAMES, I.new_rows(sources["translation"].dropDuplicates(key), known, key))
     if store.has(CATEGORY_NAMES):
         sources = sources | {"translation": store.read(CATEGORY_NAMES)}
+    store.finish_replacing("rdl_payments")
+    seen = any(ts == load_ts for name, ts in I.ledger(store) if name in ("rdl_order_items", "rdl_reviews"))
     counts = load_reconciled(store, sources, load_ts, source_system, log, write=_insert_writer(store, update))
-    tables = Warehouse(store).rdl_tables()
-    refresh = {}
-    if "payments" in tables:
-        refresh["payments"] = lambda: R.with_order_totals(tables["payments"]).select(*R.PAYMENT_COLUMNS)
-    if {"sellers", "order_items", "reviews"} <= set(tables):
-        refresh["sellers"] = lambda: R.with_seller_totals(tables["sellers"], tables["order_items"],
-                                                          tables["reviews"]).select(*R.SELLER_COLUMNS)
-    run_parallel({t: (lambda t=t, rows=rows: store.write(rdl_name(t), rows())) for t, rows in refresh.items()})
+    if "payments" in counts:
+        refresh_order_totals(store, load_ts)
+    if store.has("rdl_sellers") and store.has("rdl_order_items"):
+        refresh_seller_totals(store, seen or bool({"order_items", "reviews"} & set(update)))
     return counts
 
 
@@ -129,16 +166,10 @@ def reserve_keys(store: TableStore, fact: str) -> int:
     last = given[fact] if fact in given else max_key(store.read(fact), "sales_key")
     tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions")) + 1
     store.write(KEYS_GIVEN, store.spark.createDataFrame(list((given | {fact: last + (tasks << 33)}).items()), "table_name string, last_key long").coalesce(1))
+    store.commit()
     return last
 
 
-def replace_months(store: TableStore, fact: str) -> None:
-    """Put the stored months in place of those of the fact. A later process that finds them still there does it again."""
-    months = store.read(f"{fact}_changes").select(F.col("_old")[star.FACT_PARTITION]).where("sales_key is not null").distinct()
-    store.replace_partitions(fact, store.read(f"{fact}_months"), star.FACT_PARTITION, [r[0] for r in months.collect()])
-    store.forget(f"{fact}_months")
-
-
 def update_sales(store: TableStore, fact: str, rows: DataFrame, touched: DataFrame, months: list[int]) -> int:
     """Make `rows` the sales of the touched orders, which have stored ones in these months only; returns how many are new or changed.
 
@@ -162,11 +193,8 @@ def update_sales(store: TableStore, fact: str, rows: DataFrame, touched: DataFra
     in_stale = F.col(place).isin(stale_months)
     if stale_months:
         kept = sales.filter(in_stale).join(stale.select("sales_key"), "sales_key", "left_anti").select(*sales.columns)
-        store.write(f"{fact}_months", kept.unionByName(fresh.filter(in_stale)).repartitionByRange("purchase_date", "order_id")
-                    .sortWithinPartitions("purchase_date"), [place])
-    store.commit()  # a process that takes over finds the keys given and the months to be replaced
-    if stale_months:
-        replace_months(store, fact)
+        store.replace_partitions(fact, kept.unionByName(fresh.filter(in_stale)).repartitionByRange("purchase_date", "order_id")
+                                 .sortWithinPartitions("purchase_date"), place, stale_months)
     if count:
         store.append(fact, fresh.filter(~in_stale), [place])
     return count
@@ -204,8 +232,7 @@ def load_pending_to_star(store: TableStore, log: StepLog | None = None) -> dict[
     rdl = wh.rdl_tables()
     pending = {t: I.pending_rows(store, rdl_name(t)) for t in rdl if t in STATUS_TABLES}
     for fact in SALES:
-        if store.has(f"{fact}_months"):  # an earlier load stopped while it replaced them
-            replace_months(store, fact)
+        store.finish_replacing(fact)
 
     def put(table, rows):
         def fn():

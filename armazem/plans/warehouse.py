@@ -36,6 +36,25 @@ POINTS = "geolocation_points"
 # The last table that a whole load writes.
 AUDIT_VIEW = "mv_etl_audit"
 
+# Tables that batch loads keep for the next one. A full load makes them void.
+# Each seller's sums over the lines and reviews of the loads that the ledger names for this table.
+SELLER_SUMS = "seller_sums"
+# Months that orders have left since the last load of the star.
+MONTHS_LEFT = "months_left"
+# The greatest key that the sales of each fact may have.
+KEYS_GIVEN = "sales_keys_given"
+
+# Reconciled payments lie in a directory for each load, so that a later payment of an order changes those of few loads.
+LOAD_PARTITION = "loaded"
+PARTITIONS = {"rdl_payments": [LOAD_PARTITION]}
+
+
+def placed(name: str, df: DataFrame) -> DataFrame:
+    """A reconciled table with the columns of its directories."""
+    if name not in PARTITIONS:
+        return df
+    return df.withColumn(LOAD_PARTITION, F.date_format("rdl_load_timestamp", "yyyyMMddHHmmss").cast("long"))
+
 PROCESS_LOG_SCHEMA = ("process_name string, process_type string, start_timestamp timestamp_ntz, "
                       "end_timestamp timestamp_ntz, status string, records_processed bigint, "
                       "records_rejected bigint, error_message string, process_metadata string")
@@ -145,13 +164,14 @@ def load_reconciled(store: TableStore, sources: dict[str, DataFrame], load_ts: d
     """Reconcile every present source and write the eight reconciled tables.
 
     `write(name, df, validity)` defaults to a full replacing write;
-    incremental loads pass an insert-if-absent writer instead. A source that
+    incremental loads pass an insert-if-absent writer instead, and add up the sellers' totals themselves. A source that
     is absent is skipped with the tables that need it: customers need
     geolocation, products need category names.
     """
     spark = store.spark
     log = log or StepLog()
-    write = write or (lambda name, df, validity: write_counted(store, name, df, validity))
+    whole = write is None
+    write = write or (lambda name, df, validity: write_counted(store, name, placed(name, df), validity, PARTITIONS.get(name)))
     counts: dict[str, tuple[int, int]] = {}
     # Before any row is written, so that rows of a load that stops are not taken for processed ones.
     incremental.note_loads(store, {(rdl_name(t), load_ts): False for t in sources if t in RDL_TABLES})
@@ -164,7 +184,7 @@ def load_reconciled(store: TableStore, sources: dict[str, DataFrame], load_ts: d
         return fn
 
     def stored_or_empty(table, empty):
-        return store.read(rdl_name(table)) if store.has(rdl_name(table)) else empty()
+        return store.read(rdl_name(table)) if whole and store.has(rdl_name(table)) else empty()
 
     # Wave 1: tables that need no other reconciled table.
     first = {}
@@ -278,6 +298,8 @@ def full_load(spark: SparkSession, sources: dict[str, DataFrame], store: TableSt
               check_ts: dt.datetime | None = None) -> DataFrame:
     """Run the whole load and return rows written and invalid per table."""
     log = StepLog()
+    for kept in (SELLER_SUMS, MONTHS_LEFT, KEYS_GIVEN):
+        store.forget(kept)
     try:
         rdl_counts = load_reconciled(store, sources, load_ts, source_system, log)
 

@@ -92,12 +92,23 @@ class TableStore:
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: list) -> None:
         """Put `rows` in place of the partitions of `name` in which `column` has one of the values.
 
-        The rows must have been stored before, as the plan may not read what it overwrites. A partition without any
-        row is emptied. Running it again gives the same result.
+        The rows are stored first, as no plan may read what it overwrites, and named in the manifest. A process that
+        stops in the middle therefore leaves nothing undone: `finish_replacing` does it again.
         """
+        self.write(f"{name}_replacing", rows, [column])
+        self.write(f"{name}_replaced", self.spark.createDataFrame([(v,) for v in values], self.read(name).select(column).schema).coalesce(1))
+        self.commit()
+        self.finish_replacing(name)
+
+    def finish_replacing(self, name: str) -> None:
+        """Carry out a stored replacement of partitions, if there is one. Partitions without rows are emptied."""
+        if f"{name}_replacing" not in self.paths:
+            return
+        rows, (column,) = self.read(f"{name}_replacing"), (values := self.read(f"{name}_replaced")).columns
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.paths[name])
-        for value in set(values) - {r[0] for r in rows.select(column).distinct().collect()}:
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{self.paths[name]}/{column}={value}")
+        for row in values.subtract(rows.select(column)).collect():
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{self.paths[name]}/{column}={row[0]}")
+        self.forget(f"{name}_replacing")
 
     # -- reads ----------------------------------------------------------
     def has(self, name: str) -> bool:

@@ -116,3 +116,17 @@ def test_constraint_audit_finds_planted_defects(spark):
     assert got[("dim_customer", "primary_key", "customer_key")] == 0
     assert got[("dim_customer", "length", "customer_state<=2")] == 1
     assert got[("dim_customer", "foreign_key", "geography_key->dim_geography.geography_key")] == 1
+
+
+def test_dangling_keys_are_found_in_one_scan(spark):
+    from armazem.operators.constraints import dangling_keys
+
+    def keys(column, *values):
+        return spark.createDataFrame([(v,) for v in values], f"{column} long")
+
+    names = ["customer_key", "product_key", "time_key", "seller_key", "payment_key"]
+    fact = spark.createDataFrame([(1, 1, 1, 1, 1), (2, 1, 1, 1, None), (40000, 7, 1, 1, 1)], ", ".join(f"{n} long" for n in names))
+    tables = {"fact_sales": fact, "dim_customer": keys("customer_key", 1, 2, 40000), "dim_product": keys("product_key", 1),
+              "dim_time": keys("time_key", 1), "dim_seller": keys("seller_key", 2, 3, -1), "dim_payment": keys("payment_key", 1, 2)}
+    assert {k[1] for k in dangling_keys(tables)} == {"product_key", "seller_key"}
+    assert dangling_keys({"dim_time": tables["dim_time"]}) == []
