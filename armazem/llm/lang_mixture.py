@@ -8,8 +8,6 @@ selects the set of languages.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +17,6 @@ BUCKETS = 1 << 14
 _FOLD = np.full(256, 32, np.uint32)
 _FOLD[97:123] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -111,7 +108,7 @@ def identify(docs: DataFrame, counts: dict[str, np.ndarray]) -> DataFrame:
         for batch in batches:
             out = []
             for text in batch["text"].to_pylist():
-                if not names or not text or not _LETTER.search(text):
+                if not names or not text or not any(map(str.isalpha, text)):
                     out.append(("und", 0.0, []))
                     continue
                 chosen, shares, alone = languages(trigrams(text), table, log_table, prior)

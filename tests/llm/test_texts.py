@@ -227,3 +227,9 @@ def test_dominating_sets_cost_no_sequence():
         if others is not None:
             left = Counter(items) - Counter([size, *others])
             assert 1 + fewest(tuple(sorted(left.elements(), reverse=True)), 20) == fewest(tuple(items), 20), (items, others)
+
+
+def test_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(["½", "² Ⅷ ①", "42 _", "½ a"])], "doc_id long, text string")
+    counts = lang_mixture.profiles(spark.createDataFrame([("a bird sings", "en")], "text string, lang string"))
+    assert [r.lang_pred for r in lang_mixture.identify(docs, counts).orderBy("doc_id").collect()] == ["und", "und", "und", "en"]
