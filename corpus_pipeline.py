@@ -7,18 +7,26 @@ table, and returns what it keeps; the last one returns the packed pieces.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from armazem.llm import crf_quality, decontaminate, ngram_join, packing, queries, surrogates
 from armazem.llm.frames import stored
 
 
+def _beside(docs: DataFrame, column: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """step(docs) in the columns of docs; a column that has the name of the step's result comes through unchanged."""
+    own = f"_own_{column}"
+    out = step(docs.withColumnRenamed(column, own))
+    return out.select(*[F.col(own).alias(c) if c == column else F.col(c) for c in docs.columns])
+
+
 def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = queries.quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = crf_quality.score_quality(docs, model)
-    return scored.where(scored.score >= queries.GOOD_QUALITY).select(docs.columns)
+    return _beside(docs, "score", lambda d: crf_quality.score_quality(d, model).where(F.col("score") >= queries.GOOD_QUALITY))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +41,7 @@ def texts_without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str)
 
 def texts_without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    return surrogates.with_surrogates(docs, queries.surrogate_key(spark)).select(docs.columns)
+    return _beside(docs, "n_replaced", lambda d: surrogates.with_surrogates(d, queries.surrogate_key(spark)))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
