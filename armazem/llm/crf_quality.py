@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armazem.llm.hashing import mix
+from armazem.llm.hashing import hash_words, mix
 
 _KINDS = np.zeros((6, 256), np.uint8)
 _KINDS[0, [*range(65, 91), *range(97, 123), *range(128, 256)]] = 1  # letters, or bytes of other characters
@@ -23,7 +23,6 @@ _KINDS[2, 48:58] = 1  # digits
 _KINDS[3, [*b"!\"#$%&*+/<=>@[\\]^_`{|}~"]] = 1  # signs that are rare in prose
 _KINDS[4, [*b".,;:?'()-"]] = 1  # punctuation
 _KINDS[5, [9, 10, 11, 12, 13, 32]] = 1  # white space
-_MASKS = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], np.uint64)
 OWN = 11
 #: Features of a line: one constant, its own, and those of the line before and after with a mark where there is none.
 FEATURES = 1 + OWN + 2 * (OWN + 1)
@@ -49,15 +48,13 @@ def line_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     bounds = np.stack([starts, ends], axis=1).ravel()
     counts = np.stack([np.add.reduceat(k[data], bounds, dtype=np.int32)[::2] for k in _KINDS[:5]], axis=1).astype(np.float32)
     size = (ends - starts).astype(np.float32)
-    # A word is told by its first eight bytes and its length.
-    word_end = np.flatnonzero((space[1:-7] == 1) & (space[:-8] == 0)) + 1
-    long = word_end - word_at
-    head = np.lib.stride_tricks.as_strided(data, (len(data) - 7, 8), (1, 1))[word_at].copy().view(np.uint64).ravel()
-    word = mix((head & _MASKS[np.minimum(long, 8)]) + long.astype(np.uint64))
+    word = hash_words(b"\n".join(raw).split())
     line_of = np.repeat(np.arange(len(starts)), held)
     key = np.sort((line_of.astype(np.uint64) << np.uint64(40)) | (word >> np.uint64(24)))
     distinct = np.bincount((key[np.r_[True, key[1:] != key[:-1]]] >> np.uint64(40)).astype(np.int64), minlength=len(starts))
-    content = mix(np.add.reduceat(word, np.cumsum(held) - held) + text.astype(np.uint64))
+    first_word = np.cumsum(held) - held
+    place = np.arange(len(word)) - np.repeat(first_word, held)
+    content = mix(np.add.reduceat(mix(word + place.astype(np.uint64)), first_word) + text.astype(np.uint64))
     _, which, times = np.unique(content, return_inverse=True, return_counts=True)
 
     letters, n = np.maximum(counts[:, 0], 1), held.astype(np.float32)

@@ -4,8 +4,9 @@ The vectors of the two words before a token, each through a matrix of its own, a
 up to a prediction of the token's vector. Shards of the training texts each fit
 the model by noise-contrastive estimation in numpy, and their parameters are
 averaged. For scores, matrix products over whole batches of contexts give log
-probabilities that are normalised over the vocabulary. Words outside of it share
-one place there, and divide its probability by their counts in the corpus.
+probabilities that are normalised over all words of the corpus: the most frequent
+words are predicted one by one, every other word by its class, which depends on the
+context, and then by its share of the class in the corpus.
 """
 
 from __future__ import annotations
@@ -20,34 +21,47 @@ from pyspark.sql import functions as F
 from armazem.llm.frames import stored
 from armazem.llm.hashing import hash_words, words
 
-#: Words that the model predicts one by one, and words whose counts every task knows.
-VOCABULARY, KNOWN = 2046, 1 << 16
+#: Words that the model predicts one by one, classes of all others, and words whose counts every task knows.
+VOCABULARY, CLASSES, KNOWN = 2046, 254, 1 << 16
+PLACES = VOCABULARY + CLASSES
 WIDTH, BATCH, NOISE = 24, 4096, 64
-#: A shard with fewer tokens is gone through again, up to so many times.
-SHARD_TOKENS, MOST_ROUNDS = 1 << 20, 8
-_SUFFIXES = 254
-_END = hash_words([b" "])[0]  # no word is white space
+#: Tokens that one shard of the training texts has; from so many shards on, they grow with the corpus instead.
+SHARD_TOKENS, MOST_SHARDS = 1 << 22, 100_000
+#: A corpus with fewer tokens is gone through again, up to so many times.
+LEAST_TOKENS, MOST_ROUNDS = 1 << 20, 8
+
+
+def word_ids(found: list[bytes]) -> np.ndarray:
+    """Hashes of words. The last byte is the word's class: words that end in the same two bytes share one."""
+    ends = np.frombuffer(b"".join([w[-2:].rjust(2) for w in found]), "<u2") % CLASSES
+    return hash_words(found) & np.uint64(0xFFFFFFFFFFFFFF00) | ends.astype(np.uint64)
+
+
+_END = word_ids([b" "])[0]  # no word is white space
 
 
 @dataclass
 class Counts:
-    """Frequent words (hashes, sorted) with their training counts, and the totals over all training tokens."""
+    """Frequent words (sorted ids) with their training counts, and for each class the tokens and distinct words in training."""
 
     known: np.ndarray
     counts: np.ndarray
-    tokens: int
-    distinct: int
+    class_tokens: np.ndarray
+    class_words: np.ndarray
 
     def __post_init__(self):
         order = np.argsort(-self.counts, kind="stable")[:VOCABULARY]
-        self.place = np.full(len(self.known), VOCABULARY, np.int64)
+        group = (self.known & np.uint64(0xFF)).astype(np.int64)
+        self.place = VOCABULARY + group
         self.place[order] = np.arange(len(order))
         self.log_counts = np.log10(self.counts + 0.5)
-        self.total = self.tokens + 0.5 * (self.distinct + 1)
-        weight = np.zeros(VOCABULARY + 1)
+        self.tokens = int(self.class_tokens.sum())
+        self.total = self.tokens + 0.5 * (int(self.class_words.sum()) + 1)
+        weight = np.zeros(PLACES)
         weight[: len(order)] = self.counts[order] + 0.5
-        #: What words outside the vocabulary share, those never seen included.
-        self.rest = weight[VOCABULARY] = max(self.total - weight.sum(), 0.5)
+        #: Each class also holds one word never seen.
+        weight[VOCABULARY:] = self.class_tokens + 0.5 * self.class_words + 0.5 - np.bincount(group[order], weight[: len(order)], CLASSES)
+        self.log_class = np.log10(weight[VOCABULARY:])
         self.share = weight / weight.sum()
 
 
@@ -63,7 +77,7 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text in batch["text"].to_pylist():
-                held.append(np.append(hash_words(words(text)), _END))
+                held.append(np.append(word_ids(words(text)), _END))
                 size += len(held[-1])
                 if size > 1 << 22:
                     yield flush()
@@ -83,20 +97,17 @@ def _encoded(docs: DataFrame, counts: Counts) -> DataFrame:
                 part = batch.slice(first, 2000)
                 rows: list[tuple] = []
                 for text in part["text"].to_pylist():
-                    found = words(text)
-                    w = np.append(hash_words(found), _END)
+                    w = np.append(word_ids(words(text)), _END)
                     at = np.minimum(np.searchsorted(counts.known, w), max(len(counts.known) - 1, 0))
                     hit = counts.known[at] == w if len(counts.known) else np.zeros(len(w), bool)
-                    place = np.where(hit, counts.place[at], VOCABULARY) if len(counts.known) else np.full(len(w), VOCABULARY)
-                    logs = counts.log_counts[at[hit]] if len(counts.known) else np.zeros(0)
-                    # As a context, a word outside the vocabulary is told by its last two bytes.
-                    other = np.flatnonzero(place[:-1] == VOCABULARY)
-                    ends = np.frombuffer(b"".join([found[k][-2:].rjust(2) for k in other.tolist()]), "<u2")
-                    place[other] += ends % _SUFFIXES
-                    rows.append((len(w), int(hit.sum()), logs.sum(), logs[place[hit] >= VOCABULARY].sum(),
-                                 int((place >= VOCABULARY).sum()), place.astype("<u2").tobytes(), w[~hit].view(np.int64)))
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-                names = ["n_tokens", "n_known", "logs", "outside_logs", "outside", "places", "rare"]
+                    place = VOCABULARY + (w & np.uint64(0xFF)).astype(np.int64)
+                    place[hit] = counts.place[at[hit]]
+                    logs = counts.log_counts[at[hit]]
+                    classes = place[place >= VOCABULARY] - VOCABULARY
+                    rows.append((len(w), int(hit.sum()), logs.sum(), logs[place[hit] >= VOCABULARY].sum(), counts.log_class[classes].sum(),
+                                 place.astype("<u2").tobytes(), w[~hit].view(np.int64)))
+                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.int64())]
+                names = ["n_tokens", "n_known", "logs", "outside_logs", "class_logs", "places", "rare"]
                 yield pa.RecordBatch.from_arrays(
                     [part["row"], part["doc_id"], part["training"], *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
                     ["row", "doc_id", "training", *names])
@@ -104,12 +115,12 @@ def _encoded(docs: DataFrame, counts: Counts) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "training", "text").mapInArrow(
         encode, f"row long, doc_id {kind}, training boolean, n_tokens long, n_known long, logs double, outside_logs double, "
-                "outside long, places binary, rare array<long>")
+                "class_logs double, places binary, rare array<long>")
 
 
-_START = VOCABULARY + _SUFFIXES
-_SHAPES = {"context": (_START + 1, WIDTH), "first": (WIDTH, WIDTH), "second": (WIDTH, WIDTH), "target": (VOCABULARY + 1, WIDTH),
-           "bias": (VOCABULARY + 1,)}
+_START = PLACES  # stands before the first word of a text
+_SHAPES = {"context": (PLACES + 1, WIDTH), "first": (WIDTH, WIDTH), "second": (WIDTH, WIDTH), "target": (PLACES, WIDTH),
+           "bias": (PLACES,)}
 
 
 class LogBilinear:
@@ -145,7 +156,7 @@ class LogBilinear:
         for start in range(0, len(order), BATCH):
             at = order[start : start + BATCH]
             one, two, true = contexts[0][at], contexts[1][at], target[at]
-            noise = np.minimum(np.searchsorted(cumulated, random.random(NOISE)), VOCABULARY)
+            noise = np.minimum(np.searchsorted(cumulated, random.random(NOISE)), PLACES - 1)
             near, far = self.context[one], self.context[two]
             guess, vectors = near @ self.first + far @ self.second, self.target[true]
             # Log-odds that a word is from the text and not one of the noise words.
@@ -200,7 +211,7 @@ def _contexts(places: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     one, two = np.roll(own, 1), np.roll(own, 2)
     one[first] = two[first] = _START
     two[first[size > 1] + 1] = _START
-    return one, two, np.minimum(own, VOCABULARY), first
+    return one, two, own, first
 
 
 def _slices(batches, column: str, size: int):
@@ -215,22 +226,30 @@ def _slices(batches, column: str, size: int):
 
 
 def fit_model(encoded: DataFrame, counts: Counts) -> LogBilinear:
-    """The average of models that each shard of the encoded training texts fits from the same start."""
+    """The average of models that each shard of the encoded training texts fits from the same start.
+
+    Shards and passes follow from the corpus alone, not from how its rows are stored.
+    """
+    shards = min(MOST_SHARDS, -(-counts.tokens // SHARD_TOKENS)) or 1
+    passes = max(1, min(MOST_ROUNDS, LEAST_TOKENS // max(counts.tokens, 1)))
 
     def train(batches):
-        model, seen, held = LogBilinear.new(counts.share), 0, None
+        model, seen, held = LogBilinear.new(counts.share), 0, []
         for part in _slices(batches, "places", 1 << 22):
-            one, two, target, _ = held = _contexts(part["places"].to_pylist())
+            one, two, target, _ = _contexts(part["places"].to_pylist())
             model.fit((one, two), target, counts.share)
             seen += len(target)
-        if held is not None:
-            if seen < SHARD_TOKENS:  # then the shard was one part
-                for _ in range(min(MOST_ROUNDS, SHARD_TOKENS // seen) - 1):
-                    model.fit(held[:2], held[2], counts.share)
+            if passes > 1:  # then the whole corpus is small
+                held.append(((one, two), target))
+        for _ in range(passes - 1):
+            for context, target in held:
+                model.fit(context, target, counts.share)
+        if seen:
             n = np.full(len(model.flat), float(seen))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n), dtype=np.int32)), pa.array(model.flat * n), pa.array(n)], ["k", "x", "n"])
 
-    rows = (encoded.where("training").select("places").mapInArrow(train, "k int, x double, n double")
+    rows = (encoded.where("training").select("doc_id", "places").repartition(shards, "doc_id", "places")
+            .sortWithinPartitions("doc_id", "places").mapInArrow(train, "k int, x double, n double")
             .groupBy("k").agg((F.sum("x") / F.sum("n")).alias("x")).toPandas())
     model = LogBilinear.new(counts.share)
     model.flat[rows["k"].to_numpy(np.int64)] = rows["x"]
@@ -246,7 +265,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     unseen tokens. All counts cover all training texts.
     """
     table = stored(token_counts(docs.where("training")), "counts")
-    totals = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    classes = table.groupBy(F.col("word").bitwiseAND(0xFF).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    totals = [np.bincount(classes["class"].astype(int), classes[c].astype(float), CLASSES) for c in ("n", "words")]
     # The most frequent words, as many whole ranges of counts as hold at most KNOWN of them.
     ranges = table.groupBy(F.floor(F.log2("n") * 16).alias("range")).count().orderBy(F.desc("range")).collect()
     held = np.cumsum([r["count"] for r in ranges])
@@ -254,7 +274,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rows = table.where(F.floor(F.log2("n") * 16) >= least).toPandas()
     known = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
-    counts = Counts(known[order], rows["n"].to_numpy(np.int64)[order], int(totals[0]), int(totals[1]))
+    counts = Counts(known[order], rows["n"].to_numpy(np.int64)[order], *totals)
     encoded = stored(_encoded(docs, counts), "encoded")
     model = fit_model(encoded, counts)
 
@@ -273,5 +293,4 @@ def score_texts(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(counts.tokens).cast("long").alias("train_tokens"),
                     (F.col("logs") + F.coalesce("rare_logs", zero) - F.col("n_tokens") * float(np.log10(counts.total))).alias("base_score"),
-                    (F.col("model") + F.col("outside_logs") + F.coalesce("rare_logs", zero)
-                     - F.col("outside") * float(np.log10(counts.rest))).alias("score"), "training"))
+                    (F.col("model") + F.col("outside_logs") + F.coalesce("rare_logs", zero) - F.col("class_logs")).alias("score"), "training"))

@@ -156,12 +156,42 @@ def test_scores_of_texts(spark):
     assert none.base_score == pytest.approx(0.0)
 
 
-def test_model_is_normalised():
-    share = np.full(log_bilinear.VOCABULARY + 1, 1 / (log_bilinear.VOCABULARY + 1))
-    model = log_bilinear.LogBilinear.new(share)
-    words = np.arange(log_bilinear.VOCABULARY + 1)
-    p = model.log_probabilities(np.full(len(words), 5), np.full(len(words), 9), words)
-    assert np.exp(p.astype(float)).sum() == pytest.approx(1, abs=1e-3)
+def test_probabilities_of_all_words_sum_to_one_after_any_context():
+    # More words than are predicted one by one, so that many are told by their class.
+    found = [f"w{k}{end}".encode() for k in range(1500) for end in ("ing", "ed", "s")]
+    known = np.sort(log_bilinear.word_ids(found))
+    n = np.random.default_rng(4).integers(1, 90, len(known))
+    group = (known & np.uint64(0xFF)).astype(int)
+    totals = np.bincount(group, n, log_bilinear.CLASSES), np.bincount(group, minlength=log_bilinear.CLASSES)
+    counts = log_bilinear.Counts(known, n, *totals)
+    model = log_bilinear.LogBilinear.new(counts.share)
+    model.target[:] = np.random.default_rng(5).normal(size=model.target.shape)
+    # All known words, and one unknown word of each class.
+    place = np.r_[counts.place, log_bilinear.VOCABULARY + np.arange(log_bilinear.CLASSES)]
+    within = np.where(place < log_bilinear.VOCABULARY, 0, np.r_[counts.log_counts, np.full(log_bilinear.CLASSES, np.log10(0.5))]
+                      - counts.log_class[np.maximum(place - log_bilinear.VOCABULARY, 0)])
+    after = []
+    for one, two in ((5, 9), (2100, 7)):
+        p = np.exp(model.log_probabilities(np.full(len(place), one), np.full(len(place), two), place).astype(float)) * 10**within
+        assert p.sum() == pytest.approx(1, abs=1e-3)
+        after.append(p)
+    assert (np.abs(after[0] / after[1] - 1) > 1e-4).mean() > 0.99  # every word's probability depends on its context
+
+
+def test_scores_do_not_depend_on_how_rows_are_stored(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choice(["red apple", "blue sky", "old house"]) for _ in range(9)), i % 5 != 0) for i in range(120)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, training boolean")
+    one, many = ({r.doc_id: r.score for r in log_bilinear.score_texts(docs.repartition(n)).collect()} for n in (1, 6))
+    assert one == pytest.approx(many, rel=1e-5)
+
+
+def test_lines_that_differ_late_in_a_word_are_not_repeated():
+    def repeated(text):
+        return crf_quality.line_features([text])[0][:, crf_quality.OWN].tolist()
+
+    assert repeated("международный союз\nмеждународная связ") == [0, 0]
+    assert repeated("red apple\napple red") == [0, 0] and repeated("red apple\n red  apple") == [1, 1]
 
 
 def test_packing_is_whole_and_tight(spark):
