@@ -2,9 +2,10 @@
 
 The element trees of all pages of a host are merged: elements with the same
 chain of tags and classes are one node. A node is important if its presentation
-or its content varies between pages, as measured by entropy; a branch that looks
-and reads the same everywhere is not. Low-importance branches are removed from
-each page, and so is what its markup declares to be no part of the article.
+or its content varies between pages, as measured by entropy. Content is measured by
+the phrases and numbers of a node, so that a notice with another date on each page
+still counts as one that always reads the same. Low-importance nodes are removed
+from each page, and so is what its markup declares to be no part of the article.
 """
 
 from __future__ import annotations
@@ -22,15 +23,18 @@ from xxhash import xxh3_64_intdigest
 from armazem.llm.frames import stored
 
 #: Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|iframe|svg|math|canvas|object|select|textarea|title|audio|video"
+_SILENT = "annotation-xml|annotation|script|style|noscript|template|iframe|svg|canvas|object|select|textarea|title|audio|video"
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({_SILENT})\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*+>|\Z)"""
     r"""|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 #: Elements that run within a line of text. All others begin a block and are nodes of the tree.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output q ruby rt s samp "
-                    "small span strike strong sub sup time tt u var wbr".split())
-_EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+                    "small span strike strong sub sup time tt u var wbr "
+                    # Formulas.
+                    "math semantics menclose mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub "
+                    "msubsup msup mtable mtd mtext mtr munder munderover".split())
+_EMPTY = frozenset("area base col embed img input link meta param source track".split())
 _BOILERPLATE = frozenset("nav footer aside form menu button dialog head fieldset".split())
 _MAIN = frozenset(["article", "main"])
 #: Words in class, id or role that declare something else than the article.
@@ -40,6 +44,12 @@ _DECLARED = frozenset(
     "modal overlay newsletter subscribe subscription signup login search share sharing social related recommended recommendations "
     "comment comments commentlist disqus replies respond widget widgets pagination pager toolbar copyright disclaimer skip".split())
 _HEADERS = frozenset("header masthead topbar".split())
+_COMMENTS = frozenset("comment comments commentlist disqus replies respond".split())
+#: Names such as with-sidebar and no-footer tell what is around or missing, not what an element is.
+_LAYOUT = re.compile(r"(?<![\w-])(?:with|without|has|no)[-_][\w-]+")
+#: Related work is part of an article; related links are not.
+_TOPIC = re.compile(r"\b(?:related|recommended)[-_](?=(?:work|research|studies|literature|methods?|concepts?|dos(?:es?|age))\b)")
+_PHRASE = re.compile(r"[^\W\d_]+(?:['’ -]+[^\W\d_]+)*|\d+")
 #: Elements that end when another of their kind begins, and where the search for the open one stops.
 _SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"),
              "option": ("select",)}
@@ -58,9 +68,34 @@ class Page:
     #: "holds": around the article.
     declared: list[bool | str | None] = field(default_factory=lambda: [None])
     text: list[tuple[int, str, bool]] = field(default_factory=list)
+    #: Elements that only their class, id or role declares to be no part of the article, comments apart.
+    named: list[int] = field(default_factory=list)
 
 
 def parse(html: str | None) -> Page:
+    """The elements and texts of a page.
+
+    Names are evidence only: on a page without article or main element, one that declares nine tenths of the text to be no
+    part of the article is passed over.
+    """
+    wrappers: set[int] = set()
+    while True:
+        page = _parse(html, wrappers)
+        if not page.named or True in page.declared:
+            return page
+        size = [0] * len(page.tag)
+        for at, piece, _ in page.text:
+            size[at] += len(piece.strip())
+        for k in range(len(page.tag) - 1, 0, -1):
+            size[page.parent[k]] += size[k]
+        around = {k for k in page.named if size[k] and size[k] >= 0.9 * size[0]}
+        if not around:
+            return page
+        wrappers |= around
+
+
+def _parse(html: str | None, wrappers: set[int]) -> Page:
+    """`wrappers` are places of elements whose names say nothing."""
     page = Page()
     if not html:
         return page
@@ -74,16 +109,14 @@ def parse(html: str | None) -> Page:
         say(html[at : m.start()])
         at = m.end()
         tag = m[3] and m[3].lower()
-        if not tag:
-            if m[1]:
-                say(" ")
+        if not tag or tag in _EMPTY:
             continue
         if tag in _INLINE:
             if tag == "a":
                 links = 0 if m[2] else 1
             continue
         say(" ")
-        if tag in _EMPTY or tag in ("html", "body"):
+        if tag in ("br", "hr", "html", "body"):
             continue
         if m[2]:
             for k in range(len(stack) - 1, 0, -1):
@@ -103,11 +136,16 @@ def parse(html: str | None) -> Page:
         attributes = {a[0].lower(): a[1] or a[2] or a[3] for a in _ATTRIBUTE.findall(m[4])} if m[4].strip("/ \n") else {}
         names = re.findall(r"[a-z]+", " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower())
         above = page.declared[stack[-1]]
+        told = _declaring(attributes) if names and len(page.tag) not in wrappers else frozenset()
         if tag in _MAIN and "comment" not in names and "comments" not in names:
             declared = above is not False or None
-        elif (tag in _BOILERPLATE or not _DECLARED.isdisjoint(names) or attributes.get("aria-hidden") == "true" or "hidden" in attributes
-              or above is not True and (tag == "header" or not _HEADERS.isdisjoint(names))):
+        elif (tag in _BOILERPLATE or attributes.get("aria-hidden") == "true" or "hidden" in attributes
+              or above is not True and tag == "header"):
+            declared = False
+        elif not _DECLARED.isdisjoint(told) or above is not True and not _HEADERS.isdisjoint(told):
             declared = False
+            if above is not False and _COMMENTS.isdisjoint(told):
+                page.named.append(len(page.tag))
         else:
             declared = above if above is False or not names else None
         label = f"{tag}.{'.'.join(names)}" if names else tag
@@ -127,17 +165,29 @@ def parse(html: str | None) -> Page:
     return page
 
 
-def features(page: Page) -> list[tuple[int, str, int, int]]:
-    """(node, label, presentation, content) of every element: hashes of the tags below it and of all text within it."""
-    style, content = [0] * len(page.tag), [0] * len(page.tag)
+def _declaring(attributes: dict[str, str]) -> frozenset[str]:
+    """The words of an element's names that may tell what it is."""
+    names = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower()
+    return frozenset(re.findall(r"[a-z]+", _TOPIC.sub("", _LAYOUT.sub("", names))))
+
+
+def features(page: Page) -> dict[int, tuple[str, int, dict[int, int]]]:
+    """For every node on a page: its label, a hash of the tags below it, and its own phrases (hashes) with their words.
+
+    A number counts as one word. The article's own elements always stay, so their phrases are left out.
+    """
+    style, found = [0] * len(page.tag), {}
+    for k in range(len(page.tag) - 1, -1, -1):
+        if k:
+            style[page.parent[k]] = (style[page.parent[k]] * 1000003 + page.node[k]) & _MASK
+        label, look, phrases = found.get(page.node[k], (page.label[k], 0, {}))
+        found[page.node[k]] = label, (look * 31 + style[k]) & _MASK, phrases
     for at, piece, _ in page.text:
-        if words := piece.split():
-            content[at] = (content[at] * 1000003 + xxh3_64_intdigest(" ".join(words))) & _MASK
-    for k in range(len(page.tag) - 1, 0, -1):
-        up = page.parent[k]
-        style[up] = (style[up] * 1000003 + page.node[k]) & _MASK
-        content[up] = (content[up] * 1000003 + content[k]) & _MASK
-    return list(zip(page.node, page.label, style, content, strict=True))
+        if page.declared[at] is not True and not piece.isspace():
+            phrases = found[page.node[at]][2]
+            for phrase in _PHRASE.findall(piece):
+                phrases[xxh3_64_intdigest(phrase)] = phrase.count(" ") + 1
+    return found
 
 
 def main_text(page: Page, unimportant: set[int]) -> str:
@@ -172,7 +222,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """The merged trees of all hosts of pages (url, html).
 
     Copies of a page on a host count as one page. Returns host, node (a hash of the chain of tags and classes), label (its
-    last link), pages (elements merged into the node), presentation and content: the entropy of what is found there, from 0 (always the same) to 1 (never the same).
+    last link), pages (that have the node), presentation and content: how much they vary, from 0 (the same on all pages) to
+    1 (never the same). Presentation is the entropy of the tags below the node. Content is the mean over the node's own words
+    of 1 - log(pages with the word's phrase) / log(pages), null if the node has no text of its own.
     Tasks add up equal features before they are shuffled; no host's pages come together anywhere.
     """
 
@@ -180,38 +232,45 @@ def style_tree(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found: Counter = Counter()
             for h, html, copies in zip(*(batch[c].to_pylist() for c in ("host", "html", "copies")), strict=True):
-                for node, label, style, content in features(parse(html)):
+                for node, (label, style, phrases) in features(parse(html)).items():
                     found[h, node, label, 0, style] += 1 / copies
-                    found[h, node, label, 1, content] += 1 / copies
+                    for phrase, size in phrases.items():
+                        found[h, node, None, size, phrase] += 1 / copies
             if found:
-                h, node, label, kind, value = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(h), _signed(node), pa.array(label), pa.array(kind, pa.int32()), _signed(value),
-                                                  pa.array(found.values(), pa.float64())], ["host", "node", "label", "kind", "value", "n"])
+                h, node, label, size, value = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(h), _signed(node), pa.array(label, pa.string()), pa.array(size, pa.int32()), _signed(value),
+                                                  pa.array(found.values(), pa.float64())], ["host", "node", "label", "words", "value", "n"])
 
     hosted = pages.select(host("url").alias("host"), "html", F.md5("html").alias("digest"))
     # Stored, so that its size is known: if it is small, the pages are not shuffled. Each copy counts as its share of a page.
     copied = stored(hosted.where("digest is not null").groupBy("host", "digest").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
     rows = (hosted.join(copied, ["host", "digest"], "left").select("host", "html", F.coalesce("copies", F.lit(1)).alias("copies"))
-            .mapInArrow(count, "host string, node long, label string, kind int, value long, n double"))
-    sums = rows.groupBy("host", "node", "label", "kind", "value").agg(F.round(F.sum("n")).cast("long").alias("n"))
-    total = F.sum("n")
-    entropy = F.when(total > 1, (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)).otherwise(1.0)
-    kinds = sums.groupBy("host", "node", "label", "kind").agg(total.alias("pages"), entropy.alias("importance"))
-    return kinds.groupBy("host", "node", "label").agg(
-        F.max("pages").alias("pages"), F.max(F.when(F.col("kind") == 0, F.col("importance"))).alias("presentation"),
-        F.max(F.when(F.col("kind") == 1, F.col("importance"))).alias("content"))
+            .mapInArrow(count, "host string, node long, label string, words int, value long, n double"))
+    sums = (rows.groupBy("host", "node", "words", "value").agg(F.max("label").alias("label"), F.round(F.sum("n")).cast("long").alias("n"))
+            .withColumn("same", F.col("n") * F.log("n")))
+    look = F.col("words") == 0  # rows of presentation; all others are phrases
+    nodes = sums.groupBy("host", "node").agg(
+        F.max("label").alias("label"), F.sum(F.when(look, F.col("n"))).alias("pages"), F.sum(F.when(look, F.col("same"))).alias("looks_same"),
+        F.sum(F.when(~look, F.col("words") * F.col("same"))).alias("reads_same"), F.sum(F.when(~look, F.col("words") * F.col("n"))).alias("said"))
+
+    def varies(same: str, total: str) -> Column:
+        part = F.greatest(1 - F.col(same) / (F.col(total) * F.log("pages")), F.lit(0.0))
+        return F.when(F.col(total).isNotNull(), F.when(F.col("pages") > 1, part).otherwise(1.0))
+
+    return nodes.select("host", "node", "label", "pages", varies("looks_same", "pages").alias("presentation"),
+                        varies("reads_same", "said").alias("content"))
 
 
 def extract_main_text(pages: DataFrame, importance: float = 0.2, least_pages: int = 8) -> DataFrame:
     """The main text of every row of pages (page_id, url, html; other columns are ignored).
 
-    Returns page_id, url, text and n_chars. A branch is removed if its content and presentation are less important than
-    `importance` on a host where it was seen at least `least_pages` times, copies of a page counted once. `article` and `main` elements and their plain
+    Returns page_id, url, text and n_chars. A node is removed if its content and presentation are less important than
+    `importance` on a host where at least `least_pages` pages have it, copies of a page counted once. `article` and `main` elements and their plain
     markup always stay; menus, headers, footers, forms, adverts, notices and comments that say so in their tag, class, id
     or role always go. Null html gives an empty text; pages without a host are judged together.
     """
     # Stored, so that its size is known: if it is small, the pages are not shuffled to their hosts.
-    low = stored(style_tree(pages).where((F.col("pages") >= least_pages) & (F.greatest("presentation", "content") < importance))
+    low = stored(style_tree(pages).where((F.col("pages") >= least_pages) & (F.col("presentation") < importance) & (F.col("content") < importance))
                  .groupBy("host").agg(F.collect_set("node").alias("low")), "unimportant")
 
     def extract(batches):

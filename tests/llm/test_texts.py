@@ -84,6 +84,30 @@ def test_copies_of_a_page_do_not_make_its_text_unimportant(spark):
     assert style_tree.style_tree(pages).where("host = 'b.example.com' and pages != 10").isEmpty()
 
 
+def test_names_of_elements_are_evidence_only():
+    def text(html):
+        return style_tree.main_text(style_tree.parse(html), set())
+
+    for name in ("layout with-sidebar", "no-sidebar", "sidebar page"):
+        assert text(f"<div class='{name}'><p>The whole story of it</p><div class='sidebar'>no</div></div>") == "The whole story of it"
+    assert text("<article><p>a</p><section id='related-work'>b</section><div class='related-posts'>no</div></article>") == "a b"
+    assert text("<p>Short</p><div class='comments'><p>no, much longer than all of the rest, as comments often are</p></div>") == "Short"
+    assert text("<p>Hi<img src=x>, you<script>no</script>! <math><mi>x</mi><mo>=</mo><mn>2</mn></math><br>end</p>") == "Hi, you! x=2 end"
+
+
+def test_importance_of_nodes_equals_a_count_by_hand(spark):
+    # Made-up pages: a notice that differs by a number only, and stories of which two are the same.
+    stories = [f"story of {w}" for w in "ants bees cats dogs eels foxes goats hens ibises".split()] + ["story of ants"]
+    pages = [f"<div class='end'>All rights reserved by this site and its many owners, visit {k}</div><div class='story'>{t}</div>"
+             for k, t in enumerate(stories)]
+    docs = spark.createDataFrame([(k, f"http://a.example.com/{k}", p) for k, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.label: r for r in style_tree.style_tree(docs).collect()}
+    assert {r.pages for r in got.values()} == {10} and {r.presentation for r in got.values()} == {0.0} and got["body"].content is None
+    assert got["div.end"].content == pytest.approx(1 / 12)  # 11 words are on all pages, one number is on a page of its own
+    assert got["div.story"].content == pytest.approx(1 - 2 * math.log(2) / (10 * math.log(10)))
+    assert {r.page_id: r.text for r in style_tree.extract_main_text(docs).collect()} == dict(enumerate(stories))
+
+
 def spoken(rng, syllables, n):
     return " ".join("".join(rng.choice(syllables) for _ in range(3)) for _ in range(n))
 
