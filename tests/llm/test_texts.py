@@ -51,6 +51,31 @@ def test_every_mention_and_all_secrets_and_numbers_are_replaced():
     assert [e[2] for e in S.entities(new)] == [e[2] for e in S.entities(text)]
 
 
+def test_one_person_has_one_surrogate():
+    s = S.Surrogates("k")
+
+    def new(text):
+        return S.replaced(text, s)[0]
+
+    one, two = new("Dr. Anna Smith and Mrs. Anna Smith").split(" and ")
+    assert one.split(" ")[1:] == two.split(" ")[1:]
+    full, short = new("Mr. John Smith met Mr. John").split(" met ")
+    assert full.split(" ")[1] == short.split(" ")[1]
+    compact, spaced = new("+14995550103 or +1 499 555 0103").split(" or ")
+    assert compact == spaced.replace(" ", "") != "+14995550103"
+    assert s.of("surname-m", "smith")[:6] == s.of("given-f", "smith")[:6] and s.stem("smith") != s.stem("smyth")
+
+
+def test_people_without_a_title_accounts_and_addresses():
+    text = "My name is Jane Miller. Jane's account is DE89 3704 0044 0532 0130 00, host 2001:db8::17, phone 030 12345678.\nRegards,\nJane Miller"
+    new, n = S.replaced(text, S.Surrogates("k"))
+    assert [e[2] for e in S.entities(new)] == [e[2] for e in S.entities(text)] and n == 8
+    assert not any(old in new for old in ("Jane", "Miller", "3704 0044", "2001:db8::17", "12345678"))
+    assert new.count(new.split(" ")[3]) == 3  # the given name
+    for clean in ("Dear Hiring Manager, at 12:30:45 use std::vector, DE89 3704 0044 0532 0130 01.", "Dear Sir Or Madam", "1/2 0:1 a::b"):
+        assert S.replaced(clean, S.Surrogates("k")) == (clean, 0)
+
+
 def test_cipher_is_one_to_one():
     s = S.Surrogates("k")
     assert len({tuple(s.permuted([a, b, c], [10, 26, 3], "x")) for a in range(10) for b in range(26) for c in range(3)}) == 780
