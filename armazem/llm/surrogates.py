@@ -192,7 +192,11 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
             found.append((start, start + len(word), kind, word.lower()))
             taken.insert(k, (start, start + len(word)))
 
-    people = [(m.start(3), m[3].split(" "), _GENDER[m[1].casefold()]) for m in _NAMES.finditer(text)]
+    people = []
+    for m in _NAMES.finditer(text):
+        words = m[3].split(" ")
+        ends = next((k for k, w in enumerate(words) if w.casefold() in _GENDER or w in ("And", "Or")), len(words))  # Dear Sir Or Madam
+        people.append((m.start(3), words[:ends], _GENDER[m[1].casefold()]))
     small = text.lower()
     for m in _INTRODUCED.finditer(text) if any(cue in small for cue in _CUES) else ():
         words = m[1].split(" ")
