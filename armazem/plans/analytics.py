@@ -67,6 +67,41 @@ def customer_repeat_purchases(orders: DataFrame, customers: DataFrame, items: Da
             .withColumn("is_repeat", F.col("orders") > 1))
 
 
+def _fifth(people: DataFrame, measure: str, score: str) -> DataFrame:
+    """(measure, score) of each distinct value: 1 to 5 by the share of people with a smaller one.
+
+    People are counted by value first, then by value range. Only the ranges, a few thousand at any size, are put in order in
+    one task.
+    """
+    x = F.col(measure).cast("double")
+    values = (people.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_range", F.floor(F.signum(x) * F.log2(1 + F.abs(x)) * 64)))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    everyone = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = (values.groupBy("_range").agg(F.sum("_n").alias("_n"))
+              .select("_range", F.coalesce(F.sum("_n").over(before.orderBy("_range")), F.lit(0)).alias("_below"),
+                      F.sum("_n").over(everyone).alias("_people")))
+    within = F.coalesce(F.sum("_n").over(before.partitionBy("_range").orderBy(measure)), F.lit(0))
+    return (values.withColumn("_within", within).join(ranges, "_range")
+            .select(measure, F.expr("1 + (5 * (_below + _within)) div _people").cast("int").alias(score)))
+
+
+def customer_segments(purchases: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 (best) of each person's recency, frequency and value, and the segment that the three make.
+
+    purchases has a row for each person as from customer_repeat_purchases. Equal people score equally.
+    """
+    latest = purchases.agg(F.max("last_purchase")).scalar()
+    people = (purchases.withColumn("recency_days", X.floor_days(X.seconds_between(F.col("last_purchase"), latest)))
+              .withColumn("_recency", -F.col("recency_days"))
+              .select("customer_unique_id", "recency_days", "_recency", "orders", "items_value"))
+    scored = people
+    for measure, score in (("_recency", "recency_score"), ("orders", "frequency_score"), ("items_value", "value_score")):
+        scored = scored.join(_fifth(people, measure, score), measure)
+    scores = ["recency_score", "frequency_score", "value_score"]
+    return scored.select("customer_unique_id", "recency_days", "orders", "items_value", *scores, F.concat(*scores).alias("segment"))
+
+
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     months = (_people_orders(orders, customers)
               .select("customer_unique_id", X.month_start(F.col("order_purchase_timestamp")).alias("_month"))

@@ -284,6 +284,8 @@ delivery_performance_by_state = _analytics(lambda wh: _a().delivery_performance_
 customer_repeat_purchases = _analytics(lambda wh: _a().customer_repeat_purchases(wh.rdl("orders"),
                                                                                   wh.rdl("customers"),
                                                                                   wh.rdl("order_items")))
+customer_segments = _analytics(lambda wh: _a().customer_segments(_a().customer_repeat_purchases(
+    wh.rdl("orders"), wh.rdl("customers"), wh.rdl("order_items"))))
 cohort_retention = _analytics(lambda wh: _a().cohort_retention(wh.rdl("orders"), wh.rdl("customers")))
 review_score_by_delay = _analytics(lambda wh: _a().review_score_by_delay(wh.rdl("reviews"), wh.rdl("orders")))
 payment_mix_by_month = _analytics(lambda wh: _a().payment_mix_by_month(wh.rdl("payments"), wh.rdl("orders")))
