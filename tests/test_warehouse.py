@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from armazem.functions import expressions as X
 from armazem.operators import star
 from armazem.plans import olap
 from armazem.plans.incremental import incremental_load
@@ -159,3 +160,22 @@ def test_geography_links_resolve_to_the_same_zip(wh):
         joined = linked.join(geo, "geography_key")
         assert joined.count() == linked.count()
         assert joined.filter(F.col(zip_col) != F.col("zip_code_prefix")).count() == 0
+
+
+def test_both_facts_come_from_lines_joined_once(spark, wh, capsys):
+    wh.store.write("lines_of_test", star.by_date(star.sold_lines(wh.rdl_tables(), wh.dims())))
+    lines = wh.store.read("lines_of_test")
+    for rows in (star.sales_rows, star.item_rows):
+        star.fact_layout(rows(lines, wh.dims()), placed=True).explain()
+        plan = capsys.readouterr().out
+        assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    wh.store.forget("lines_of_test")
+
+
+def test_packed_ids_are_told_apart_and_come_back(spark):
+    # Made-up ids: digits, capitals, an odd number of digits, other text, none.
+    ids = ["00ff", "00FF", "0ff", "ff", "", "pedido-1", "çã", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", X.packed_id(F.col("id")))
+    got = rows.select("id", "packed", X.unpacked_id(F.col("packed")).alias("back")).collect()
+    assert [r.back for r in got] == ids
+    assert len({r.packed and bytes(r.packed) for r in got}) == len(ids)
