@@ -146,3 +146,13 @@ def test_installment_classes(spark):
     df = spark.createDataFrame([(0,), (1,), (6,), (7,), (13,), (None,)], "n int")
     got = [r[0] for r in df.select(X.installment_class(F.col("n"))).collect()]
     assert got == ["Short Term", "Cash/Single Payment", "Short Term", "Medium Term", "Long Term", "Long Term"]
+
+
+def test_payments_are_shuffled_once(spark, capsys):
+    # Made-up payments; the first comes twice.
+    rows = [("o1", 1, "voucher", 1, Decimal("5.00"))] * 2 + [("o1", 2, None, 1, Decimal("7.00")), ("o2", 1, "boleto", 1, Decimal("1.00"))]
+    out = R.reconcile_payments(spark.createDataFrame(rows, schemas.PAYMENTS), LOAD)
+    out.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    got = {(r.order_id, r.payment_sequential): (r.rdl_total_order_value, r.rdl_payment_method_count, r.rdl_is_multi_payment) for r in out.collect()}
+    assert got == {("o1", 1): (Decimal("12.00"), 1, True), ("o1", 2): (Decimal("12.00"), 1, True), ("o2", 1): (Decimal("1.00"), 1, False)}
