@@ -14,16 +14,18 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from armazem.llm.frames import by_key, columns, components, smallest_linked, stored
+from armazem.llm.frames import by_key, components, smallest_linked, stored
 from armazem.llm.hashing import constants, hash_words, mix, shingles, words
 
 HASHES, ROWS, STEP = 128, 4, 16
 #: Largest number of documents of a bucket, and of 5-grams of a group, that one block holds.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 20
+#: Places that ids are dealt to, to tell which texts are needed before any is moved.
+PLACES = 1 << 25
 _PAIRS = 1 << 18
 _FACTORS = (constants(HASHES, 1) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (constants(HASHES, 2) >> np.uint64(32)).astype(np.uint32)
@@ -85,29 +87,47 @@ def pairs_within(ends: np.ndarray):
         start = end
 
 
+def band_keys(sig: np.ndarray) -> np.ndarray:
+    """One key for each band of each signature."""
+    parts = sig.astype(np.uint64).reshape(len(sig), HASHES // ROWS, ROWS)
+    key = np.broadcast_to(np.arange(1, HASHES // ROWS + 1, dtype=np.uint64), parts.shape[:2])
+    for k in range(ROWS):
+        key = mix(key + parts[:, :, k])
+    return key.view(np.int64)
+
+
 def _features(batches):
+    """Digest and size of each text's 5-grams, the band keys of its signature, and the last byte of each MinHash value.
+
+    Different values share that byte once in 256 times, so a comparison of the bytes keeps every pair that one of the
+    whole values keeps, and few more.
+    """
     for batch in batches:
         sets = [np.unique(shingles(hash_words(words(t)))) for t in batch["text"].to_pylist()]
         full = [k for k, s in enumerate(sets) if len(s)]
+        found = signatures([sets[k] for k in full])
         sig: list[bytes | None] = [None] * len(sets)
-        for k, row in zip(full, signatures([sets[k] for k in full]), strict=True):
+        for k, row in zip(full, found.astype(np.uint8), strict=True):
             sig[k] = row.tobytes()
+        ends = np.cumsum([0, *(HASHES // ROWS if len(s) else 0 for s in sets)], dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-             pa.array([len(s) for s in sets], pa.int64()), pa.array(sig, pa.binary())], ["doc_id", "digest", "size", "sig"])
+             pa.array([len(s) for s in sets], pa.int64()), pa.array(sig, pa.binary()),
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(band_keys(found).ravel()))], ["doc_id", "digest", "size", "sig", "bands"])
 
 
-def _bands(batches):
-    """A row (band key, node) for each band of each signature."""
-    for batch in batches:
-        if batch.num_rows:
-            c = columns(batch)
-            sig = np.frombuffer(b"".join(c["sig"]), np.uint32).reshape(-1, HASHES).astype(np.uint64)
-            for band in range(HASHES // ROWS):
-                key = np.full(len(sig), band + 1, np.uint64)
-                for k in range(band * ROWS, (band + 1) * ROWS):
-                    key = mix(key + sig[:, k])
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(c["node"])], ["band", "node"])
+def _buckets(texts: DataFrame) -> DataFrame:
+    """(band, node, n) of the texts that share a band key with others; n is how many do.
+
+    Near copies share most of their bands. Of the buckets with the same members, one is enough to compare them.
+    """
+    bands = texts.select("node", F.explode("bands").alias("band"))
+    full = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(bands.join(full, "band").select("band", "node", "n"), "buckets")
+    same = [F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
+            F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")]
+    chosen = members.groupBy("band").agg(*same).groupBy("n", "low", "high", "x", "y").agg(F.min("band").alias("band"))
+    return members.join(chosen.select("band"), "band", "left_semi")
 
 
 def _blocked(df: DataFrame, key: str, blocks: str) -> DataFrame:
@@ -126,7 +146,7 @@ def _candidates(fewest: tuple[int, ...]):
         change = np.flatnonzero((np.diff(g["group"]) != 0) | (np.diff(g["i"]) != 0) | (np.diff(g["j"]) != 0)) + 1
         cuts = np.r_[0, change, len(g["group"])]
         ends = np.repeat(cuts[1:], np.diff(cuts))
-        sig = np.frombuffer(b"".join(g["sig"]), np.uint32).reshape(-1, HASHES)
+        sig = np.frombuffer(b"".join(g["sig"]), np.uint8).reshape(-1, HASHES)
         label = np.arange(len(sig))
         for a, b in pairs_within(ends):
             left = plausible(sig, a, b, fewest)
@@ -137,11 +157,33 @@ def _candidates(fewest: tuple[int, ...]):
     return run
 
 
-def _sets(batches):
-    for batch in batches:
-        sets = [np.unique(shingles(hash_words(words(t)))).tobytes() for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array([xxh3_128_digest(s) for s in sets], pa.binary()),
-                                          pa.array(sets, pa.binary())], ["digest", "shingles"])
+def _place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(PLACES))
+
+
+def _places(ids: DataFrame, column: str) -> np.ndarray:
+    """A bit for each place, set if one of the ids falls there; at most PLACES / 8 bytes whatever the number of ids."""
+    place = _place(column) + 1
+    found = (ids.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+             .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    out = np.zeros((PLACES >> 15, 4096), np.uint8)
+    for r in found:
+        out[r.bucket - 1] = np.frombuffer(r.bits, np.uint8)
+    return out.ravel()
+
+
+def _sets(wanted: np.ndarray):
+    """The 5-grams of the texts whose place is wanted, which are few more than those whose id is."""
+
+    def run(batches):
+        for batch in batches:
+            place = batch["place"].to_numpy()
+            batch = batch.filter(pa.array((wanted[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+            sets = [np.unique(shingles(hash_words(words(t)))).tobytes() for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([xxh3_128_digest(s) for s in sets], pa.binary()),
+                                              pa.array(sets, pa.binary())], ["digest", "shingles"])
+
+    return run
 
 
 def shared(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -212,23 +254,21 @@ def _grouped(docs: DataFrame, threshold: float, tolerance: float = 1e-6) -> Data
     """`ngram_jaccard_join` with the digest of each text's 5-grams and a number of its group; both are null without words."""
     fewest = fewest_matches(threshold, tolerance)
     features = stored(docs.select("doc_id", "text").mapInArrow(
-        _features, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, size long, sig binary"), "features")
+        _features, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, size long, sig binary, bands array<long>"), "features")
     texts = stored(features.where("size > 0").groupBy("digest")
                    .agg(F.min("doc_id").alias("lead"), F.count("*").alias("copies"), F.first("size").alias("size"),
-                        F.first("sig").alias("sig"))
+                        F.first("sig").alias("sig"), F.first("bands").alias("bands"))
                    .withColumn("node", F.monotonically_increasing_id()), "texts")
 
-    bands = texts.select("node", "sig").mapInArrow(_bands, "band long, node long")
-    full = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = (bands.join(full, "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCS)).drop("n")
-               .join(texts.select("node", "sig"), "node"))
+    members = _buckets(texts).withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCS)).drop("n").join(texts.select("node", "sig"), "node")
     edges = by_key(_blocked(members, "band", "blocks"), ["group", "i", "j"], _candidates(fewest), "a long, b long", whole=True)
     candidates = stored(components(edges), "candidates")
 
-    chosen = texts.drop("sig").join(candidates, "node")
+    chosen = texts.drop("sig", "bands").join(candidates, "node")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum(F.col("size") + 1024) / BLOCK_SHINGLES).alias("blocks"))
-    sets = (docs.select("doc_id", "text").join(chosen.select(F.col("lead").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .select("text").mapInArrow(_sets, "digest binary, shingles binary").dropDuplicates(["digest"]))
+    # A join by doc_id would shuffle every text. The join by digest leaves out what was not chosen.
+    sets = (docs.select("text", _place("doc_id").alias("place")).mapInArrow(_sets(_places(chosen, "lead")), "digest binary, shingles binary")
+            .join(chosen.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]))
     grouped = chosen.join(blocks, "component").join(sets, "digest").select("component", "blocks", "node", "copies", "shingles")
     checked = stored(by_key(_blocked(grouped, "component", "blocks"), ["group", "i", "j"], _verified(threshold, fewest),
                             "a long, b long, links long"), "checked")
