@@ -6,7 +6,7 @@ import pytest
 
 from armazem.llm.decontaminate import RADIUS, ItemIndex, benchmark_passages, without_leaks
 from armazem.llm.hashing import hash_words, shingles, words
-from armazem.llm.ngram_join import fewest_matches, ngram_jaccard_join, one_of_each_group
+from armazem.llm.ngram_join import _buckets, fewest_matches, ngram_jaccard_join, one_of_each_group
 
 
 def prose(seed: int, n: int) -> list[str]:
@@ -71,6 +71,11 @@ def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
     assert Counter((r.doc_id, (r.text or "").lower()) for r in got) == Counter([(1, one), (5, two), (5, three), (8, ""), (8, "")])
 
 
+def test_buckets_with_the_same_members_are_compared_once(spark):
+    texts = spark.createDataFrame([(1, [10, 20, 30]), (2, [10, 20, 31]), (3, [11, 21, 30]), (4, [12, 22, 32])], "node long, bands array<long>")
+    assert sorted((r.band, r.node) for r in _buckets(texts).collect()) == [(10, 1), (10, 2), (30, 1), (30, 3)]
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     fewest = fewest_matches(0.8, 1e-6)
     assert all(n <= 0.8 * 16 * (k + 1) for k, n in enumerate(fewest))

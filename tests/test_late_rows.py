@@ -94,3 +94,13 @@ def test_absent_sources_and_failed_loads(spark, data_root):
         full_load(spark, broken, failed)
     log = TableStore.open(spark, failed.root).read("etl_process_log").filter("status = 'failed'").first()
     assert log.process_name == "products" and "x" * 3000 in log.error_message
+
+
+def test_sales_of_new_orders_are_not_compared_with_stored_ones(spark, whole):
+    sources, store = mini_sources(spark), new_store(spark, "new-orders")
+    for own, ts in (("order_id != 'o1'", T1), ("order_id = 'o1'", T2)):
+        batch = {n: df.filter(own) if "order_id" in df.columns else df for n, df in sources.items()}
+        reconcile_batch(store, batch, ts, log=StepLog())
+        load_pending_to_star(store)
+    assert content(store) == whole
+    assert store.read("fact_sales_changes").isEmpty()
