@@ -21,11 +21,22 @@ def normalized_text(msg: Column) -> Column:
     return F.lower(F.trim(msg))
 
 
+def has_message() -> Column:
+    return F.col("review_comment_message").isNotNull() & (F.trim("review_comment_message") != "")
+
+
 def with_messages(reviews: DataFrame) -> DataFrame:
     """Reviews with a non-blank message, text normalised for case and surrounding spaces."""
-    return (reviews.filter(F.col("review_comment_message").isNotNull()
-                           & (F.trim("review_comment_message") != ""))
-            .withColumn("text", normalized_text(F.col("review_comment_message"))))
+    return reviews.filter(has_message()).withColumn("text", normalized_text(F.col("review_comment_message")))
+
+
+def with_prediction(model: PipelineModel, reviews: DataFrame, name: str, value: Column) -> DataFrame:
+    """All reviews with a column taken from what the model says of their messages; NULL for those without one.
+
+    Each review is scored where it is read, so that a filled table needs no join and moves no row.
+    """
+    texts = reviews.withColumn("text", F.coalesce(normalized_text(F.col("review_comment_message")), F.lit("")))
+    return model.transform(texts).select(*[c for c in reviews.columns if c != name], F.when(has_message(), value).alias(name))
 
 
 def sentiment_label(score: Column) -> Column:
@@ -56,10 +67,9 @@ def train_sentiment(train: DataFrame, model_path: str):
     return PipelineModel.load(model_path)
 
 
-def score_sentiment(model, reviews: DataFrame) -> DataFrame:
-    """review_id and sentiment_score in [0, 1] (probability of a positive review)."""
-    scored = model.transform(with_messages(reviews))
-    return scored.select("review_id", vector_to_array("probability")[1].alias("sentiment_score"))
+def with_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
+    """All reviews with sentiment_score in [0, 1], the probability of a positive review."""
+    return with_prediction(model, reviews, "sentiment_score", vector_to_array("probability")[1])
 
 
 def train_topics(reviews: DataFrame, topics: DataFrame, model_path: str) -> tuple[PipelineModel, list[str]]:
@@ -74,10 +84,15 @@ def train_topics(reviews: DataFrame, topics: DataFrame, model_path: str) -> tupl
     return PipelineModel.load(model_path), names
 
 
+def with_topics(model: PipelineModel, names: list[str], reviews: DataFrame) -> DataFrame:
+    """All reviews with rdl_review_category."""
+    topic = F.element_at(F.array(*map(F.lit, names)), F.col("prediction").cast("int") + 1)
+    return with_prediction(model, reviews, "rdl_review_category", topic)
+
+
 def review_topics(model: PipelineModel, names: list[str], reviews: DataFrame) -> DataFrame:
     """review_id and rdl_review_category of every review with a message."""
-    topic = F.element_at(F.array(*map(F.lit, names)), F.col("prediction").cast("int") + 1)
-    return model.transform(with_messages(reviews)).select("review_id", topic.alias("rdl_review_category"))
+    return with_topics(model, names, reviews.filter(has_message())).select("review_id", "rdl_review_category")
 
 
 def category_hierarchy(products: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -97,6 +97,23 @@ def test_sentiment_held_out_auc(spark, data_root):
     assert scores.filter((F.col("sentiment_score") < 0) | (F.col("sentiment_score") > 1)).count() == 0
 
 
+def test_reviews_are_filled_where_they_are_read(spark, folder, monkeypatch, capsys):
+    """Neither the sentiment nor the topic of a review is looked up by a join."""
+    written, write = [], Q.TableStore.write
+    monkeypatch.setattr(Q.TableStore, "write", lambda self, name, df, *rest: written.append((name, df)) or write(self, name, df, *rest))
+    scores = {r.review_id: r.sentiment_score for r in Q.review_sentiment_score(spark, folder).collect()}
+    Q.review_topic_category(spark, folder)
+    filled = [df for name, df in written if name == "rdl_reviews"]
+    for df in filled[-2:]:
+        df.explain()
+        plan = capsys.readouterr().out
+        assert "Join" not in plan and "Exchange" not in plan
+    stored = {r.review_id: r.rdl_sentiment_score for r in filled[-2].collect()}
+    assert stored.keys() == {r.review_id for r in warehouse_for(spark, folder).rdl("reviews").collect()}
+    assert {i for i, score in stored.items() if score is not None} == scores.keys()
+    assert all(abs(float(stored[i]) - score) <= 0.005 + 1e-9 for i, score in scores.items())
+
+
 def test_constraint_audit_finds_planted_defects(spark):
     from armazem.operators.constraints import constraint_audit
     # Made-up rows: a repeated key, a NULL key, a three-letter state and a dangling geography link.
