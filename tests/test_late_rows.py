@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from armazem.functions import expressions as X
 from armazem.functions.expressions import ratio_pct
 from armazem.operators import star
-from armazem.operators.incremental import LEDGER
+from armazem.operators.incremental import LEDGER, new_rows
 from armazem.plans.incremental import load_pending_to_star, reconcile_batch
 from armazem.plans.warehouse import StepLog, TableStore, full_load
 from armazem.sources.ingest import read_sources
@@ -104,3 +105,22 @@ def test_sales_of_new_orders_are_not_compared_with_stored_ones(spark, whole):
         load_pending_to_star(store)
     assert content(store) == whole
     assert store.read("fact_sales_changes").isEmpty()
+
+
+def test_ids_are_short_on_the_way_through_a_join(spark, capsys):
+    # Made-up ids: digits, capitals, other text, none.
+    known = spark.createDataFrame([("00ff", 1), ("00FF", 2), ("pedido-1", 3), (None, 4)], "order_id string, n int")
+    wanted = spark.createDataFrame([("00ff",), ("pedido-1",), ("ff",), (None,)], "order_id string")
+    kept = X.join_by_id(known, wanted.hint("merge"), ["order_id"], "left_semi")
+    assert {tuple(r) for r in kept.collect()} == {("00ff", 1), ("pedido-1", 3)}
+    assert {tuple(r) for r in new_rows(known, wanted, ["order_id"]).collect()} == {("00FF", 2)}
+    for df in (kept, new_rows(known, wanted.hint("merge"), ["order_id"])):
+        df.explain("formatted")
+        assert "unhex" in capsys.readouterr().out and df.schema == known.schema
+
+
+def test_totals_of_first_payments_are_not_compared(spark):
+    store = new_store(spark, "first")
+    reconcile_batch(store, {"payments": mini_sources(spark)["payments"]}, T1)
+    assert not store.has("payments_outdated")
+    assert {r.order_id: float(r.rdl_total_order_value) for r in store.read("rdl_payments").collect()} == {"o1": 165.0, "o3": 165.0, "o4": 22.0}
