@@ -52,6 +52,7 @@ def test_late_rows_and_corrections_of_lines(spark):
     first = sources | {"orders": sources["orders"].withColumn("order_status", wrong), "reviews": sources["reviews"].filter("review_id != 'r2'"),
                        "order_items": sources["order_items"].filter("order_id != 'o3' or order_item_id = 1")}
     got = {(r.order_id, r.order_item_id): (r.change, r.review_id) for r in track_item_sales(store, (first, T1), (sources, T2)).collect()}
+    assert dict(store.read("items_before").dtypes)["order_id"] == "binary" and len(store.read("items_before").schema["_was"].dataType) == 6
     assert got == {("o1", 1): ("changed", "r2"), ("o1", 2): ("changed", "r2"), ("o3", 1): ("same", None), ("o3", 2): ("added", None),
                    ("o4", 1): ("removed", "r4")}
     whole = new_store(spark, "lines-whole")
