@@ -25,6 +25,7 @@ def test_changed_orders_update_orders_and_sales(spark):
     # o1: 2 lines x 2 payments x 2 reviews; o2 has no payment; o4 is not "delivered" as written.
     assert got == {"o1": ("changed", "delivered", 0, 8), "o2": ("new", "delivered", 0, 0), "o3": ("unchanged", "delivered", 2, 2),
                    "o4": ("unchanged", "Delivered", 0, 0)}
+    assert all(dict(store.read(t).dtypes)["order_id"] == "binary" for t in ("orders_before", "sales_before"))  # short ids for the comparison
     before = content(store)
     keys = sorted(store.read("fact_sales").select("sales_key").collect())
     load_batch(store, sources, T2, update=("orders",))
