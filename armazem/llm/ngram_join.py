@@ -26,7 +26,7 @@ HASHES, ROWS, STEP = 128, 4, 16
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 20
 #: Places that ids are dealt to, to tell which texts are needed before any is moved.
 PLACES = 1 << 25
-_PAIRS = 1 << 18
+_PAIRS, _SHARE = 1 << 18, 1 << 17
 _FACTORS = (constants(HASHES, 1) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (constants(HASHES, 2) >> np.uint64(32)).astype(np.uint32)
 
@@ -161,17 +161,33 @@ def _place(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(PLACES))
 
 
-def _places(ids: DataFrame, column: str) -> np.ndarray:
-    """A bit for each place, set if one of the ids falls there; at most PLACES / 8 bytes whatever the number of ids."""
+def _places(ids: DataFrame, column: str) -> DataFrame:
+    """A bit for each place, set if one of the ids falls there, in buckets; at most PLACES / 8 bytes whatever the number of ids."""
     place = _place(column) + 1
-    found = (ids.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
-             .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    return (ids.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+
+
+def _place_bits(places: DataFrame) -> np.ndarray:
     out = np.zeros((PLACES >> 15, 4096), np.uint8)
-    for r in found:
+    for r in places.collect():
         out[r.bucket - 1] = np.frombuffer(r.bits, np.uint8)
     return out.ravel()
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """docs whose doc_id is not among the ids.
+
+    A join by doc_id would shuffle every text. Only rows at a place where one of the ids falls are joined; the others stay where they are.
+    """
+    place = _place("doc_id") + 1
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = (F.bitmap_bucket_number(place) == F.col("_bucket")) & (F.getbit(byte, (position % 8).cast("int")) == 1)
+    places = F.broadcast(stored(_places(ids, "doc_id"), "places").toDF("_bucket", "_bits"))
+    return docs.join(places, held, "left_anti").unionByName(docs.join(places, held, "left_semi").join(ids, "doc_id", "left_anti").select(docs.columns))
+
+
 def _sets(wanted: np.ndarray):
     """The 5-grams of the texts whose place is wanted, which are few more than those whose id is."""
 
@@ -187,20 +203,24 @@ def _sets(wanted: np.ndarray):
 
 
 def shared(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The number of common members of each pair (a, b) of sets."""
+    """The number of common members of each pair (a, b) of sorted sets, counted in ranges of values that hold about _SHARE members."""
     rows, at = np.unique(np.r_[a, b], return_inverse=True)
     if len(rows) <= 3:
         return np.array([len(np.intersect1d(sets[x], sets[y], True)) for x, y in zip(a, b, strict=True)], np.int64)
-    member = np.repeat(np.arange(len(rows)), [len(sets[r]) for r in rows])
-    distinct, column = np.unique(np.concatenate([sets[r] for r in rows]), return_inverse=True)
-    order = np.argsort(column, kind="stable")
-    member, column = member[order], column[order]
+    parts = sum(len(sets[r]) for r in rows) // _SHARE + 1
+    bounds = np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)
+    cuts = np.array([np.r_[0, np.searchsorted(sets[r], bounds), len(sets[r])] for r in rows])
     common = np.zeros((len(rows), len(rows)), np.float32)
-    for start in range(0, len(distinct), 2048):
-        low, high = np.searchsorted(column, [start, start + 2048])
-        held = np.zeros((len(rows), min(2048, len(distinct) - start)), np.float32)
-        held[member[low:high], column[low:high] - start] = 1
-        common += held @ held.T
+    for low, high in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+        member = np.repeat(np.arange(len(rows)), high - low)
+        distinct, column = np.unique(np.concatenate([sets[r][x:y] for r, x, y in zip(rows, low, high, strict=True)]), return_inverse=True)
+        order = np.argsort(column, kind="stable")
+        member, column = member[order], column[order]
+        for start in range(0, len(distinct), 1024):
+            x, y = np.searchsorted(column, [start, start + 1024])
+            held = np.zeros((len(rows), min(1024, len(distinct) - start)), np.float32)
+            held[member[x:y], column[x:y] - start] = 1
+            common += held @ held.T
     return common[at[: len(a)], at[len(a) :]].astype(np.int64)
 
 
@@ -211,7 +231,7 @@ def _verified(threshold: float, fewest: tuple[int, ...]):
         order = np.argsort(g["node"], kind="stable")
         node, own, copies = (g[c][order] for c in ("node", "own", "copies"))
         sets = [np.frombuffer(g["shingles"][k], np.uint64) for k in order]
-        size, sig = np.array([len(s) for s in sets]), signatures(sets)
+        size, sig = np.array([len(s) for s in sets]), signatures(sets).astype(np.uint8)
         links, label = np.zeros(len(node), np.int64), np.arange(len(node))
         for a, b in pairs_within(np.full(len(node), len(node))):
             if g["i"][0] != g["j"][0]:  # pairs within one block belong to that block's own group
@@ -267,7 +287,7 @@ def _grouped(docs: DataFrame, threshold: float, tolerance: float = 1e-6) -> Data
     chosen = texts.drop("sig", "bands").join(candidates, "node")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum(F.col("size") + 1024) / BLOCK_SHINGLES).alias("blocks"))
     # A join by doc_id would shuffle every text. The join by digest leaves out what was not chosen.
-    sets = (docs.select("text", _place("doc_id").alias("place")).mapInArrow(_sets(_places(chosen, "lead")), "digest binary, shingles binary")
+    sets = (docs.select("text", _place("doc_id").alias("place")).mapInArrow(_sets(_place_bits(_places(chosen, "lead"))), "digest binary, shingles binary")
             .join(chosen.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]))
     grouped = chosen.join(blocks, "component").join(sets, "digest").select("component", "blocks", "node", "copies", "shingles")
     checked = stored(by_key(_blocked(grouped, "component", "blocks"), ["group", "i", "j"], _verified(threshold, fewest),
@@ -299,7 +319,7 @@ def one_of_each_group(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     that share a doc_id but not the text are judged each by its own group.
     """
     found = stored(_grouped(docs, threshold).select("doc_id", "class_id", "digest", "component"), "classes")
-    kept = docs.join(found.where("class_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = without_ids(docs, found.where("class_id != doc_id").select("doc_id").distinct())
     repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept

@@ -3,10 +3,12 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from armazem.llm import ngram_join
 from armazem.llm.decontaminate import RADIUS, ItemIndex, benchmark_passages, without_leaks
 from armazem.llm.hashing import hash_words, shingles, words
-from armazem.llm.ngram_join import _buckets, fewest_matches, ngram_jaccard_join, one_of_each_group
+from armazem.llm.ngram_join import _buckets, fewest_matches, ngram_jaccard_join, one_of_each_group, without_ids
 
 
 def prose(seed: int, n: int) -> list[str]:
@@ -71,6 +73,26 @@ def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
     assert Counter((r.doc_id, (r.text or "").lower()) for r in got) == Counter([(1, one), (5, two), (5, three), (8, ""), (8, "")])
 
 
+def test_texts_that_stay_are_not_moved(spark):
+    rows = [(i, " ".join(prose(min(i, 190), 20))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("part", F.spark_partition_id())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = one_of_each_group(docs).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.doc_id for r in got) == list(range(191))
+    assert all(r.part == r.now for r in got)
+
+
+def test_ids_are_left_out_wherever_they_fall(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PLACES", 1 << 15)
+    docs = spark.range(60_000).selectExpr("nullif(id, 7) as doc_id", "id as n")
+    left = without_ids(docs, spark.range(0, 60_000, 3).selectExpr("id as doc_id"))
+    assert sorted(r.n for r in left.collect()) == [n for n in range(60_000) if n % 3]
+
+
 def test_buckets_with_the_same_members_are_compared_once(spark):
     texts = spark.createDataFrame([(1, [10, 20, 30]), (2, [10, 20, 31]), (3, [11, 21, 30]), (4, [12, 22, 32])], "node long, bands array<long>")
     assert sorted((r.band, r.node) for r in _buckets(texts).collect()) == [(10, 1), (10, 2), (30, 1), (30, 3)]
