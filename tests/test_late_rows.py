@@ -119,6 +119,13 @@ def test_ids_are_short_on_the_way_through_a_join(spark, capsys):
         assert "unhex" in capsys.readouterr().out and df.schema == known.schema
 
 
+def test_short_ids_stay_as_they_are(spark):
+    ids = spark.createDataFrame([("ab12",), ("order 7",), (None,)], "order_id string")
+    once, twice = star.packed(ids), star.packed(star.packed(ids))
+    assert [r.order_id for r in twice.collect()] == [r.order_id for r in once.collect()]
+    assert [r.order_id for r in star.unpacked(twice).collect()] == ["ab12", "order 7", None]
+
+
 def test_totals_of_first_payments_are_not_compared(spark):
     store = new_store(spark, "first")
     reconcile_batch(store, {"payments": mini_sources(spark)["payments"]}, T1)
